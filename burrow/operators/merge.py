@@ -38,17 +38,16 @@ def _record(cols: list[str]) -> Column:
 
 
 def reduce_increment(incoming: DataFrame, fields: list[str] = SILVER_FIELDS, key: str = KEY,
-                     version: str = VERSION) -> DataFrame:
+                     version: str = VERSION, arrival_cols: list[str] = ("file_path", "pos")) -> DataFrame:
     """One row per incoming key: its first arrival and its best arrival.
 
     ``incoming`` carries ``fields`` plus the arrival order ``file_path, pos``.  Best is the
     greatest non-null version, earliest arrival among ties (null when no version is set).
     """
-    rec = _record(fields + ["file_path", "pos"])
-    arrival = F.struct(F.col("file_path"), F.col("pos"))
+    arrival = F.struct(*[F.col(c) for c in arrival_cols])
+    rec = F.struct(*[F.col(c) for c in fields + ["file_path", "pos"]], arrival.alias("__arrival"))
     micros = F.timestamp_diff("MICROSECOND", F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"), F.col(version))
-    newest = F.struct(F.col(version).isNull(), -micros,
-                      F.col("file_path"), F.col("pos"))
+    newest = F.struct(F.col(version).isNull(), -micros, *[F.col(c) for c in arrival_cols])
     return incoming.groupBy(key).agg(
         F.min_by(rec, arrival).alias("first"),
         F.min_by(rec, newest).alias("best"),
@@ -68,7 +67,7 @@ def _decide(stored_version: Column, has_stored: Column) -> tuple[Column, Column]
 def merge_newer_wins(stored: DataFrame | None, incoming: DataFrame,
                      fields: list[str] = SILVER_FIELDS, key: str = KEY,
                      broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
-                     reduced: DataFrame | None = None) -> DataFrame:
+                     arrival_cols: list[str] = ("file_path", "pos")) -> DataFrame:
     """Merge ``incoming`` (fields + file_path, pos) into ``stored`` (id + fields).
 
     Returns one row per key in either input with ``id`` (null for new keys, see
@@ -76,13 +75,14 @@ def merge_newer_wins(stored: DataFrame | None, incoming: DataFrame,
     when the stored row stays), ``from_file``/``from_pos`` of the winning arrival and
     ``old`` (the stored row's fields, null for new keys).
     """
-    inc = reduced if reduced is not None else reduce_increment(incoming, fields, key)
+    inc = reduce_increment(incoming, fields, key, arrival_cols=list(arrival_cols))
     spark = incoming.sparkSession
     if stored is None:
         stored = spark.createDataFrame([], f"id bigint, {', '.join(f'{c} {t}' for c, t in _types(incoming, fields))}")
     st = stored.select("id", *fields)
 
     inc = inc.checkpoint(eager=True)
+    arrival_type = inc.schema["first"].dataType["__arrival"].dataType.simpleString()
     n_inc = inc.count()
 
     def pick(prefix: str, c: str) -> Column:
@@ -120,10 +120,9 @@ def merge_newer_wins(stored: DataFrame | None, incoming: DataFrame,
             F.when(tb, pick("best", "file_path")).otherwise(pick("first", "file_path")).alias("from_file"),
             F.when(tb, pick("best", "pos")).otherwise(pick("first", "pos")).alias("from_pos"),
             F.lit(None).cast(old_type(fields, incoming)).alias("old"),
-            F.col("first.file_path").alias("__first_file"), F.col("first.pos").alias("__first_pos"),
+            F.col("first.__arrival").alias("__first"),
         )
-        existing = existing.withColumn("__first_file", F.lit(None).cast("string")).withColumn(
-            "__first_pos", F.lit(None).cast("int"))
+        existing = existing.withColumn("__first", F.lit(None).cast(arrival_type))
         return existing.unionByName(new_rows)
 
     joined = renamed.join(inc.withColumnRenamed(key, "__k"), "__k", "full_outer")
@@ -138,8 +137,7 @@ def merge_newer_wins(stored: DataFrame | None, incoming: DataFrame,
         F.when(tb, pick("best", "file_path")).when(tf, pick("first", "file_path")).alias("from_file"),
         F.when(tb, pick("best", "pos")).when(tf, pick("first", "pos")).alias("from_pos"),
         F.when(has_stored, old).alias("old"),
-        F.when(~has_stored, F.col("first.file_path")).alias("__first_file"),
-        F.when(~has_stored, F.col("first.pos")).alias("__first_pos"),
+        F.when(~has_stored, F.col("first.__arrival")).alias("__first"),
     )
 
 
@@ -161,13 +159,14 @@ def assign_new_ids(merged: DataFrame, stored: DataFrame | None) -> DataFrame:
         base = stored.agg(F.max("id")).first()[0] or 0
     old = merged.where(F.col("id").isNotNull())
     new = merged.where(F.col("id").isNull())
-    ranked = global_rank(new, [F.col("__first_file"), F.col("__first_pos")], "__k")
+    ranked = global_rank(new, [F.col("__first")], "__k")
     ranked = ranked.withColumn("id", F.lit(base).cast("long") + F.col("__k")).drop("__k")
-    return old.unionByName(ranked).drop("__first_file", "__first_pos")
+    return old.unionByName(ranked).drop("__first")
 
 
 def merge_into_table(stored: DataFrame | None, incoming: DataFrame,
-                     broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+                     broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
+                     arrival_cols: list[str] = ("file_path", "pos")) -> DataFrame:
     """The silver table after merging ``incoming``: id + fields + change provenance."""
-    merged = merge_newer_wins(stored, incoming, broadcast_rows=broadcast_rows)
+    merged = merge_newer_wins(stored, incoming, broadcast_rows=broadcast_rows, arrival_cols=arrival_cols)
     return assign_new_ids(merged, stored)

@@ -95,8 +95,8 @@ def validate_records(landed: DataFrame) -> DataFrame:
             .select("file_path", "pos", "accepted", "error_fields"))
 
 
-def clean(accepted: DataFrame) -> DataFrame:
-    """The thirteen typed, cleaned fields of accepted elements (plus file_path and pos)."""
+def clean(accepted: DataFrame, keep: list[str] = ()) -> DataFrame:
+    """The thirteen typed, cleaned fields of accepted elements (plus file_path, pos, ``keep``)."""
     raw = _raw_fields(F.col("element"))
     cols = {}
     for n in ["socrata_id", "inspection_type", "borough", "result", "nta", "community_board"]:
@@ -106,7 +106,7 @@ def clean(accepted: DataFrame) -> DataFrame:
         cols[n] = parse_time(raw[n])
     for n in COORD_FIELDS:
         cols[n] = parse_coordinate(raw[n])
-    return accepted.select("file_path", "pos", *[cols[n].alias(n) for n in CLEAN_COLUMNS])
+    return accepted.select(*keep, "file_path", "pos", *[cols[n].alias(n) for n in CLEAN_COLUMNS])
 
 
 def clean_records(landed: DataFrame) -> DataFrame:

@@ -83,22 +83,28 @@ def seeded_store(spark: SparkSession, data_dir: str, label: str) -> TableStore:
 
 
 def run_load(store: TableStore, landed: DataFrame, run_id: int, run_ts: dt.datetime,
-             publish_log: bool = True, arrival_prefix: DataFrame | None = None) -> DataFrame:
+             publish_log: bool = True, arrival_cols: tuple[str, ...] = ("file_path", "pos"),
+             extra_tables=None) -> DataFrame:
     """One cleaning load of the waiting files of ``landed`` into ``store``; returns the table.
 
-    With ``publish_log=False`` the merged table is published but the files are not logged,
-    which is the state a stop between the two steps leaves behind.
+    ``landed`` holds ``file_path, body`` and any extra arrival columns named first in
+    ``arrival_cols``.  With ``publish_log=False`` the merged table is published but the files
+    are not logged, the state a stop between the two steps leaves behind.  ``extra_tables``
+    (``(merged, store) -> {name: DataFrame}``) adds tables derived from the merge (such as
+    maintained summaries) to the same commit.
     """
-    spark = landed.sparkSession
     stored = store.read(SILVER, INSPECTIONS)
     log = store.read(LOG, PROCESSED_FILES)
     waiting = waiting_files(landed, log)
-    annotated = annotated_elements(waiting.select("file_path", "body"))
-    cleaned = clean(annotated.where("accepted"))
-    merged = merge_into_table(stored, cleaned)
+    extra_cols = [c for c in arrival_cols if c not in ("file_path", "pos")]
+    annotated = annotated_elements(waiting.select("file_path", "body", *extra_cols))
+    cleaned = clean(annotated.where("accepted"), keep=extra_cols)
+    merged = merge_into_table(stored, cleaned, arrival_cols=list(arrival_cols))
     table = merged.select(*INSPECTIONS.fieldNames())
     write_quarantine(rejects(annotated, waiting), f"{store.root}/quarantine/run={run_id}")
     tables = {SILVER: table, "load_metrics": file_metrics(annotated, waiting)}
+    if extra_tables is not None:
+        tables.update(extra_tables(merged, store))
     if publish_log:
         new_log = waiting.select("file_path", F.lit(run_ts).cast("timestamp_ntz").alias("processed_at"),
                                  F.lit(run_id).cast("long").alias("run_id"))

@@ -18,8 +18,9 @@ from burrow.session import ensure_conf
 def parse_bodies(landed: DataFrame) -> DataFrame:
     """``(file_path, body)`` to ``(file_path, elements)``; ``elements`` is null when malformed."""
     ensure_conf(landed.sparkSession)
+    extra = [c for c in landed.columns if c not in ("file_path", "body", "landed_at")]
     return landed.select(
-        "file_path",
+        *extra, "file_path",
         F.try_variant_get(F.try_parse_json("body"), "$", "array<variant>").alias("elements"),
     )
 
@@ -31,14 +32,15 @@ def scan_elements(landed: DataFrame, keep_malformed: bool = True) -> DataFrame:
     ``keep_malformed``; an empty array gives no rows.
     """
     parsed = parse_bodies(landed)
+    extra = [c for c in parsed.columns if c not in ("file_path", "elements")]
     elements = (parsed.where(F.col("elements").isNotNull())
-                .select("file_path", F.posexplode("elements").alias("pos", "element"))
+                .select(*extra, "file_path", F.posexplode("elements").alias("pos", "element"))
                 .withColumn("pos", F.col("pos").cast("int"))
                 .withColumn("element_type", jsonv.kind(F.col("element"))))
     if not keep_malformed:
         return elements
     malformed = parsed.where(F.col("elements").isNull()).select(
-        "file_path", F.lit(None).cast("int").alias("pos"),
+        *extra, "file_path", F.lit(None).cast("int").alias("pos"),
         F.lit(None).cast("variant").alias("element"), F.lit("malformed").alias("element_type"))
     return elements.unionByName(malformed)
 
