@@ -1,0 +1,100 @@
+"""Summaries kept current from a load's change set instead of rescanning the cleaned table.
+
+A load's merge output marks every replaced or inserted key with its old row (null for an
+insert) and its new row.  Each changed key contributes -1 to every count of its old group
+and +1 to its new group, so the old version leaves its group and the new one enters.  The
+deltas are aggregated per group (map-side partial aggregation) and added to the maintained
+counts; groups whose total falls to zero disappear.
+
+``last_inspection_date`` is a maximum and cannot be decremented: it rises with entering rows,
+and only for groups where a leaving row carried the old maximum is it recomputed, from those
+groups' rows of the new table.
+"""
+
+from __future__ import annotations
+
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from burrow.functions.outcomes import is_class
+from burrow.operators.gold import OUTCOME_COLUMNS, with_rates
+
+COUNTS = ["total_inspections", "passed", "failed", "treated", "monitoring"]
+
+
+def _contrib(prefix: str | None, sign: int, keys: dict) -> list[Column]:
+    c = (lambda n: F.col(f"{prefix}.{n}")) if prefix else F.col
+    cols = [expr(c).alias(k) for k, expr in keys.items()]
+    cols.append(F.lit(sign).alias("total_inspections"))
+    for name in COUNTS[1:]:
+        cols.append(F.when(is_class(c("result"), name), F.lit(sign)).otherwise(F.lit(0)).alias(name))
+    cols.append(c("inspection_date").alias("inspection_date"))
+    cols.append(F.lit(sign).alias("__sign"))
+    return cols
+
+
+BOROUGH_KEYS = {"borough": lambda c: c("borough")}
+MONTHLY_KEYS = {
+    "year": lambda c: F.year(c("inspection_date")),
+    "month": lambda c: F.month(c("inspection_date")),
+    "borough": lambda c: c("borough"),
+}
+
+
+def group_counts(silver: DataFrame, keys: dict, with_last: bool) -> DataFrame:
+    """Maintained state from scratch: counts (and last date) per group of non-null borough."""
+    rows = silver.where(F.col("borough").isNotNull()).select(*_contrib(None, 1, keys))
+    aggs = [F.sum(n).cast("long").alias(n) for n in COUNTS]
+    if with_last:
+        aggs.append(F.max("inspection_date").alias("last_inspection_date"))
+    return rows.groupBy(*keys).agg(*aggs)
+
+
+def apply_changes(counts: DataFrame, merged: DataFrame, new_table: DataFrame, keys: dict,
+                  with_last: bool) -> DataFrame:
+    """New maintained counts after a merge whose output (with ``change`` and ``old``) is ``merged``."""
+    changed = merged.where(F.col("change").isNotNull())
+    leaving = (changed.where(F.col("old").isNotNull() & F.col("old.borough").isNotNull())
+               .select(*_contrib("old", -1, keys)))
+    entering = changed.where(F.col("borough").isNotNull()).select(*_contrib(None, 1, keys))
+    deltas = leaving.unionByName(entering)
+    k = list(keys)
+    agg = deltas.groupBy(*k).agg(
+        *[F.sum(n).alias(f"d_{n}") for n in COUNTS],
+        F.max(F.when(F.col("__sign") > 0, F.col("inspection_date"))).alias("in_max"),
+        F.collect_set(F.when(F.col("__sign") < 0, F.col("inspection_date"))).alias("out_dates"),
+    )
+    # null-safe: a dateless group has null year and month
+    a = agg.select(*[F.col(c).alias(f"a_{c}") for c in k], *[c for c in agg.columns if c not in k])
+    cond = reduce(lambda x, y: x & y, [F.col(c).eqNullSafe(F.col(f"a_{c}")) for c in k])
+    j = counts.join(a, cond, "full_outer")
+    for c in k:
+        j = j.withColumn(c, F.coalesce(F.col(c), F.col(f"a_{c}"))).drop(f"a_{c}")
+    cols = [*k] + [(F.coalesce(F.col(n), F.lit(0)) + F.coalesce(F.col(f"d_{n}"), F.lit(0))).cast("long").alias(n)
+                   for n in COUNTS]
+    if not with_last:
+        return j.select(*cols).where(F.col("total_inspections") > 0)
+    prev = F.col("last_inspection_date")
+    lost_max = F.coalesce(F.array_contains(F.col("out_dates"), prev), F.lit(False))
+    last = F.greatest(prev, F.col("in_max"))
+    out = j.select(*cols, F.when(lost_max, F.lit(None)).otherwise(last).alias("last_inspection_date"),
+                   lost_max.alias("__recompute"))
+    out = out.where(F.col("total_inspections") > 0)
+    redo = out.where("__recompute").select(*k)
+    fresh = (new_table.join(redo, k, "left_semi").groupBy(*[F.col(c).alias(f"f_{c}") for c in k])
+             .agg(F.max("inspection_date").alias("__fresh_last")))
+    cond = reduce(lambda x, y: x & y, [F.col(c).eqNullSafe(F.col(f"f_{c}")) for c in k])
+    return (out.join(fresh, cond, "left").drop(*[f"f_{c}" for c in k])
+            .withColumn("last_inspection_date",
+                        F.when(F.col("__recompute"), F.col("__fresh_last")).otherwise(F.col("last_inspection_date")))
+            .drop("__recompute", "__fresh_last"))
+
+
+def borough_from_counts(counts: DataFrame) -> DataFrame:
+    return with_rates(counts).select("borough", *OUTCOME_COLUMNS, "last_inspection_date")
+
+
+def monthly_from_counts(counts: DataFrame) -> DataFrame:
+    return with_rates(counts).select("year", "month", "borough", *OUTCOME_COLUMNS)

@@ -155,3 +155,27 @@ def gold_change_report(spark: SparkSession, data_dir: str) -> DataFrame:
     status = (F.when(F.col("in_old").isNull(), "new").when(F.col("in_new").isNull(), "vanished")
               .when(F.col("o") == F.col("n"), "same").otherwise("changed"))
     return j.select("zip_code", "borough", status.alias("status"), "old_score", "new_score")
+
+
+def gold_incremental_borough_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The borough summary kept current from a load's change set.
+
+    The maintained counts start from the stored table (the state a previous run leaves);
+    the load then moves replaced rows between groups and adds inserted ones, and both the
+    new table and the new counts are published in one commit.
+    """
+    from burrow.operators import incremental as inc
+    from burrow.plans import silver
+
+    store = silver.seeded_store(spark, data_dir, "gold-incremental")
+    store.publish({"borough_counts": inc.group_counts(store.read(silver.SILVER, INSPECTIONS),
+                                                      inc.BOROUGH_KEYS, with_last=True)})
+
+    def extra(merged: DataFrame, st: TableStore) -> dict:
+        table = merged.select(*INSPECTIONS.fieldNames())
+        return {"borough_counts": inc.apply_changes(st.read("borough_counts"), merged, table,
+                                                    inc.BOROUGH_KEYS, with_last=True)}
+
+    silver.run_load(store, read_table(spark, data_dir, "landed_files"), run_id=1, run_ts=RUN_TS,
+                    extra_tables=extra)
+    return inc.borough_from_counts(store.read("borough_counts"))

@@ -96,6 +96,9 @@ def run_load(store: TableStore, landed: DataFrame, run_id: int, run_ts: dt.datet
     stored = store.read(SILVER, INSPECTIONS)
     log = store.read(LOG, PROCESSED_FILES)
     waiting = waiting_files(landed, log)
+    if waiting.limit(1).count() == 0:
+        # nothing waiting: a re-run or a re-delivered micro-batch changes nothing
+        return stored
     extra_cols = [c for c in arrival_cols if c not in ("file_path", "pos")]
     annotated = annotated_elements(waiting.select("file_path", "body", *extra_cols))
     cleaned = clean(annotated.where("accepted"), keep=extra_cols)
