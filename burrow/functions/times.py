@@ -14,7 +14,10 @@ ISO_TIMESTAMP = (
     r"^([0-9]{4}-[0-9]{2}-[0-9]{2})"
     r"(?:[Tt ]([0-9]{2}:[0-9]{2}(?::[0-9]{2}(?:\.[0-9]{1,6})?)?)([Zz]|[+-][0-9]{2}(?::?[0-9]{2})?)?)?$"
 )
-_EPOCH = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+
+
+def _epoch() -> Column:
+    return F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
 
 
 def parse_iso_text(c: Column) -> Column:
@@ -36,7 +39,7 @@ def parse_iso_text(c: Column) -> Column:
 def from_epoch_seconds(n: Column) -> Column:
     """Epoch seconds (integer or fractional) to TIMESTAMP_NTZ in UTC."""
     micros = F.round(n.cast("decimal(38,9)") * F.lit(1000000)).try_cast("long")
-    return F.timestamp_add("MICROSECOND", micros, _EPOCH)
+    return F.timestamp_add("MICROSECOND", micros, _epoch())
 
 
 def iso_z_text(ts: Column) -> Column:

@@ -17,8 +17,9 @@ _RATE_NAMES = {"passed": "pass_rate", "failed": "fail_rate", "treated": "treated
                "monitoring": "monitoring_rate"}
 
 
-def outcome_counts(result: Column = F.col("result")) -> list[Column]:
+def outcome_counts(result: Column | None = None) -> list[Column]:
     """Aggregates: total rows and the four class counts."""
+    result = F.col("result") if result is None else result
     return [F.count(F.lit(1)).alias("total_inspections")] + [
         class_count(result, name).alias(name) for name in _CLASSES
     ]

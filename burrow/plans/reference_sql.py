@@ -1,0 +1,259 @@
+"""Reference SQL (DuckDB dialect) stating what several jobs return, for tests.
+
+Each constant reads the stored tables as views named after them.  Rates use the exact
+integer form of half-away-from-zero rounding: round(100 n / d, 2) =
+floor((20000 n + d) / (2 d)) / 100.
+"""
+
+from __future__ import annotations
+
+from burrow.functions.outcomes import (
+    BOROUGHS,
+    FAILED_LABELS,
+    MONITORING_LABELS,
+    PASSED_LABELS,
+    TREATED_LABELS,
+)
+
+
+def _in(labels: list[str]) -> str:
+    return "(" + ", ".join("'" + x.replace("'", "''") + "'" for x in labels) + ")"
+
+
+def _rate(n: str, d: str = "total_inspections") -> str:
+    return f"CAST(((20000 * {n} + {d}) // (2 * {d})) / 100.0 AS DECIMAL(5,2))"
+
+
+_COUNTS = f"""count(*) AS total_inspections,
+    count(*) FILTER (WHERE result IN {_in(PASSED_LABELS)}) AS passed,
+    count(*) FILTER (WHERE result IN {_in(FAILED_LABELS)}) AS failed,
+    count(*) FILTER (WHERE result IN {_in(TREATED_LABELS)}) AS treated,
+    count(*) FILTER (WHERE result IN {_in(MONITORING_LABELS)}) AS monitoring"""
+
+_OUTCOMES = f"""total_inspections, passed, {_rate('passed')} AS pass_rate, failed, {_rate('failed')} AS fail_rate,
+  treated, {_rate('treated')} AS treated_rate, monitoring, {_rate('monitoring')} AS monitoring_rate"""
+
+BOROUGH_SUMMARY_SQL = f"""
+WITH g AS (
+  SELECT borough, {_COUNTS}, max(inspection_date) AS last_inspection_date
+  FROM inspections WHERE borough IS NOT NULL GROUP BY borough)
+SELECT borough, {_OUTCOMES}, last_inspection_date FROM g
+"""
+
+MONTHLY_TRENDS_SQL = f"""
+WITH g AS (
+  SELECT CAST(year(inspection_date) AS INTEGER) AS year, CAST(month(inspection_date) AS INTEGER) AS month,
+         borough, {_COUNTS}
+  FROM inspections WHERE borough IS NOT NULL GROUP BY ALL)
+SELECT year, month, borough, {_OUTCOMES} FROM g
+ORDER BY year DESC NULLS FIRST, month DESC NULLS FIRST, borough
+"""
+
+ZIPCODE_HOTSPOTS_SQL = f"""
+WITH g AS (
+  SELECT zip_code, borough, count(*) AS total_inspections,
+    count(*) FILTER (WHERE result IN {_in(FAILED_LABELS)}) AS failed,
+    count(*) FILTER (WHERE result IN {_in(TREATED_LABELS)}) AS treated
+  FROM inspections WHERE zip_code IS NOT NULL AND borough IS NOT NULL GROUP BY ALL)
+SELECT zip_code, borough, total_inspections, failed, {_rate('failed')} AS fail_rate,
+       treated, {_rate('treated')} AS treated_rate, {_rate('(treated + 2 * failed)')} AS infestation_score
+FROM g
+"""
+
+CLASSIFY_RESULTS_SQL = f"""
+SELECT socrata_id,
+  CASE WHEN result IN {_in(PASSED_LABELS)} THEN 'passed' WHEN result IN {_in(FAILED_LABELS)} THEN 'failed'
+       WHEN result IN {_in(TREATED_LABELS)} THEN 'treated' WHEN result IN {_in(MONITORING_LABELS)} THEN 'monitoring'
+  END AS result_class
+FROM inspections
+"""
+
+CLASS_COUNTS_BY_NTA_SQL = f"""
+SELECT nta, total_inspections AS total, passed, failed, treated, monitoring
+FROM (SELECT nta, {_COUNTS} FROM inspections GROUP BY nta)
+"""
+
+BOROUGH_VALUE_AUDIT_SQL = f"""
+SELECT borough, count(*) AS rows FROM inspections
+WHERE borough IS NOT NULL AND borough NOT IN {_in(BOROUGHS)} GROUP BY borough
+"""
+
+ZIP_BOROUGH_CONFLICTS_SQL = """
+SELECT zip_code, list_sort(list(DISTINCT borough)) AS boroughs, count(*) AS rows
+FROM inspections WHERE zip_code IS NOT NULL AND borough IS NOT NULL
+GROUP BY zip_code HAVING count(DISTINCT borough) >= 2
+"""
+
+_SILVER_COLUMNS = ["id", "socrata_id", "inspection_type", "borough", "zip_code", "inspection_date", "result",
+                   "approved_date", "latitude", "longitude", "nta", "community_board", "created_at", "updated_at"]
+SILVER_NULL_PROFILE_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{c}' AS column_name, count(*) FILTER (WHERE {c} IS NULL) AS nulls, count(*) AS total_rows FROM inspections"
+    for c in _SILVER_COLUMNS)
+
+READ_SILVER_TYPED_SQL = f"SELECT {', '.join(_SILVER_COLUMNS)} FROM inspections"
+
+PROCESS_FILES_ONCE_SQL = """
+SELECT file_path, landed_at FROM landed_files
+WHERE file_path NOT IN (SELECT file_path FROM processed_files)
+"""
+
+_CURSOR = """cur1 AS (
+  SELECT coalesce((SELECT last_created_at FROM ingest_cursor WHERE pipeline = 'inspection_feed'
+                   ORDER BY updated_at DESC, last_created_at DESC, last_id DESC NULLS LAST LIMIT 1),
+                  TIMESTAMP '1970-01-01 00:00:00') AS t,
+         (SELECT last_id FROM ingest_cursor WHERE pipeline = 'inspection_feed'
+          ORDER BY updated_at DESC, last_created_at DESC, last_id DESC NULLS LAST LIMIT 1) AS i)"""
+
+_AFTER = "(f.src_created_at > c.t OR (c.i IS NOT NULL AND f.src_created_at = c.t AND f.src_id > c.i))"
+
+INCREMENTAL_EXTRACT_SQL = f"""
+WITH {_CURSOR}
+SELECT f.src_id, f.src_created_at, f.src_updated_at FROM feed_rows f, cur1 c WHERE {_AFTER}
+"""
+
+KEYSET_PAGE_SQL = f"""
+WITH {_CURSOR}
+SELECT CAST(row_number() OVER (ORDER BY f.src_created_at, f.src_id) AS INTEGER) AS position, f.src_id, f.src_created_at
+FROM feed_rows f, cur1 c WHERE {_AFTER}
+ORDER BY f.src_created_at, f.src_id LIMIT 1000
+"""
+
+ASSIGN_BATCHES_SQL = f"""
+WITH {_CURSOR},
+r AS (SELECT f.src_id, f.src_created_at, row_number() OVER (ORDER BY f.src_created_at, f.src_id) AS row_rank
+      FROM feed_rows f, cur1 c WHERE {_AFTER})
+SELECT src_id, src_created_at, row_rank, (row_rank - 1) // 1000 + 1 AS batch_no FROM r
+"""
+
+HIGH_WATER_MARK_SQL = f"""
+WITH {_CURSOR},
+b AS (SELECT f.src_id, f.src_created_at FROM feed_rows f, cur1 c WHERE {_AFTER}),
+top AS (SELECT src_created_at, src_id FROM b ORDER BY src_created_at DESC, src_id DESC LIMIT 1)
+SELECT 'inspection_feed' AS pipeline,
+  coalesce((SELECT src_created_at FROM top), (SELECT t FROM cur1)) AS last_created_at,
+  CASE WHEN (SELECT count(*) FROM top) > 0 THEN (SELECT src_id FROM top) ELSE (SELECT i FROM cur1) END AS last_id,
+  (SELECT count(*) FROM b) AS rows_after_cursor, 'COMPLETE' AS status
+"""
+
+LOOKBACK_EXTRACT_SQL = f"""
+WITH {_CURSOR}
+SELECT f.src_id, f.src_created_at, f.src_updated_at, {_AFTER} AS after_cursor
+FROM feed_rows f, cur1 c WHERE f.src_created_at >= c.t - INTERVAL 3 DAY
+"""
+
+READ_CURSOR_SQL = """
+WITH p AS (SELECT DISTINCT pipeline FROM ingest_cursor UNION SELECT 'inspection_feed'),
+r AS (SELECT *, row_number() OVER (PARTITION BY pipeline
+        ORDER BY updated_at DESC, last_created_at DESC, last_id DESC NULLS LAST) AS rn FROM ingest_cursor)
+SELECT p.pipeline, coalesce(r.last_created_at, TIMESTAMP '1970-01-01 00:00:00') AS last_created_at, r.last_id,
+       coalesce(r.status, 'HISTORICAL_RUNNING') AS status, r.updated_at
+FROM p LEFT JOIN r ON r.pipeline = p.pipeline AND r.rn = 1
+"""
+
+EVENTS_INCREMENTAL_EXTRACT_SQL = """
+SELECT event_id, ts, user_id, event_type FROM events
+WHERE ts > TIMESTAMP '2024-01-16 00:00:00' OR (ts = TIMESTAMP '2024-01-16 00:00:00' AND event_id > 0)
+"""
+
+EVENTS_ASSIGN_BATCHES_SQL = """
+WITH r AS (
+  SELECT event_id, ts, row_number() OVER (ORDER BY ts, event_id) AS rk FROM events
+  WHERE ts > TIMESTAMP '2024-01-16 00:00:00' OR (ts = TIMESTAMP '2024-01-16 00:00:00' AND event_id > 0)),
+b AS (SELECT (rk - 1) // 1000 + 1 AS batch_no, * FROM r)
+SELECT batch_no, count(*) AS row_count,
+  arg_min(ts, rk) AS first_ts, arg_min(event_id, rk) AS first_event_id,
+  arg_max(ts, rk) AS last_ts, arg_max(event_id, rk) AS last_event_id
+FROM b GROUP BY batch_no
+"""
+
+# White-space characters stripped from text ends (the same set as the Spark cleaning).
+_WS = r"[ \t\n\r\x0B\x0C\x1C-\x1F\x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]"
+
+
+def _strip(c: str) -> str:
+    return f"regexp_replace({c}, '^{_WS}+|{_WS}+$', '', 'g')"
+
+
+STRIP_STRINGS_SQL = f"""
+SELECT src_id, {_strip('inspection_type')} AS inspection_type, {_strip('borough')} AS borough,
+       {_strip('result')} AS result FROM feed_rows
+"""
+
+CLEAN_ZIP_SQL = f"""
+SELECT src_id, CASE WHEN {_strip('zip_code')} <> '0' THEN {_strip('zip_code')} END AS zip_code FROM feed_rows
+"""
+
+QUALITY_REPORT_SQL = "\nUNION ALL\n".join(
+    [f"SELECT 'gold_borough_prior' AS table_name, '{c}' AS column_name, 'not_null' AS check_name, "
+     f"count(*) FILTER (WHERE {c} IS NULL) AS failures FROM gold_borough_prior"
+     for c in ["borough", "total_inspections", "passed", "pass_rate", "failed", "fail_rate", "treated",
+               "treated_rate", "monitoring", "monitoring_rate", "last_inspection_date"]]
+    + ["SELECT 'gold_borough_prior', 'borough', 'unique', count(*) FROM "
+       "(SELECT borough FROM gold_borough_prior WHERE borough IS NOT NULL GROUP BY borough HAVING count(*) > 1)"]
+    + [f"SELECT 'gold_monthly_prior', '{c}', 'not_null', count(*) FILTER (WHERE {c} IS NULL) FROM gold_monthly_prior"
+       for c in ["inspection_year", "inspection_month", "borough", "total_inspections", "passed", "pass_rate",
+                 "failed", "fail_rate", "treated", "treated_rate", "monitoring", "monitoring_rate"]]
+    + [f"SELECT 'gold_hotspots_prior', '{c}', 'not_null', count(*) FILTER (WHERE {c} IS NULL) FROM gold_hotspots_prior"
+       for c in ["zip_code", "borough", "total_inspections", "failed", "fail_rate", "treated", "treated_rate",
+                 "infestation_score"]]
+    + [f"SELECT 'gold_hotspots_prior', 'borough', 'accepted_values', count(DISTINCT borough) FROM gold_hotspots_prior "
+       f"WHERE borough IS NOT NULL AND borough NOT IN {_in(BOROUGHS)}"])
+QUALITY_REPORT_SQL = f"SELECT *, failures = 0 AS passed FROM ({QUALITY_REPORT_SQL})"
+
+ENFORCE_CONSTRAINTS_SQL = f"""
+WITH m AS ({MONTHLY_TRENDS_SQL.replace('ORDER BY year DESC NULLS FIRST, month DESC NULLS FIRST, borough', '')})
+SELECT year, month, borough, 'null_key' AS violation, total_inspections FROM m
+WHERE year IS NULL OR month IS NULL OR borough IS NULL
+UNION ALL
+SELECT year, month, borough, 'duplicate_key', total_inspections FROM m
+WHERE year IS NOT NULL AND month IS NOT NULL AND borough IS NOT NULL
+  AND (year, month, borough) IN (SELECT (year, month, borough) FROM m GROUP BY ALL HAVING count(*) > 1)
+"""
+
+GOLD_CHANGE_REPORT_SQL = f"""
+WITH n AS ({ZIPCODE_HOTSPOTS_SQL})
+SELECT coalesce(o.zip_code, n.zip_code) AS zip_code, coalesce(o.borough, n.borough) AS borough,
+  CASE WHEN o.zip_code IS NULL THEN 'new' WHEN n.zip_code IS NULL THEN 'vanished'
+       WHEN o.total_inspections = n.total_inspections AND o.failed = n.failed AND o.treated = n.treated THEN 'same'
+       ELSE 'changed' END AS status,
+  o.infestation_score AS old_score, n.infestation_score AS new_score
+FROM gold_hotspots_prior o FULL OUTER JOIN n ON o.zip_code = n.zip_code AND o.borough = n.borough
+"""
+
+CLEAN_COORDINATES_SQL = f"""
+WITH p AS (SELECT src_id,
+  CASE WHEN regexp_full_match({_strip('latitude')}, '[+-]?(([0-9]+\\.?[0-9]*|\\.[0-9]+)([eE][+-]?[0-9]+)?|(?i:nan|inf|infinity))')
+       THEN TRY_CAST({_strip('latitude')} AS DOUBLE) END AS lat,
+  CASE WHEN regexp_full_match({_strip('longitude')}, '[+-]?(([0-9]+\\.?[0-9]*|\\.[0-9]+)([eE][+-]?[0-9]+)?|(?i:nan|inf|infinity))')
+       THEN TRY_CAST({_strip('longitude')} AS DOUBLE) END AS lon
+  FROM feed_rows)
+SELECT src_id, CASE WHEN NOT abs(lat) < 1e-10 THEN lat END AS latitude,
+       CASE WHEN NOT abs(lon) < 1e-10 THEN lon END AS longitude FROM p
+"""
+
+REFERENCE_SQL = {
+    "gold_borough_summary": BOROUGH_SUMMARY_SQL,
+    "gold_monthly_trends": MONTHLY_TRENDS_SQL,
+    "gold_zipcode_hotspots": ZIPCODE_HOTSPOTS_SQL,
+    "classify_results": CLASSIFY_RESULTS_SQL,
+    "class_counts_by_key": CLASS_COUNTS_BY_NTA_SQL,
+    "borough_value_audit": BOROUGH_VALUE_AUDIT_SQL,
+    "zip_borough_conflicts": ZIP_BOROUGH_CONFLICTS_SQL,
+    "silver_null_profile": SILVER_NULL_PROFILE_SQL,
+    "read_silver_typed": READ_SILVER_TYPED_SQL,
+    "process_files_once": PROCESS_FILES_ONCE_SQL,
+    "incremental_extract": INCREMENTAL_EXTRACT_SQL,
+    "keyset_page": KEYSET_PAGE_SQL,
+    "assign_batches": ASSIGN_BATCHES_SQL,
+    "high_water_mark": HIGH_WATER_MARK_SQL,
+    "lookback_extract": LOOKBACK_EXTRACT_SQL,
+    "read_cursor": READ_CURSOR_SQL,
+    "events_incremental_extract": EVENTS_INCREMENTAL_EXTRACT_SQL,
+    "events_assign_batches": EVENTS_ASSIGN_BATCHES_SQL,
+    "strip_strings": STRIP_STRINGS_SQL,
+    "clean_zip": CLEAN_ZIP_SQL,
+    "clean_coordinates": CLEAN_COORDINATES_SQL,
+    "quality_report": QUALITY_REPORT_SQL,
+    "enforce_constraints": ENFORCE_CONSTRAINTS_SQL,
+    "gold_change_report": GOLD_CHANGE_REPORT_SQL,
+}
