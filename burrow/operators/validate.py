@@ -43,50 +43,65 @@ def _raw_fields(element: Column) -> dict[str, Column]:
     return out
 
 
-def parse_time(v: Column) -> Column:
+TIME_FIELDS = DATE_FIELDS + ["created_at", "updated_at"]
+ALL_FIELDS = list(SYSTEM_FIELDS) + TEXT_FIELDS + DATE_FIELDS + COORD_FIELDS
+
+
+def _v(n: str) -> Column:
+    return F.col(f"__v_{n}")
+
+
+def _k(n: str) -> Column:
+    return F.col(f"__k_{n}")
+
+
+def parse_time(v: Column, k: Column | None = None) -> Column:
     """A variant time value: ISO text or epoch-seconds number; null otherwise."""
-    k = jsonv.kind(v)
-    return (F.when(k == "string", parse_iso_text(jsonv.as_string(v)))
+    k = jsonv.kind(v) if k is None else k
+    return (F.when(k == "string", parse_iso_text(F.try_variant_get(v, "$", "string")))
             .when(k == "number", from_epoch_seconds(F.try_variant_get(v, "$", "decimal(38,9)"))))
 
 
-def _zip_zero(v: Column) -> Column:
-    return jsonv.is_integral_kind(v) & (F.try_variant_get(v, "$", "long") == 0)
+def _zip_zero(v: Column, k: Column) -> Column:
+    return (k == "number") & jsonv.is_integral_kind(v) & (F.try_variant_get(v, "$", "long") == 0)
 
 
-def parse_coordinate(v: Column) -> Column:
+def parse_coordinate(v: Column, k: Column | None = None) -> Column:
     """A JSON number, ``true`` as 1.0, or decimal text; null when unreadable or near zero."""
-    k = jsonv.kind(v)
-    x = (F.when(k == "number", jsonv.as_double(v))
+    k = jsonv.kind(v) if k is None else k
+    x = (F.when(k == "number", F.try_variant_get(v, "$", "double"))
          .when(k == "boolean", F.try_variant_get(v, "$", "boolean").cast("double"))
-         .when(k == "string", parse_decimal_text(jsonv.as_string(v))))
+         .when(k == "string", parse_decimal_text(F.try_variant_get(v, "$", "string"))))
     return drop_near_zero(x)
 
 
 def annotate(elements: DataFrame) -> DataFrame:
-    """Add ``error_fields`` (sorted; empty when accepted) and the raw field variants."""
+    """Add ``error_fields`` (sorted; empty when accepted), ``accepted`` and per-field helpers.
+
+    Evaluated in stages -- field extraction, JSON kinds, time parsing, verdict -- so each
+    variant lookup and each parse runs once per element.
+    """
     el = F.col("element")
-    raw = _raw_fields(el)
-    kinds = {n: jsonv.kind(c) for n, c in raw.items()}
-    present = {n: c.isNotNull() for n, c in raw.items()}
-    is_null = {n: kinds[n] == "null" for n in raw}
-    checks = [
-        ("socrata_id", ~present["socrata_id"] | (kinds["socrata_id"] != "string")),
-    ]
+    staged = elements.withColumns({f"__v_{n}": c for n, c in _raw_fields(el).items()})
+    staged = staged.withColumns({f"__k_{n}": jsonv.kind(_v(n)) for n in ALL_FIELDS})
+    staged = staged.withColumns({f"__t_{n}": parse_time(_v(n), _k(n)) for n in TIME_FIELDS})
+    checks = [("socrata_id", _k("socrata_id").isNull() | (_k("socrata_id") != "string"))]
     for n in ("created_at", "updated_at"):
-        checks.append((n, ~present[n] | (~is_null[n] & parse_time(raw[n]).isNull())))
+        checks.append((n, _k(n).isNull() | ((_k(n) != "null") & F.col(f"__t_{n}").isNull())))
     for n in DATE_FIELDS:
-        checks.append((n, present[n] & ~is_null[n] & parse_time(raw[n]).isNull()))
+        checks.append((n, _k(n).isNotNull() & (_k(n) != "null") & F.col(f"__t_{n}").isNull()))
     for n in TEXT_FIELDS:
-        bad = present[n] & ~is_null[n] & (kinds[n] != "string")
+        bad = _k(n).isNotNull() & (_k(n) != "null") & (_k(n) != "string")
         if n == "zip_code":
-            bad = bad & ~_zip_zero(raw[n])
+            bad = bad & ~_zip_zero(_v(n), _k(n))
         checks.append((n, bad))
     field_errors = F.array_compact(F.array(*[F.when(cond, F.lit(name)) for name, cond in checks]))
     errors = F.when(F.col("element_type") != "object", F.array(F.lit("element"))).otherwise(
         F.array_sort(field_errors))
-    return (elements.withColumn("error_fields", errors)
-            .withColumn("accepted", F.size("error_fields") == 0))
+    # The verdict is produced by a generator: a later filter on it cannot be pushed below
+    # the generator, so it never re-evaluates the staged field lookups inline.
+    verdict = F.inline(F.array(F.struct(errors.alias("error_fields"))))
+    return staged.select("*", verdict).withColumn("accepted", F.size("error_fields") == 0)
 
 
 def validate_records(landed: DataFrame) -> DataFrame:
@@ -96,16 +111,17 @@ def validate_records(landed: DataFrame) -> DataFrame:
 
 
 def clean(accepted: DataFrame, keep: list[str] = ()) -> DataFrame:
-    """The thirteen typed, cleaned fields of accepted elements (plus file_path, pos, ``keep``)."""
-    raw = _raw_fields(F.col("element"))
-    cols = {}
-    for n in ["socrata_id", "inspection_type", "borough", "result", "nta", "community_board"]:
-        cols[n] = strip_ws(jsonv.as_string(raw[n]))
-    cols["zip_code"] = F.when(~_zip_zero(raw["zip_code"]), clean_zip_text(jsonv.as_string(raw["zip_code"])))
-    for n in DATE_FIELDS + ["created_at", "updated_at"]:
-        cols[n] = parse_time(raw[n])
+    """The thirteen typed, cleaned fields of annotated, accepted elements (plus file_path,
+    pos and ``keep``)."""
+    text = lambda n: strip_ws(F.when(_k(n) == "string", F.try_variant_get(_v(n), "$", "string")))
+    cols = {n: text(n) for n in ["socrata_id", "inspection_type", "borough", "result", "nta", "community_board"]}
+    cols["zip_code"] = F.when(~_zip_zero(_v("zip_code"), _k("zip_code")),
+                              clean_zip_text(F.when(_k("zip_code") == "string",
+                                                    F.try_variant_get(_v("zip_code"), "$", "string"))))
+    for n in TIME_FIELDS:
+        cols[n] = F.col(f"__t_{n}")
     for n in COORD_FIELDS:
-        cols[n] = parse_coordinate(raw[n])
+        cols[n] = parse_coordinate(_v(n), _k(n))
     return accepted.select(*keep, "file_path", "pos", *[cols[n].alias(n) for n in CLEAN_COLUMNS])
 
 

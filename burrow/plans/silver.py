@@ -41,7 +41,7 @@ def annotated_elements(landed: DataFrame) -> DataFrame:
     bad = (el.where(F.col("pos").isNull())
            .withColumn("error_fields", F.array(F.lit("file")))
            .withColumn("accepted", F.lit(False)))
-    return ok.unionByName(bad).checkpoint(eager=True)
+    return ok.unionByName(bad, allowMissingColumns=True).checkpoint(eager=True)
 
 
 def rejects(annotated: DataFrame, landed: DataFrame) -> DataFrame:

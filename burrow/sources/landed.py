@@ -15,9 +15,25 @@ from burrow.functions import jsonv
 from burrow.session import ensure_conf
 
 
+def spread(landed: DataFrame) -> DataFrame:
+    """Spread landed bodies over the cluster's cores before the CPU-heavy parse.
+
+    A small table of large bodies can arrive as one or two scan partitions (one Parquet
+    row group), which would parse every record in a single task.  When the scan has fewer
+    partitions than the default parallelism, the bodies are redistributed by file path;
+    a large bronze scan already has enough partitions and is left alone.
+    """
+    sc = landed.sparkSession.sparkContext
+    target = sc.defaultParallelism
+    if landed.rdd.getNumPartitions() >= target:
+        return landed
+    return landed.repartition(target, "file_path")
+
+
 def parse_bodies(landed: DataFrame) -> DataFrame:
     """``(file_path, body)`` to ``(file_path, elements)``; ``elements`` is null when malformed."""
     ensure_conf(landed.sparkSession)
+    landed = spread(landed)
     extra = [c for c in landed.columns if c not in ("file_path", "body", "landed_at")]
     return landed.select(
         *extra, "file_path",
@@ -29,20 +45,25 @@ def scan_elements(landed: DataFrame, keep_malformed: bool = True) -> DataFrame:
     """One row per array element: ``file_path, pos, element, element_type``.
 
     Malformed bodies give one row with ``pos`` null and ``element_type`` 'malformed' when
-    ``keep_malformed``; an empty array gives no rows.
+    ``keep_malformed``; an empty array gives no rows.  Each body is parsed once: a malformed
+    body is exploded as a one-element placeholder array in the same pass.
     """
     parsed = parse_bodies(landed)
     extra = [c for c in parsed.columns if c not in ("file_path", "elements")]
-    elements = (parsed.where(F.col("elements").isNotNull())
-                .select(*extra, "file_path", F.posexplode("elements").alias("pos", "element"))
-                .withColumn("pos", F.col("pos").cast("int"))
-                .withColumn("element_type", jsonv.kind(F.col("element"))))
+    bad = F.col("elements").isNull()
+    placeholder = F.array(F.lit(None).cast("variant"))
+    exploded = parsed.select(
+        *extra, "file_path", bad.alias("__malformed"),
+        F.posexplode(F.when(bad, placeholder).otherwise(F.col("elements"))).alias("pos", "element"))
+    out = exploded.select(
+        *extra, "file_path",
+        F.when(~F.col("__malformed"), F.col("pos").cast("int")).alias("pos"),
+        F.when(F.col("__malformed"), F.lit(None).cast("variant")).otherwise(F.col("element")).alias("element"),
+        F.when(F.col("__malformed"), F.lit("malformed")).otherwise(jsonv.kind(F.col("element"))).alias("element_type"),
+    )
     if not keep_malformed:
-        return elements
-    malformed = parsed.where(F.col("elements").isNull()).select(
-        *extra, "file_path", F.lit(None).cast("int").alias("pos"),
-        F.lit(None).cast("variant").alias("element"), F.lit("malformed").alias("element_type"))
-    return elements.unionByName(malformed)
+        out = out.where(F.col("element_type") != "malformed")
+    return out
 
 
 def record_id(element) -> F.Column:
