@@ -12,8 +12,9 @@ one aggregation of the increment (``min_by`` with partial aggregation, so a key
 many files is combined map-side before the shuffle).  The reduced increment -- one row per
 incoming key -- is then joined to the stored table:
 
-* when its row count is within ``broadcast_rows``, it is broadcast: the stored table is
-  streamed once without being shuffled, and a key-only semi join finds the matched keys;
+* when its estimated size (rows x the schema's per-row size) is within ``broadcast_bytes``,
+  it is broadcast: the stored table is streamed once without being shuffled, and a
+  key-only semi join finds the matched keys;
 * otherwise both sides are shuffled on the key in one full outer join.
 
 New keys get surrogate ids ``max(stored id) + k`` in order of first arrival, numbered with
@@ -28,7 +29,8 @@ from pyspark.sql import functions as F
 from burrow.operators.ranking import global_rank
 from burrow.schemas import SILVER_FIELDS
 
-DEFAULT_BROADCAST_ROWS = 200_000
+# Upper bound on the estimated size of a broadcast reduced increment.
+DEFAULT_BROADCAST_BYTES = 64 * 1024 * 1024
 KEY = "socrata_id"
 VERSION = "updated_at"
 
@@ -66,7 +68,7 @@ def _decide(stored_version: Column, has_stored: Column) -> tuple[Column, Column]
 
 def merge_newer_wins(stored: DataFrame | None, incoming: DataFrame,
                      fields: list[str] = SILVER_FIELDS, key: str = KEY,
-                     broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
+                     broadcast_bytes: int = DEFAULT_BROADCAST_BYTES,
                      arrival_cols: list[str] = ("file_path", "pos")) -> DataFrame:
     """Merge ``incoming`` (fields + file_path, pos) into ``stored`` (id + fields).
 
@@ -84,6 +86,7 @@ def merge_newer_wins(stored: DataFrame | None, incoming: DataFrame,
     inc = inc.checkpoint(eager=True)
     arrival_type = inc.schema["first"].dataType["__arrival"].dataType.simpleString()
     n_inc = inc.count()
+    est_bytes = n_inc * _row_bytes(inc)
 
     def pick(prefix: str, c: str) -> Column:
         return F.col(f"{prefix}.{c}")
@@ -99,7 +102,7 @@ def merge_newer_wins(stored: DataFrame | None, incoming: DataFrame,
     renamed = st.select(F.col(key).alias("__k"), "id", *[F.col(c).alias(f"s_{c}") for c in fields])
     old = F.struct(*[F.col(f"s_{c}").alias(c) for c in fields])
 
-    if n_inc <= broadcast_rows:
+    if est_bytes <= broadcast_bytes:
         joined = renamed.join(F.broadcast(inc.withColumnRenamed(key, "__k")), "__k", "left")
         has_inc = F.col("best").isNotNull()
         takes_best, _ = _decide(F.col(f"s_{VERSION}"), F.lit(True))
@@ -141,6 +144,20 @@ def merge_newer_wins(stored: DataFrame | None, incoming: DataFrame,
     )
 
 
+def _row_bytes(df: DataFrame) -> int:
+    """Rough per-row size from the schema: 8 bytes per fixed-width value, 64 per string."""
+    def size(t) -> int:
+        from pyspark.sql.types import ArrayType, MapType, StringType, StructType
+        if isinstance(t, StructType):
+            return sum(size(f.dataType) for f in t.fields)
+        if isinstance(t, StringType):
+            return 64
+        if isinstance(t, (ArrayType, MapType)):
+            return 256
+        return 8
+    return size(df.schema)
+
+
 def _types(df: DataFrame, fields: list[str]):
     return [(c, df.schema[c].dataType.simpleString()) for c in fields]
 
@@ -165,8 +182,8 @@ def assign_new_ids(merged: DataFrame, stored: DataFrame | None) -> DataFrame:
 
 
 def merge_into_table(stored: DataFrame | None, incoming: DataFrame,
-                     broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
+                     broadcast_bytes: int = DEFAULT_BROADCAST_BYTES,
                      arrival_cols: list[str] = ("file_path", "pos")) -> DataFrame:
     """The silver table after merging ``incoming``: id + fields + change provenance."""
-    merged = merge_newer_wins(stored, incoming, broadcast_rows=broadcast_rows, arrival_cols=arrival_cols)
+    merged = merge_newer_wins(stored, incoming, broadcast_bytes=broadcast_bytes, arrival_cols=arrival_cols)
     return assign_new_ids(merged, stored)

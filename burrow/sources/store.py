@@ -25,9 +25,15 @@ class TableStore:
         self.spark = spark
         self.root = root.rstrip("/")
         self._commits = f"{self.root}/_commits"
+        self._log: list[dict] | None = None  # one writer: the log is cached after each commit
 
     # -- reading ------------------------------------------------------------------------
     def _commit_log(self) -> list[dict]:
+        if self._log is None:
+            self._log = self._read_log()
+        return self._log
+
+    def _read_log(self) -> list[dict]:
         path = self._commits
         if "://" not in path and not os.path.isdir(path):
             return []
@@ -70,6 +76,7 @@ class TableStore:
         seq = self._next_seq()
         rec = self.spark.createDataFrame([(seq, json.dumps(versions))], "seq long, tables string")
         rec.coalesce(1).write.mode("overwrite").json(f"{self._commits}/c={seq:08d}")
+        self._log = self._commit_log() + [{"seq": seq, "tables": dict(versions)}]
         return seq
 
     def publish(self, tables: dict[str, DataFrame]) -> dict[str, str]:

@@ -39,7 +39,8 @@ def test_second_wins_with_its_nulls(spark):
     assert out["result"] == "v1" and out["borough"] is None
 
 
-def test_stored_row_arrives_first(spark):
+@pytest.mark.parametrize("limit", [0, 1 << 30])
+def test_stored_row_arrives_first(spark, limit):
     stored = spark.createDataFrame(
         [(7, "k", None, "Bronx", None, None, "stored", None, None, None, None, None, None, D(1)),
          (8, "frozen", None, None, None, None, "stored", None, None, None, None, None, None, None),
@@ -47,7 +48,7 @@ def test_stored_row_arrives_first(spark):
         "id long, " + INC_SCHEMA.rsplit(", file_path", 1)[0])
     inc = arrivals(spark, [1, 2]).unionByName(arrivals(spark, [3], key="frozen")).unionByName(
         arrivals(spark, [4], key="new"))
-    out = {r["socrata_id"]: r for r in merge_into_table(stored, inc).collect()}
+    out = {r["socrata_id"]: r for r in merge_into_table(stored, inc, broadcast_bytes=limit).collect()}
     assert out["k"]["result"] == "v1" and out["k"]["id"] == 7 and out["k"]["change"] == "update"
     assert out["frozen"]["result"] == "stored" and out["frozen"]["change"] is None
     assert out["untouched"]["id"] == 9 and out["untouched"]["change"] is None
@@ -70,8 +71,8 @@ def test_random_sequences_match_the_fold(spark):
         rec.update(socrata_id=key, updated_at=u, result=payload)
         recs.append(tuple(rec[f] for f in SILVER_FIELDS) + (fp, pos))
     df = spark.createDataFrame(recs, INC_SCHEMA)
-    for limit in (0, 10_000):  # shuffled full outer join, then broadcast
-        got = {r["socrata_id"]: r["result"] for r in merge_newer_wins(None, df, broadcast_rows=limit).collect()}
+    for limit in (0, 1 << 30):  # shuffled full outer join, then broadcast
+        got = {r["socrata_id"]: r["result"] for r in merge_newer_wins(None, df, broadcast_bytes=limit).collect()}
         assert got == {k: v[1] for k, v in expected.items()}
 
 
