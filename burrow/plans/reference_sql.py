@@ -257,3 +257,81 @@ REFERENCE_SQL = {
     "enforce_constraints": ENFORCE_CONSTRAINTS_SQL,
     "gold_change_report": GOLD_CHANGE_REPORT_SQL,
 }
+
+_RUN_TS = "TIMESTAMP '2027-01-10 00:00:00'"
+
+
+def _upsert_sql(prior: str, new_sql: str, keys: list[str], measures: list[str]) -> str:
+    on = " AND ".join(f"p.{k} = n.{k}" for k in keys)
+    key_cols = ", ".join(f"coalesce(p.{k}, n.{k}) AS {k}" for k in keys)
+    meas = ", ".join(f"CASE WHEN n.{keys[0]} IS NOT NULL THEN n.{m} ELSE p.{m} END AS {m}" for m in measures)
+    order = ", ".join(f"n.{k}" for k in keys)
+    return f"""
+WITH n AS ({new_sql}),
+j AS (SELECT p.id AS pid, p.refreshed_at AS p_ref, {key_cols}, {meas},
+             n.{keys[0]} IS NOT NULL AS in_new,
+             CASE WHEN p.id IS NULL THEN row_number() OVER (PARTITION BY p.id IS NULL ORDER BY {order}) END AS k
+      FROM {prior} p FULL OUTER JOIN n ON {on})
+SELECT coalesce(pid, (SELECT max(id) FROM {prior}) + k) AS id, {', '.join(keys)}, {', '.join(measures)},
+       CASE WHEN in_new THEN {_RUN_TS} ELSE p_ref END AS refreshed_at
+FROM j
+"""
+
+
+_B_MEASURES = ["total_inspections", "passed", "pass_rate", "failed", "fail_rate", "treated", "treated_rate",
+               "monitoring", "monitoring_rate"]
+_MONTHLY_NEW = (MONTHLY_TRENDS_SQL.replace("ORDER BY year DESC NULLS FIRST, month DESC NULLS FIRST, borough", "")
+                .replace("SELECT year, month, borough,", "SELECT year AS inspection_year, month AS inspection_month, borough,"))
+_MONTHLY_NEW = f"SELECT * FROM ({_MONTHLY_NEW}) WHERE inspection_year IS NOT NULL AND inspection_month IS NOT NULL"
+
+UPSERT_BOROUGH_SUMMARY_SQL = _upsert_sql("gold_borough_prior", BOROUGH_SUMMARY_SQL, ["borough"],
+                                         _B_MEASURES + ["last_inspection_date"])
+UPSERT_MONTHLY_TRENDS_SQL = _upsert_sql("gold_monthly_prior", _MONTHLY_NEW,
+                                        ["inspection_year", "inspection_month", "borough"], _B_MEASURES)
+UPSERT_ZIPCODE_HOTSPOTS_SQL = _upsert_sql("gold_hotspots_prior", ZIPCODE_HOTSPOTS_SQL, ["zip_code", "borough"],
+                                          ["total_inspections", "failed", "fail_rate", "treated", "treated_rate",
+                                           "infestation_score"])
+
+
+def _report_sql(name: str, prior: str, new_sql: str, keys: list[str], aside: str = "0") -> str:
+    on = " AND ".join(f"p.{k} = n.{k}" for k in keys)
+    return f"""
+SELECT '{name}' AS table_name,
+  count(*) FILTER (WHERE p.{keys[0]} IS NULL) AS inserted,
+  count(*) FILTER (WHERE p.{keys[0]} IS NOT NULL AND n.{keys[0]} IS NOT NULL) AS updated,
+  count(*) FILTER (WHERE n.{keys[0]} IS NULL) AS kept,
+  count(*) AS rows_after, ({aside}) AS set_aside
+FROM {prior} p FULL OUTER JOIN ({new_sql}) n ON {on}
+"""
+
+
+GOLD_UPSERT_REFRESH_SQL = "\nUNION ALL\n".join([
+    _report_sql("borough_rodent_summary", "gold_borough_prior", BOROUGH_SUMMARY_SQL, ["borough"]),
+    _report_sql("monthly_inspection_trends", "gold_monthly_prior", _MONTHLY_NEW,
+                ["inspection_year", "inspection_month", "borough"],
+                "SELECT count(*) FROM (SELECT DISTINCT borough FROM inspections "
+                "WHERE borough IS NOT NULL AND inspection_date IS NULL)"),
+    _report_sql("zipcode_hotspots", "gold_hotspots_prior", ZIPCODE_HOTSPOTS_SQL, ["zip_code", "borough"]),
+])
+
+_MONTHLY_UNORDERED = MONTHLY_TRENDS_SQL.replace("ORDER BY year DESC NULLS FIRST, month DESC NULLS FIRST, borough", "")
+GOLD_FULL_REBUILD_AND_TEST_SQL = (
+    QUALITY_REPORT_SQL
+    .replace("gold_borough_prior", "borough_rodent_summary").replace("gold_monthly_prior", "monthly_inspection_trends")
+    .replace("gold_hotspots_prior", "zipcode_hotspots")
+    .replace("'inspection_year'", "'year'").replace("'inspection_month'", "'month'")
+    .replace("inspection_year IS NULL", "year IS NULL").replace("inspection_month IS NULL", "month IS NULL"))
+GOLD_FULL_REBUILD_AND_TEST_SQL = f"""
+WITH borough_rodent_summary AS ({BOROUGH_SUMMARY_SQL}),
+monthly_inspection_trends AS ({_MONTHLY_UNORDERED}),
+zipcode_hotspots AS ({ZIPCODE_HOTSPOTS_SQL})
+{GOLD_FULL_REBUILD_AND_TEST_SQL}
+"""
+
+REFERENCE_SQL.update({
+    "upsert_borough_summary": UPSERT_BOROUGH_SUMMARY_SQL,
+    "upsert_monthly_trends": UPSERT_MONTHLY_TRENDS_SQL,
+    "upsert_zipcode_hotspots": UPSERT_ZIPCODE_HOTSPOTS_SQL,
+    "gold_upsert_refresh": GOLD_UPSERT_REFRESH_SQL,
+    "gold_full_rebuild_and_test": GOLD_FULL_REBUILD_AND_TEST_SQL,
+})
