@@ -57,10 +57,11 @@ def test_current_cursor_defaults_and_ties(spark):
 def test_cursor_movements(spark):
     log = spark.createDataFrame(
         [("p", J31, None, "HISTORICAL_RUNNING", J31), ("p", J31, "a", "HISTORICAL_RUNNING", F1),
-         ("p", J31, "a", "COMPLETE", F2), ("p", J31, None, "COMPLETE", dt.datetime(2026, 2, 3))],
+         ("p", J31, "a", "COMPLETE", F2), ("p", J31, None, "COMPLETE", dt.datetime(2026, 2, 3)),
+         ("p", J31, None, "COMPLETE", dt.datetime(2026, 2, 4))],
         "pipeline string, last_created_at timestamp_ntz, last_id string, status string, updated_at timestamp_ntz")
     got = [(r.movement, r.status_change) for r in C.cursor_movements(log).orderBy("updated_at").collect()]
-    assert got == [("start", False), ("forward", False), ("still", True), ("backward", False)]
+    assert got == [("start", False), ("forward", False), ("still", True), ("backward", False), ("still", False)]
 
 
 def test_global_rank_is_dense_and_ordered(spark):
