@@ -64,7 +64,7 @@ def apply_changes(counts: DataFrame, merged: DataFrame, new_table: DataFrame, ke
     agg = deltas.groupBy(*k).agg(
         *[F.sum(n).alias(f"d_{n}") for n in COUNTS],
         F.max(F.when(F.col("__sign") > 0, F.col("inspection_date"))).alias("in_max"),
-        F.collect_set(F.when(F.col("__sign") < 0, F.col("inspection_date"))).alias("out_dates"),
+        F.max(F.when(F.col("__sign") < 0, F.col("inspection_date"))).alias("out_max"),
     )
     # null-safe: a dateless group has null year and month
     a = agg.select(*[F.col(c).alias(f"a_{c}") for c in k], *[c for c in agg.columns if c not in k])
@@ -77,7 +77,8 @@ def apply_changes(counts: DataFrame, merged: DataFrame, new_table: DataFrame, ke
     if not with_last:
         return j.select(*cols).where(F.col("total_inspections") > 0)
     prev = F.col("last_inspection_date")
-    lost_max = F.coalesce(F.array_contains(F.col("out_dates"), prev), F.lit(False))
+    # a leaving row's date is at most the group's old maximum; equality means it held it
+    lost_max = F.coalesce(F.col("out_max") == prev, F.lit(False))
     last = F.greatest(prev, F.col("in_max"))
     out = j.select(*cols, F.when(lost_max, F.lit(None)).otherwise(last).alias("last_inspection_date"),
                    lost_max.alias("__recompute"))
