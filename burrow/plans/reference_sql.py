@@ -335,3 +335,19 @@ REFERENCE_SQL.update({
     "gold_upsert_refresh": GOLD_UPSERT_REFRESH_SQL,
     "gold_full_rebuild_and_test": GOLD_FULL_REBUILD_AND_TEST_SQL,
 })
+
+BOROUGH_MONTH_YOY_SQL = f"""
+WITH m AS ({MONTHLY_TRENDS_SQL.replace('ORDER BY year DESC NULLS FIRST, month DESC NULLS FIRST, borough', '')}),
+p AS (SELECT borough, year, month, total_inspections, failed * 100.0 / total_inspections AS fail_pct,
+             lag(year) OVER (PARTITION BY borough, month ORDER BY year) AS py,
+             lag(failed * 100.0 / total_inspections) OVER (PARTITION BY borough, month ORDER BY year) AS pp
+      FROM m WHERE year IS NOT NULL)
+SELECT borough, year, month, total_inspections, fail_pct,
+       CASE WHEN py = year - 1 THEN pp END AS fail_pct_year_before,
+       CASE WHEN py = year - 1 THEN fail_pct - pp END AS change_pct_points
+FROM p
+"""
+
+REFERENCE_SQL.update({
+    "borough_month_yoy": BOROUGH_MONTH_YOY_SQL,
+})

@@ -129,3 +129,42 @@ def reject_reasons_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return (q.select("source_file", F.explode("error_fields").alias("field"))
             .groupBy("field").agg(F.count(F.lit(1)).alias("rejected"),
                                   F.count_distinct("source_file").alias("files")))
+
+
+def approval_delay_by_borough(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Days from inspection to approval per borough: rows with both dates, mean, median and
+    90th percentile, and rows approved before the inspection date.
+
+    The quantiles are approximate (a bounded sketch per group, rank error at most 1/10,000
+    of the group), since one borough may hold a third of all rows.
+    """
+    s = _silver(spark, data_dir).where(F.col("borough").isNotNull() & F.col("inspection_date").isNotNull()
+                                       & F.col("approved_date").isNotNull())
+    secs = F.timestamp_diff("SECOND", F.col("inspection_date"), F.col("approved_date"))
+    d = s.select("borough", (secs / F.lit(86400.0)).alias("days"))
+    return d.groupBy("borough").agg(
+        F.count(F.lit(1)).alias("approved_rows"),
+        F.avg("days").alias("mean_days"),
+        F.percentile_approx("days", 0.5, 10000).alias("median_days"),
+        F.percentile_approx("days", 0.9, 10000).alias("p90_days"),
+        F.count_if(F.col("days") < 0).alias("approved_before_inspection"))
+
+
+def borough_month_yoy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fail rate of each dated (borough, year, month) against the same month a year before.
+
+    The window runs per (borough, calendar month) over the monthly trend rows -- at most one
+    row per year -- so it never gathers fact rows.
+    """
+    from pyspark.sql.window import Window
+
+    m = (gold.monthly_trends(_silver(spark, data_dir), ordered=False)
+         .where(F.col("year").isNotNull())
+         .select("borough", "year", "month", "total_inspections",
+                 (F.col("failed") * 100.0 / F.col("total_inspections")).alias("fail_pct")))
+    w = Window.partitionBy("borough", "month").orderBy("year")
+    prev_year, prev_pct = F.lag("year").over(w), F.lag("fail_pct").over(w)
+    return m.select(
+        "borough", "year", "month", "total_inspections", "fail_pct",
+        F.when(prev_year == F.col("year") - 1, prev_pct).alias("fail_pct_year_before"),
+        F.when(prev_year == F.col("year") - 1, F.col("fail_pct") - prev_pct).alias("change_pct_points"))

@@ -36,6 +36,7 @@ JOBS = {
     "upsert_zipcode_hotspots": gold.upsert_zipcode_hotspots,
     "gold_upsert_refresh": gold.gold_upsert_refresh,
     "gold_full_rebuild_and_test": gold.gold_full_rebuild_and_test,
+    "borough_month_yoy": reports.borough_month_yoy,
 }
 
 

@@ -161,3 +161,25 @@ def test_late_rows(spark, data_dir, landed_py):
         if not after and r.src_created_at >= t - dt.timedelta(days=3) and r.src_id not in landed_ids | silver_ids:
             want.add(r.src_id)
     assert {r.src_id for r in extract.late_rows_report(spark, data_dir).collect()} == want
+
+
+def test_approval_delay(spark, data_dir):
+    rows = read_table(spark, data_dir, "inspections").collect()
+    by = defaultdict(list)
+    for r in rows:
+        if r.borough is not None and r.inspection_date is not None and r.approved_date is not None:
+            by[r.borough].append((r.approved_date - r.inspection_date).total_seconds() / 86400.0)
+    got = {r.borough: r for r in reports.approval_delay_by_borough(spark, data_dir).collect()}
+    assert set(got) == set(by)
+    for b, days in by.items():
+        days.sort()
+        g = got[b]
+        assert g.approved_rows == len(days)
+        assert abs(g.mean_days - sum(days) / len(days)) < 1e-9
+        assert g.approved_before_inspection == sum(1 for x in days if x < 0)
+        for q, v in ((0.5, g.median_days), (0.9, g.p90_days)):
+            # the value's rank lies within the sketch's error of the exact rank
+            lo, hi = days.index(v) + 1, len(days) - days[::-1].index(v)
+            target = max(1, -(-int(q * len(days) * 1e9) // int(1e9)))
+            slack = max(1, len(days) // 10000)
+            assert lo - slack <= target <= hi + slack, (b, q)
