@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from burrow.operators import gold, quality
 from burrow.operators.upsert import upsert, upsert_report
-from burrow.schemas import INSPECTIONS
+from burrow.schemas import BOROUGH_SUMMARY, HOTSPOTS, INSPECTIONS, MONTHLY_TRENDS, conform
 from burrow.session import work_dir
 from burrow.sources.store import TableStore
 from burrow.sources.tables import read_table
@@ -109,9 +109,9 @@ def gold_upsert_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 def rebuild_gold(silver: DataFrame, store: TableStore) -> dict[str, str]:
     """Full rebuild of the three summaries (vanished groups disappear), one commit."""
     snap = silver.select("borough", "zip_code", "result", "inspection_date")
-    return store.publish({BOROUGH_TABLE: gold.borough_summary(snap),
-                          MONTHLY_TABLE: gold.monthly_trends(snap, ordered=False),
-                          HOTSPOT_TABLE: gold.zipcode_hotspots(snap)})
+    return store.publish({BOROUGH_TABLE: conform(gold.borough_summary(snap), BOROUGH_SUMMARY),
+                          MONTHLY_TABLE: conform(gold.monthly_trends(snap, ordered=False), MONTHLY_TRENDS),
+                          HOTSPOT_TABLE: conform(gold.zipcode_hotspots(snap), HOTSPOTS)})
 
 
 def check_gold(spark: SparkSession, staged: dict[str, str]) -> DataFrame:

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from burrow.operators.merge import merge_into_table, merge_newer_wins
 from burrow.operators.validate import CLEAN_COLUMNS, annotate, clean
-from burrow.schemas import INSPECTIONS, PROCESSED_FILES, SILVER_FIELDS
+from burrow.schemas import INSPECTIONS, PROCESSED_FILES, SILVER_FIELDS, conform
 from burrow.session import work_dir
 from burrow.sources.landed import scan_elements
 from burrow.sources.store import TableStore
@@ -103,7 +103,7 @@ def run_load(store: TableStore, landed: DataFrame, run_id: int, run_ts: dt.datet
     annotated = annotated_elements(waiting.select("file_path", "body", *extra_cols))
     cleaned = clean(annotated.where("accepted"), keep=extra_cols)
     merged = merge_into_table(stored, cleaned, arrival_cols=list(arrival_cols))
-    table = merged.select(*INSPECTIONS.fieldNames())
+    table = conform(merged, INSPECTIONS)
     write_quarantine(rejects(annotated, waiting), f"{store.root}/quarantine/run={run_id}")
     tables = {SILVER: table, "load_metrics": file_metrics(annotated, waiting)}
     if extra_tables is not None:

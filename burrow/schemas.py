@@ -89,3 +89,12 @@ TABLES = {
 }
 
 BOOL = BooleanType()
+
+
+def conform(df, schema: StructType):
+    """``df`` with exactly the declared columns, order and types (``DataFrame.to``).
+
+    Columns are matched by name and cast where the cast is safe; a missing column or an
+    unsafe cast fails the write instead of silently changing the table.
+    """
+    return df.to(schema)
