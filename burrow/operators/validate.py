@@ -128,40 +128,3 @@ def clean(accepted: DataFrame, keep: list[str] = ()) -> DataFrame:
 def clean_records(landed: DataFrame) -> DataFrame:
     """Accepted landed records as cleaned silver fields, keyed by ``(file_path, pos)``."""
     return clean(annotate(scan_elements(landed, keep_malformed=False)).where("accepted"))
-
-
-def split_records(landed: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Annotated elements (malformed bodies included) for one pass: (all, cleaned accepted)."""
-    annotated = annotate(scan_elements(landed, keep_malformed=True).where(F.col("pos").isNotNull()))
-    return annotated, clean(annotated.where("accepted"))
-
-
-def quarantine_rows(landed: DataFrame) -> DataFrame:
-    """Rejected elements and malformed bodies, with reason and raw text, per source file."""
-    elements = scan_elements(landed, keep_malformed=True)
-    bad_el = (annotate(elements.where(F.col("pos").isNotNull())).where(~F.col("accepted"))
-              .select(F.col("file_path").alias("source_file"), "pos",
-                      F.lit("ValidationError").alias("error_type"), "error_fields",
-                      F.to_json("element").alias("raw")))
-    bodies = landed.select("file_path", "body")
-    malformed = (elements.where(F.col("pos").isNull()).select("file_path")
-                 .join(bodies, "file_path", "inner")
-                 .select(F.col("file_path").alias("source_file"), F.lit(None).cast("int").alias("pos"),
-                         F.lit("MalformedFile").alias("error_type"),
-                         F.array(F.lit("file")).alias("error_fields"), F.col("body").alias("raw")))
-    return bad_el.unionByName(malformed)
-
-
-def load_metrics(landed: DataFrame) -> DataFrame:
-    """Per file: accepted and rejected element counts, and whether the body is malformed."""
-    parsed = scan_elements(landed, keep_malformed=True)
-    annotated = annotate(parsed.where(F.col("pos").isNotNull()))
-    per_file = annotated.groupBy("file_path").agg(
-        F.count_if("accepted").alias("accepted"), F.count_if(~F.col("accepted")).alias("rejected"))
-    bad = parsed.where(F.col("pos").isNull()).select("file_path", F.lit(True).alias("malformed"))
-    files = landed.select("file_path")
-    return (files.join(per_file, "file_path", "left").join(bad, "file_path", "left")
-            .select("file_path",
-                    F.coalesce("accepted", F.lit(0)).cast("long").alias("accepted"),
-                    F.coalesce("rejected", F.lit(0)).cast("long").alias("rejected"),
-                    F.coalesce("malformed", F.lit(False)).alias("malformed")))

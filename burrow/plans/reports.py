@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from burrow.functions.outcomes import BOROUGHS
 from burrow.operators import gold
-from burrow.operators.validate import quarantine_rows
 from burrow.schemas import INSPECTIONS
 from burrow.sources import landed as L
 from burrow.sources.tables import read_table
@@ -125,7 +124,10 @@ def bronze_partition_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def reject_reasons_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per failing field: rejected records listing it and distinct files among them."""
-    q = quarantine_rows(read_table(spark, data_dir, "landed_files"))
+    from burrow.plans.silver import annotated_elements, rejects
+
+    landed = read_table(spark, data_dir, "landed_files").select("file_path", "body")
+    q = rejects(annotated_elements(landed), landed)
     return (q.select("source_file", F.explode("error_fields").alias("field"))
             .groupBy("field").agg(F.count(F.lit(1)).alias("rejected"),
                                   F.count_distinct("source_file").alias("files")))

@@ -87,3 +87,42 @@ def test_gold_plans_stay_in_the_jvm_and_prune(spark, sf):
 def test_cursor_filter_reaches_the_scan(spark, sf):
     plan = extract.incremental_extract(spark, sf)._jdf.queryExecution().executedPlan().toString()
     assert "PushedFilters: [" in plan and "GreaterThan(src_created_at" in plan
+
+
+def test_daily_run_equals_direct_cleaning_of_feed_rows(spark, sf):
+    """The daily run lands feed rows as JSON and loads them back; cleaning the feed rows
+    directly with the column functions and merging them after the landed files must give
+    the same borough summary."""
+    from burrow.functions.numbers import clean_coordinate_text
+    from burrow.functions.text import clean_zip_text, strip_ws
+    from burrow.functions.times import parse_iso_text
+    from burrow.operators.cursor_ops import read_cursor, rows_after
+    from burrow.operators.merge import merge_into_table
+    from burrow.operators.validate import annotate, clean
+    from burrow.plans import daily
+    from burrow.sources.landed import scan_elements
+
+    got = daily.daily_end_to_end(spark, sf)
+    stored = read_table(spark, sf, "inspections")
+    waiting = silver.waiting_files(read_table(spark, sf, "landed_files"), read_table(spark, sf, "processed_files"))
+    landed = clean(annotate(scan_elements(waiting.select("file_path", "body"), keep_malformed=False)).where("accepted"))
+    landed = landed.withColumn("__src", F.lit(0))
+    feed = rows_after(read_table(spark, sf, "feed_rows"), read_cursor(read_table(spark, sf, "ingest_cursor")),
+                      "src_created_at", "src_id")
+    dates_ok = ((F.col("inspection_date").isNull() | parse_iso_text(F.col("inspection_date")).isNotNull())
+                & (F.col("approved_date").isNull() | parse_iso_text(F.col("approved_date")).isNotNull()))
+    direct = feed.where(dates_ok).select(
+        F.lit(1).alias("__src"), F.lit("feed").alias("file_path"),
+        F.row_number().over(__import__("pyspark.sql.window", fromlist=["Window"]).Window
+                            .orderBy("src_created_at", "src_id")).cast("int").alias("pos"),
+        strip_ws(F.col("src_id")).alias("socrata_id"),
+        *[strip_ws(F.col(c)).alias(c) for c in ("inspection_type", "borough", "result", "nta", "community_board")],
+        clean_zip_text(F.col("zip_code")).alias("zip_code"),
+        parse_iso_text(F.col("inspection_date")).alias("inspection_date"),
+        parse_iso_text(F.col("approved_date")).alias("approved_date"),
+        clean_coordinate_text(F.col("latitude")).alias("latitude"),
+        clean_coordinate_text(F.col("longitude")).alias("longitude"),
+        F.col("src_created_at").alias("created_at"), F.col("src_updated_at").alias("updated_at"))
+    incoming = landed.unionByName(direct.select(*landed.columns))
+    table = merge_into_table(stored, incoming, arrival_cols=["__src", "file_path", "pos"])
+    assert same(got, gold.borough_summary(table.select(*INSPECTIONS.fieldNames())))
