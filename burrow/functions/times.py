@@ -42,6 +42,12 @@ def from_epoch_seconds(n: Column) -> Column:
     return F.timestamp_add("MICROSECOND", micros, _epoch())
 
 
+def ntz_literal(value) -> Column:
+    """A TIMESTAMP_NTZ literal for a naive ``datetime``, built from its text so neither the
+    Python process's zone nor the session zone can shift it."""
+    return F.lit(value.strftime("%Y-%m-%d %H:%M:%S.%f")).cast("timestamp_ntz")
+
+
 def iso_z_text(ts: Column) -> Column:
     """A TIMESTAMP_NTZ (UTC) as ISO text with milliseconds and ``Z``."""
     return F.date_format(ts, "yyyy-MM-dd'T'HH:mm:ss.SSS'Z'")

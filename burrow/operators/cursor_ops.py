@@ -16,6 +16,7 @@ from pyspark.sql.window import Window
 
 from burrow.functions.cursor import after_cursor
 from burrow.operators.ranking import global_rank
+from burrow.functions.times import ntz_literal
 
 DEFAULT_PIPELINE = "inspection_feed"
 EPOCH_START = dt.datetime(1970, 1, 1)
@@ -33,7 +34,7 @@ class Cursor:
     status: str = HISTORICAL_RUNNING
 
     def as_columns(self) -> tuple[Column, Column]:
-        return F.lit(self.created_at).cast("timestamp_ntz"), F.lit(self.key)
+        return ntz_literal(self.created_at), F.lit(self.key)
 
 
 def current_cursors(cursor_log: DataFrame, pipelines=(DEFAULT_PIPELINE,)) -> DataFrame:
@@ -79,7 +80,7 @@ def lookback_rows(df: DataFrame, cursor: Cursor, ts: str, key: str, days: int) -
     t, k = cursor.as_columns()
     if days <= 0:
         return rows_after(df, cursor, ts, key).withColumn("after_cursor", F.lit(True))
-    bound = F.lit(cursor.created_at - dt.timedelta(days=days)).cast("timestamp_ntz")
+    bound = ntz_literal(cursor.created_at - dt.timedelta(days=days))
     return (df.where(F.col(ts) >= bound)
             .withColumn("after_cursor", after_cursor(F.col(ts), F.col(key), t, k)))
 

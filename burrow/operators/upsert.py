@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from burrow.operators.quality import assert_valid_keys
 from burrow.operators.ranking import global_rank
+from burrow.functions.times import ntz_literal
 
 
 def upsert(prior: DataFrame, new: DataFrame, keys: list[str], run_ts: dt.datetime) -> DataFrame:
@@ -32,7 +33,7 @@ def upsert(prior: DataFrame, new: DataFrame, keys: list[str], run_ts: dt.datetim
     cols = [F.col("p__id").alias("id"), *keys]
     for c in measures:
         cols.append(F.when(in_new, F.col(f"n__{c}")).otherwise(F.col(f"p__{c}")).alias(c))
-    cols.append(F.when(in_new, F.lit(run_ts).cast("timestamp_ntz")).otherwise(F.col("p__refreshed_at"))
+    cols.append(F.when(in_new, ntz_literal(run_ts)).otherwise(F.col("p__refreshed_at"))
                 .alias("refreshed_at"))
     cols.append(F.when(in_new & in_prior, "updated").when(in_new, "inserted").otherwise("kept")
                 .alias("__status"))

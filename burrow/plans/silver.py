@@ -23,6 +23,7 @@ from burrow.session import work_dir
 from burrow.sources.landed import scan_elements
 from burrow.sources.store import TableStore
 from burrow.sources.tables import read_table, table_path
+from burrow.functions.times import ntz_literal
 
 SILVER, LOG = "inspections", "processed_files"
 
@@ -109,7 +110,7 @@ def run_load(store: TableStore, landed: DataFrame, run_id: int, run_ts: dt.datet
     if extra_tables is not None:
         tables.update(extra_tables(merged, store))
     if publish_log:
-        new_log = waiting.select("file_path", F.lit(run_ts).cast("timestamp_ntz").alias("processed_at"),
+        new_log = waiting.select("file_path", ntz_literal(run_ts).alias("processed_at"),
                                  F.lit(run_id).cast("long").alias("run_id"))
         tables[LOG] = log.unionByName(new_log) if log is not None else new_log
     store.publish(tables)
