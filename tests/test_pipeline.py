@@ -126,3 +126,14 @@ def test_daily_run_equals_direct_cleaning_of_feed_rows(spark, sf):
     incoming = landed.unionByName(direct.select(*landed.columns))
     table = merge_into_table(stored, incoming, arrival_cols=["__src", "file_path", "pos"])
     assert same(got, gold.borough_summary(table.select(*INSPECTIONS.fieldNames())))
+
+
+def test_splitting_the_files_into_runs_gives_the_same_table(spark, sf):
+    landed = read_table(spark, sf, "landed_files")
+    one = silver.run_load(silver.seeded_store(spark, sf, "test-one-run"), landed, 1, dt.datetime(2027, 1, 10))
+    store = silver.seeded_store(spark, sf, "test-three-runs")
+    paths = sorted(r.file_path for r in silver.waiting_files(landed, store.read("processed_files")).collect())
+    cuts = [paths[: len(paths) // 3], paths[len(paths) // 3: 2 * len(paths) // 3], paths[2 * len(paths) // 3:]]
+    for i, part in enumerate(cuts):
+        out = silver.run_load(store, landed.where(F.col("file_path").isin(part)), 10 + i, dt.datetime(2027, 1, 10))
+    assert same(one.select(*CLEAN_COLUMNS), out.select(*CLEAN_COLUMNS))
