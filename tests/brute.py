@@ -58,7 +58,7 @@ def coord(v):
     return None if abs(x) < 1e-10 else x
 
 
-def judge(el):
+def check_element(el):
     """(error_fields, cleaned dict or None) for one array element."""
     if not isinstance(el, dict):
         return ["element"], None

@@ -84,7 +84,7 @@ def _py_cleaned(landed_py):
         if not isinstance(arr, list):
             continue
         for pos, el in enumerate(arr):
-            errs, rec = brute.judge(el)
+            errs, rec = brute.check_element(el)
             if rec is not None:
                 out.append((fp, pos, rec))
     return out
@@ -99,7 +99,7 @@ def test_reject_reasons(spark, data_dir, landed_py):
             files["file"].add(fp)
             continue
         for el in arr:
-            for f in brute.judge(el)[0]:
+            for f in brute.check_element(el)[0]:
                 rej[f] += 1
                 files[f].add(fp)
     assert got == {f: (n, len(files[f])) for f, n in rej.items()}

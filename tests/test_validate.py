@@ -62,7 +62,7 @@ CASES = [
 
 
 @pytest.fixture(scope="module")
-def judged(spark):
+def case_results(spark):
     bodies = [(f"raw/case_{i:02d}.json", json.dumps([c[1]])) for i, c in enumerate(CASES)]
     bodies += [("raw/stray.json", '[5, null, "x", {"a": 1}]'), ("raw/empty.json", "[]"),
                ("raw/cut.json", '[{":id": "row-9"'), ("raw/object.json", '{":id": "row-9"}'),
@@ -75,8 +75,8 @@ def judged(spark):
 
 
 @pytest.mark.parametrize("i", range(len(CASES)))
-def test_validation_cases(judged, i):
-    verdicts, cleaned, _ = judged
+def test_validation_cases(case_results, i):
+    verdicts, cleaned, _ = case_results
     name, _, errors, expect = CASES[i]
     key = (f"raw/case_{i:02d}.json", 0)
     assert list(verdicts[key].error_fields) == errors, name
@@ -88,8 +88,8 @@ def test_validation_cases(judged, i):
         assert key not in cleaned
 
 
-def test_non_objects_empty_and_malformed(judged):
-    verdicts, _, scanned = judged
+def test_non_objects_empty_and_malformed(case_results):
+    verdicts, _, scanned = case_results
     assert [list(verdicts[("raw/stray.json", p)].error_fields) for p in range(3)] == [["element"]] * 3
     assert list(verdicts[("raw/stray.json", 3)].error_fields) == ["created_at", "socrata_id", "updated_at"]
     assert not any(fp == "raw/empty.json" for fp, _ in scanned)
@@ -109,7 +109,7 @@ def test_matches_plain_python_rules_on_landed_files(spark, data_dir):
         if arr is None:
             continue
         for pos, el in enumerate(arr):
-            errs, out = brute.judge(el)
+            errs, out = brute.check_element(el)
             expected_v[(r.file_path, pos)] = errs
             if out is not None:
                 expected_c[(r.file_path, pos)] = out
