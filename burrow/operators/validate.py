@@ -110,9 +110,8 @@ def validate_records(landed: DataFrame) -> DataFrame:
             .select("file_path", "pos", "accepted", "error_fields"))
 
 
-def clean(accepted: DataFrame, keep: list[str] = ()) -> DataFrame:
-    """The thirteen typed, cleaned fields of annotated, accepted elements (plus file_path,
-    pos and ``keep``)."""
+def clean_expressions() -> dict[str, Column]:
+    """The thirteen cleaned fields as expressions over :func:`annotate`'s helper columns."""
     text = lambda n: strip_ws(F.when(_k(n) == "string", F.try_variant_get(_v(n), "$", "string")))
     cols = {n: text(n) for n in ["socrata_id", "inspection_type", "borough", "result", "nta", "community_board"]}
     cols["zip_code"] = F.when(~_zip_zero(_v("zip_code"), _k("zip_code")),
@@ -122,6 +121,13 @@ def clean(accepted: DataFrame, keep: list[str] = ()) -> DataFrame:
         cols[n] = F.col(f"__t_{n}")
     for n in COORD_FIELDS:
         cols[n] = parse_coordinate(_v(n), _k(n))
+    return cols
+
+
+def clean(accepted: DataFrame, keep: list[str] = ()) -> DataFrame:
+    """The thirteen typed, cleaned fields of annotated, accepted elements (plus file_path,
+    pos and ``keep``)."""
+    cols = clean_expressions()
     return accepted.select(*keep, "file_path", "pos", *[cols[n].alias(n) for n in CLEAN_COLUMNS])
 
 

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from burrow.operators.merge import merge_into_table, merge_newer_wins
-from burrow.operators.validate import CLEAN_COLUMNS, annotate, clean
+from burrow.operators.validate import CLEAN_COLUMNS, annotate, clean, clean_expressions
 from burrow.schemas import INSPECTIONS, PROCESSED_FILES, SILVER_FIELDS, conform
 from burrow.session import work_dir
 from burrow.sources.landed import scan_elements
@@ -36,20 +36,37 @@ def waiting_files(landed: DataFrame, log: DataFrame | None) -> DataFrame:
 
 
 def annotated_elements(landed: DataFrame) -> DataFrame:
-    """Every element and malformed body of ``landed`` with its verdict, checkpointed once."""
+    """Every element and malformed body of ``landed``, judged and cleaned, checkpointed once.
+
+    Columns: any extra columns of ``landed``, ``file_path, pos, element_type, error_fields,
+    accepted``, the thirteen cleaned fields (null unless accepted) and ``raw``, the element's
+    JSON text, kept for rejected elements only.  The VARIANT values themselves are not
+    checkpointed.
+    """
+    extra = [c for c in landed.columns if c not in ("file_path", "body", "landed_at")]
     el = scan_elements(landed, keep_malformed=True)
-    ok = annotate(el.where(F.col("pos").isNotNull()))
+    ann = annotate(el.where(F.col("pos").isNotNull()))
+    cleaned = clean_expressions()
+    ok = ann.select(
+        *extra, "file_path", "pos", "element_type", "error_fields", "accepted",
+        *[F.when(F.col("accepted"), cleaned[n]).alias(n) for n in CLEAN_COLUMNS],
+        F.when(~F.col("accepted"), F.to_json("element")).alias("raw"))
     bad = (el.where(F.col("pos").isNull())
-           .withColumn("error_fields", F.array(F.lit("file")))
-           .withColumn("accepted", F.lit(False)))
+           .select(*extra, "file_path", "pos", "element_type",
+                   F.array(F.lit("file")).alias("error_fields"), F.lit(False).alias("accepted")))
     return ok.unionByName(bad, allowMissingColumns=True).checkpoint(eager=True)
 
 
+def accepted_records(annotated: DataFrame, keep: list[str] = ()) -> DataFrame:
+    """The cleaned accepted records of :func:`annotated_elements`."""
+    return annotated.where("accepted").select(*keep, "file_path", "pos", *CLEAN_COLUMNS)
+
+
 def rejects(annotated: DataFrame, landed: DataFrame) -> DataFrame:
     """Quarantine rows: rejected elements (raw JSON) and malformed bodies (raw text)."""
     el = (annotated.where(~F.col("accepted") & F.col("pos").isNotNull())
           .select(F.col("file_path").alias("source_file"), "pos", F.lit("ValidationError").alias("error_type"),
-                  "error_fields", F.to_json("element").alias("raw")))
+                  "error_fields", "raw"))
     bodies = (annotated.where(F.col("pos").isNull()).select("file_path")
               .join(landed.select("file_path", "body"), "file_path")
               .select(F.col("file_path").alias("source_file"), F.lit(None).cast("int").alias("pos"),
@@ -102,7 +119,7 @@ def run_load(store: TableStore, landed: DataFrame, run_id: int, run_ts: dt.datet
         return stored
     extra_cols = [c for c in arrival_cols if c not in ("file_path", "pos")]
     annotated = annotated_elements(waiting.select("file_path", "body", *extra_cols))
-    cleaned = clean(annotated.where("accepted"), keep=extra_cols)
+    cleaned = accepted_records(annotated, keep=extra_cols)
     merged = merge_into_table(stored, cleaned, arrival_cols=list(arrival_cols))
     table = conform(merged, INSPECTIONS)
     write_quarantine(rejects(annotated, waiting), f"{store.root}/quarantine/run={run_id}")
@@ -183,7 +200,7 @@ def rebuild_silver_from_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
     store = TableStore(spark, work_dir(spark, "silver-rebuild"))
     landed = read_table(spark, data_dir, "landed_files").select("file_path", "body")
     annotated = annotated_elements(landed)
-    merged = merge_into_table(None, clean(annotated.where("accepted")))
+    merged = merge_into_table(None, accepted_records(annotated))
     write_quarantine(rejects(annotated, landed), f"{store.root}/quarantine/run=1")
     store.publish({SILVER: merged.select(*INSPECTIONS.fieldNames())})
     return store.read(SILVER, INSPECTIONS).select(*CLEAN_COLUMNS)
