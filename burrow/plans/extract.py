@@ -11,6 +11,7 @@ from burrow.functions.numbers import clean_coordinate_text
 from burrow.functions.text import clean_zip_text, strip_ws
 from burrow.functions.times import parse_iso_text
 from burrow.operators import cursor_ops as C
+from burrow.operators.joins import rows_without_keys
 from burrow.sources.landed import record_id, scan_elements
 from burrow.sources.tables import read_table
 
@@ -64,7 +65,8 @@ def lookback_extract(spark: SparkSession, data_dir: str) -> DataFrame:
 def late_rows_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Feed rows at or before the cursor, inside the lookback window, never landed or loaded.
 
-    Two anti joins: against the record ids of every landed body and against the silver keys.
+    The candidates (one lookback window of the feed) are few; the record ids of every landed
+    body and the silver keys are each streamed once against them.
     """
     feed, cur = _feed_cursor(spark, data_dir)
     window = C.lookback_rows(feed.select("src_id", "src_created_at", "src_updated_at"), cur,
@@ -73,8 +75,10 @@ def late_rows_report(spark: SparkSession, data_dir: str) -> DataFrame:
                   .where(F.col("element_type") == "object")
                   .select(record_id(F.col("element")).alias("src_id")).where(F.col("src_id").isNotNull()))
     silver_ids = read_table(spark, data_dir, "inspections").select(F.col("socrata_id").alias("src_id"))
-    return (window.join(landed_ids, "src_id", "left_anti").join(silver_ids, "src_id", "left_anti")
-            .select("src_id", "src_created_at", "src_updated_at"))
+    # the window is small; landed ids and silver keys are streamed against its keys
+    late = rows_without_keys(window, landed_ids, "src_id")
+    late = rows_without_keys(late, silver_ids, "src_id")
+    return late.select("src_id", "src_created_at", "src_updated_at")
 
 
 def cursor_history_audit(spark: SparkSession, data_dir: str) -> DataFrame:

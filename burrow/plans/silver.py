@@ -16,6 +16,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from burrow.operators.joins import new_objects
 from burrow.operators.merge import merge_into_table, merge_newer_wins
 from burrow.operators.validate import CLEAN_COLUMNS, annotate, clean, clean_expressions
 from burrow.schemas import INSPECTIONS, PROCESSED_FILES, SILVER_FIELDS, conform
@@ -29,10 +30,13 @@ SILVER, LOG = "inspections", "processed_files"
 
 
 def waiting_files(landed: DataFrame, log: DataFrame | None) -> DataFrame:
-    """Landed files whose path is not in the load log (exact match; repeats ignored)."""
+    """Landed files whose path is not in the load log (exact match; repeats ignored).
+
+    Paths are compared first; bodies are fetched only for the waiting paths.
+    """
     if log is None:
         return landed
-    return landed.join(log.select("file_path"), "file_path", "left_anti")
+    return new_objects(landed, log)
 
 
 def annotated_elements(landed: DataFrame) -> DataFrame:
