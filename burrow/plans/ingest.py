@@ -15,7 +15,6 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from burrow.functions.cursor import after_cursor
 from burrow.functions.times import parse_iso_text
 from burrow.operators import cursor_ops as C
 from burrow.schemas import INGEST_CURSOR

@@ -11,8 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 from burrow.operators import cursor_ops as C
 from burrow.operators import incremental as inc
 from burrow.plans import ingest, silver
-from burrow.schemas import FEED_ROWS, INGEST_CURSOR, LANDED_FILES
-from burrow.sources import bronze
+from burrow.schemas import FEED_ROWS, LANDED_FILES
 from burrow.sources.store import TableStore
 
 RUN_TS = dt.datetime(2027, 1, 10)
@@ -113,4 +112,4 @@ def seed_counts(store: TableStore, maintain: tuple[str, ...]) -> None:
 
 
 __all__ = ["landed_object_stream", "bronze_json_stream", "feed_stream", "run_silver_stream",
-           "run_quarantine_stream", "run_feed_stream", "seed_counts", "INGEST_CURSOR"]
+           "run_quarantine_stream", "run_feed_stream", "seed_counts"]
