@@ -49,5 +49,8 @@ def ntz_literal(value) -> Column:
 
 
 def iso_z_text(ts: Column) -> Column:
-    """A TIMESTAMP_NTZ (UTC) as ISO text with milliseconds and ``Z``."""
-    return F.date_format(ts, "yyyy-MM-dd'T'HH:mm:ss.SSS'Z'")
+    """A TIMESTAMP_NTZ (UTC) as ISO text with ``Z``: milliseconds, as the source writes them,
+    or microseconds when the value has them, so the text always parses back to the value."""
+    whole_ms = F.date_format(ts, "SSSSSS").endswith("000")
+    return F.when(whole_ms, F.date_format(ts, "yyyy-MM-dd'T'HH:mm:ss.SSS'Z'")).otherwise(
+        F.date_format(ts, "yyyy-MM-dd'T'HH:mm:ss.SSSSSS'Z'"))

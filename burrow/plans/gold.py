@@ -137,10 +137,17 @@ def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def enforce_constraints(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Monthly-trend groups that would break the stored table's key rules."""
+    """Monthly-trend groups that would break the stored table's key rules.
+
+    The candidate is written as the monthly trend table only when there are none; any
+    violation refuses the write and the violating groups are returned.
+    """
     cand = gold.monthly_trends(_silver(spark, data_dir), ordered=False)
-    return quality.key_violations(cand, ["year", "month", "borough"]).select(
+    violations = quality.key_violations(cand, ["year", "month", "borough"]).select(
         "year", "month", "borough", "violation", "total_inspections")
+    if violations.limit(1).count() == 0:
+        _write_and_read(spark, MONTHLY_TABLE, cand)
+    return violations
 
 
 def gold_change_report(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -68,3 +68,15 @@ def test_result_class_is_exact(spark):
     assert one_col(spark, vals, result_class) == [
         "passed", None, None, "failed", "failed", "treated", "treated", "treated", "monitoring", "monitoring",
         None, None]
+
+
+def test_iso_z_text_round_trips(spark):
+    from burrow.functions.times import iso_z_text
+    vals = [dt.datetime(2026, 2, 20, 10, 0, 0, 123000), dt.datetime(2026, 2, 20, 10, 0, 0, 123456),
+            dt.datetime(2026, 2, 20)]
+    df = spark.createDataFrame([(v,) for v in vals], "v timestamp_ntz")
+    text = [r[0] for r in df.select(iso_z_text(F.col("v"))).collect()]
+    assert text == ["2026-02-20T10:00:00.123Z", "2026-02-20T10:00:00.123456Z", "2026-02-20T00:00:00.000Z"]
+    back = [r[0] for r in spark.createDataFrame([(t,) for t in text], "t string")
+            .select(parse_iso_text(F.col("t"))).collect()]
+    assert back == vals
