@@ -351,3 +351,32 @@ FROM p
 REFERENCE_SQL.update({
     "borough_month_yoy": BOROUGH_MONTH_YOY_SQL,
 })
+
+# ISO date or date-time with optional fraction and zone: (date)(time)(zone).
+_ISO = r"^([0-9]{4}-[0-9]{2}-[0-9]{2})(?:[Tt ]([0-9]{2}:[0-9]{2}(?::[0-9]{2}(?:\.[0-9]{1,6})?)?)([Zz]|[+-][0-9]{2}(?::?[0-9]{2})?)?)?$"
+
+
+def _iso_parts(c: str) -> str:
+    return (f"regexp_extract({c}, '{_ISO}', 1) AS {c}_d, regexp_extract({c}, '{_ISO}', 2) AS {c}_t, "
+            f"regexp_extract({c}, '{_ISO}', 3) AS {c}_z, regexp_full_match({c}, '{_ISO}') AS {c}_ok")
+
+
+def _iso_value(c: str) -> str:
+    digits = f"regexp_replace({c}_z, '[^0-9]', '', 'g')"
+    offset = (f"CASE WHEN {c}_z IN ('', 'Z', 'z') THEN 0 ELSE (CASE WHEN left({c}_z, 1) = '-' THEN -1 ELSE 1 END) * "
+              f"(CAST(substr({digits}, 1, 2) AS INTEGER) * 60 + coalesce(TRY_CAST(nullif(substr({digits}, 3, 2), '') AS INTEGER), 0)) END")
+    local = f"TRY_CAST({c}_d || ' ' || CASE WHEN {c}_t = '' THEN '00:00' ELSE {c}_t END AS TIMESTAMP)"
+    return f"CASE WHEN {c}_ok THEN {local} - to_minutes({offset}) END"
+
+
+PARSE_TIMESTAMPS_SQL = f"""
+WITH p AS (SELECT src_id, inspection_date, approved_date, {_iso_parts('inspection_date')}, {_iso_parts('approved_date')}
+           FROM feed_rows),
+v AS (SELECT src_id, inspection_date AS i_text, approved_date AS a_text,
+             {_iso_value('inspection_date')} AS i, {_iso_value('approved_date')} AS a FROM p)
+SELECT src_id, i AS inspection_date, a AS approved_date,
+       (i_text IS NULL OR i IS NOT NULL) AND (a_text IS NULL OR a IS NOT NULL) AS dates_valid
+FROM v
+"""
+
+REFERENCE_SQL["parse_timestamps"] = PARSE_TIMESTAMPS_SQL
