@@ -26,6 +26,7 @@ _PID, _POS = "__rank_pid", "__rank_pos"
 
 
 def _target_partitions(df: DataFrame) -> int:
+    """Range partitions: the shuffle partition setting, sized to the cluster and data."""
     spark = df.sparkSession
     return max(1, int(spark.conf.get("spark.sql.shuffle.partitions", "200")))
 

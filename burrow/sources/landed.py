@@ -18,14 +18,14 @@ from burrow.session import ensure_conf
 def spread(landed: DataFrame) -> DataFrame:
     """Spread landed bodies over the cluster's cores before the CPU-heavy parse.
 
-    A small table of large bodies can arrive as one or two scan partitions (one Parquet
-    row group), which would parse every record in a single task.  When the scan has fewer
-    partitions than the default parallelism, the bodies are redistributed by file path;
-    a large bronze scan already has enough partitions and is left alone.
+    A small table of large bodies read from a few files arrives as a few scan partitions
+    (one Parquet row group each), which would parse every record in a handful of tasks.
+    When the bodies come from fewer files than the default parallelism, they are
+    redistributed by file path; a bronze dataset of many files already yields enough scan
+    partitions and is left alone.  The decision lists source files only -- it runs nothing.
     """
-    sc = landed.sparkSession.sparkContext
-    target = sc.defaultParallelism
-    if landed.rdd.getNumPartitions() >= target:
+    target = landed.sparkSession.sparkContext.defaultParallelism
+    if landed.isStreaming or len(landed.inputFiles()) >= target:
         return landed
     return landed.repartition(target, "file_path")
 
