@@ -25,12 +25,6 @@ from burrow.session import checkpoint_root
 _PID, _POS = "__rank_pid", "__rank_pos"
 
 
-def _target_partitions(df: DataFrame) -> int:
-    """Range partitions: the shuffle partition setting, sized to the cluster and data."""
-    spark = df.sparkSession
-    return max(1, int(spark.conf.get("spark.sql.shuffle.partitions", "200")))
-
-
 def global_rank(df: DataFrame, order: list[Column], rank_col: str = "row_rank",
                 num_partitions: int | None = None) -> DataFrame:
     """Add a 1-based ``rank_col`` numbering all rows of ``df`` in ``order``.
@@ -38,8 +32,10 @@ def global_rank(df: DataFrame, order: list[Column], rank_col: str = "row_rank",
     Rows equal in every order key get distinct consecutive ranks in an unspecified order.
     """
     checkpoint_root(df.sparkSession)
-    n = num_partitions or _target_partitions(df)
-    tagged = (df.repartitionByRange(n, *order)
+    # Without an explicit count, adaptive execution may coalesce adjacent range partitions to
+    # its advisory size; coalescing keeps the ranges in order, so offsets stay correct.
+    ranged = df.repartitionByRange(num_partitions, *order) if num_partitions else df.repartitionByRange(*order)
+    tagged = (ranged
               .sortWithinPartitions(*order)
               .withColumn(_PID, F.spark_partition_id())
               .withColumn(_POS, F.monotonically_increasing_id()))

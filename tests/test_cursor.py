@@ -69,10 +69,16 @@ def test_global_rank_is_dense_and_ordered(spark):
     # a third of the rows share one timestamp, as a bulk load does
     rows = [(f"id{i:05d}", J31 if i % 3 == 0 else J31 + dt.timedelta(seconds=rng.randint(0, 10**6))) for i in range(3000)]
     df = spark.createDataFrame(rows, "src_id string, src_created_at timestamp_ntz")
-    ranked = global_rank(df, [F.col("src_created_at"), F.col("src_id")], "rk", num_partitions=7).collect()
-    got = [(r.src_created_at, r.src_id) for r in sorted(ranked, key=lambda r: r.rk)]
-    assert [r.rk for r in sorted(ranked, key=lambda r: r.rk)] == list(range(1, 3001))
-    assert got == sorted((t, i) for i, t in rows)
+    for parts in (7, None):  # explicit partitions, then adaptive coalescing of the ranges
+        prev = spark.conf.get("spark.sql.shuffle.partitions")
+        spark.conf.set("spark.sql.shuffle.partitions", "50")
+        try:
+            ranked = global_rank(df, [F.col("src_created_at"), F.col("src_id")], "rk", num_partitions=parts).collect()
+        finally:
+            spark.conf.set("spark.sql.shuffle.partitions", prev)
+        got = [(r.src_created_at, r.src_id) for r in sorted(ranked, key=lambda r: r.rk)]
+        assert [r.rk for r in sorted(ranked, key=lambda r: r.rk)] == list(range(1, 3001))
+        assert got == sorted((t, i) for i, t in rows)
 
 
 def test_keyset_page_is_top_k(spark):
