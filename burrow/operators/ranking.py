@@ -32,6 +32,9 @@ def global_rank(df: DataFrame, order: list[Column], rank_col: str = "row_rank",
     Rows equal in every order key get distinct consecutive ranks in an unspecified order.
     """
     checkpoint_root(df.sparkSession)
+    # Rows equal in every order key may take any order; a hash of the whole row as the last
+    # key lets the range partitioner split a hot key over several partitions.
+    order = list(order) + [F.xxhash64(*[F.col(c) for c in df.columns])]
     # Without an explicit count, adaptive execution may coalesce adjacent range partitions to
     # its advisory size; coalescing keeps the ranges in order, so offsets stay correct.
     ranged = df.repartitionByRange(num_partitions, *order) if num_partitions else df.repartitionByRange(*order)
