@@ -125,7 +125,7 @@ def labelled_sample(labelled: DataFrame) -> dict[str, list[str]]:
     share = F.pmod(draw, F.lit(1 << 20)) * F.col("docs") < F.lit(SAMPLE_DOCS << 20)
     room = F.greatest(F.length("text") - EXCERPT_CHARS, F.lit(0)) + 1
     begin = (F.pmod(F.shiftright(draw, 20), room) + 1).cast("int")
-    rows = (usable.join(sizes, "lang").where(share)
+    rows = (usable.join(F.broadcast(sizes), "lang").where(share)  # a row per language
             .select("lang", F.substring("text", begin, F.lit(EXCERPT_CHARS)).alias("part"),
                     draw.alias("draw"))
             .distinct().toArrow().sort_by([("lang", "ascending"), ("draw", "ascending")]))
