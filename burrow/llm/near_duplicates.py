@@ -202,10 +202,12 @@ def _prefix_batches(rarity, similarity: float):
                 total = np.bincount(owner, w)
                 before = np.concatenate([[0.0], np.cumsum(w)[:-1]])
                 before -= before[np.searchsorted(owner, owner)]
-                keep = total[owner] - before >= (similarity - 1e-6) * total[owner]
+                total, rest = total[owner], total[owner] - before
+                keep = rest >= (similarity - 1e-6) * total
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column("rep").take(pa.array(owner[keep] + start)), pa.array(ids[keep])],
-                    names=["rep", "shingle"])
+                    [batch.column("rep").take(pa.array(owner[keep] + start)), pa.array(ids[keep]),
+                     pa.array(rest[keep]), pa.array(total[keep])],
+                    names=["rep", "shingle", "rest", "total"])
     return run
 
 
@@ -236,8 +238,9 @@ def _remaining_pairs(shared: DataFrame, classes: DataFrame, texts: DataFrame, ra
                      similarity: float) -> DataFrame:
     """Pairs that could still join two classes met in one bucket.
 
-    Similar texts share one of their rarest shingles.  Edited copies of one original don't,
-    unless they are that similar, so a large group does not turn into all its pairs.
+    Similar texts share one of their rarest shingles, and from the first one that they share
+    on, each has enough weight left for the whole overlap.  Edited copies of one original fail
+    this unless they are that similar, so a large group does not turn into all its pairs.
     """
     kind = texts.schema["rep"].dataType.simpleString()
     placed = (shared.join(classes, F.col("rep") == F.col("node"), "left")
@@ -246,14 +249,17 @@ def _remaining_pairs(shared: DataFrame, classes: DataFrame, texts: DataFrame, ra
              .where("x <> y").select("bucket"))
     open_texts = placed.join(mixed, "bucket").select("rep", "class_id").distinct().checkpoint()
     rare = (texts.join(open_texts.select("rep"), "rep").select("rep", "text")
-            .mapInArrow(_prefix_batches(rarity, similarity), f"rep {kind}, shingle long")
-            .join(open_texts, "rep").checkpoint())
+            .mapInArrow(_prefix_batches(rarity, similarity), f"rep {kind}, shingle long, rest double, total double")
+            .join(open_texts, "rep").select("shingle", "rep", "class_id", "rest", "total").checkpoint())
     several = (rare.groupBy("shingle").agg(F.min("class_id").alias("x"), F.max("class_id").alias("y"))
                .where("x <> y").select("shingle"))
     rare = rare.join(several, "shingle")
-    a = rare.select("shingle", F.col("rep").alias("a"), F.col("class_id").alias("class_a"))
-    b = rare.select("shingle", F.col("rep").alias("b"), F.col("class_id").alias("class_b"))
-    return a.join(b, "shingle").where("a < b and class_a <> class_b").select("a", "b").distinct()
+    side = lambda s: rare.select("shingle", *(F.col(c).alias(f"{c}_{s}") for c in rare.columns[1:]))
+    overlap = (similarity / (1 + similarity) - 1e-6) * (F.col("total_a") + F.col("total_b"))
+    return (side("a").join(side("b"), "shingle")
+            .where("rep_a < rep_b and class_id_a <> class_id_b")
+            .where(F.least("rest_a", "rest_b") >= overlap)
+            .select(F.col("rep_a").alias("a"), F.col("rep_b").alias("b")).distinct())
 
 
 def near_duplicate_classes(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
