@@ -18,7 +18,8 @@ ZERO_EPSILON = 1e-10
 def parse_decimal_text(c: Column) -> Column:
     """Parse decimal text to double; null when unreadable (``''``, ``n/a``, ``1d``, hex)."""
     s = strip_ws(c)
-    return F.when(s.rlike(DECIMAL_TEXT), s.try_cast("double"))
+    signed_nan = s.rlike(r"^[+-](?i:nan)$")  # the cast reads NaN without a sign only
+    return F.when(signed_nan, F.lit(float("nan"))).when(s.rlike(DECIMAL_TEXT), s.try_cast("double"))
 
 
 def drop_near_zero(x: Column) -> Column:

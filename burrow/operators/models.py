@@ -26,7 +26,7 @@ FEATURES = ["inspection_type", "borough", "zip_code", "month"]
 def fail_rate_forecast(monthly: DataFrame) -> DataFrame:
     """Next month's fail rate per borough from its dated monthly trend rows."""
     m = (monthly.where(F.col("year").isNotNull() & F.col("month").isNotNull())
-         .select("borough", (F.col("year") * 12 + F.col("month") - 1).alias("t"),
+         .select("borough", (F.col("year").cast("long") * 12 + F.col("month") - 1).alias("t"),
                  (F.col("failed") * 100.0 / F.col("total_inspections")).alias("y")))
     s = m.groupBy("borough").agg(
         F.count(F.lit(1)).alias("n"), F.sum("t").alias("st"), F.sum("y").alias("sy"),

@@ -42,21 +42,26 @@ def _cursor_row(spark: SparkSession, cur: C.Cursor, run_ts: dt.datetime) -> Data
 def run_extract(spark: SparkSession, feed: DataFrame, store: TableStore, bronze_root: str,
                 pipeline: str = C.DEFAULT_PIPELINE, page_size: int = C.PAGE_SIZE, lookback_days: int = 0,
                 run_tag: str | None = None, run_ts: dt.datetime = RUN_TS,
-                stop_after_batch: int | None = None) -> DataFrame:
+                stop_after_batch: int | None = None, since: C.Cursor | None = None) -> DataFrame:
     """Land the backlog after the stored cursor; returns the per-batch bounds.
 
     With ``lookback_days > 0`` every row created since ``T - lookback_days`` is re-read,
-    the batch names carry ``run_tag`` so earlier objects are never overwritten, and the
-    saved cursor is the greater of the old cursor and the last row read (never backwards).
+    and the batch names carry ``run_tag`` so earlier objects are never overwritten.  It
+    defaults to the number of cursor writes so far, which differs for every finished run.
+    ``since`` replaces the stored cursor as the place to read from.  The saved cursor is the
+    greater of the old cursor and the last row read (never backwards).
     """
-    cur = C.read_cursor(store.read(CURSOR_TABLE, INGEST_CURSOR), pipeline)
+    log = store.read(CURSOR_TABLE, INGEST_CURSOR)
+    cur = C.read_cursor(log, pipeline)
+    if lookback_days > 0 and run_tag is None:
+        run_tag = f"run{log.count()}"
     if lookback_days > 0:
         rows = C.lookback_rows(feed, cur, TS, KEY, lookback_days).drop("after_cursor")
     else:
-        rows = C.rows_after(feed, cur, TS, KEY)
+        rows = C.rows_after(feed, since or cur, TS, KEY)
     batched = C.assign_batches(rows, TS, KEY, page_size)
     bounds = C.batch_bounds(batched, TS, KEY).checkpoint(eager=True)
-    bodies = bronze.batch_bodies(batched, bounds, bronze.feed_record(), run_tag if lookback_days > 0 else None)
+    bodies = bronze.batch_bodies(batched, bounds, bronze.feed_record(), run_tag)
     if stop_after_batch is not None:
         bronze.write_batches(bodies.where(F.col("batch_no") <= stop_after_batch), bronze_root)
         raise StoppedRun(f"stopped after batch {stop_after_batch}, before saving the cursor")
@@ -67,10 +72,9 @@ def run_extract(spark: SparkSession, feed: DataFrame, store: TableStore, bronze_
     if last is not None:
         cand = (last["last_ts"], last["last_key"])
         older = cand[0] < cur.created_at or (cand[0] == cur.created_at and (cur.key is not None and cand[1] <= cur.key))
-        new_pos = new_pos if (lookback_days > 0 and older) else cand
+        new_pos = new_pos if older else cand
     # a full run ends on an empty page: the backlog is exhausted
     new_cur = C.Cursor(pipeline, new_pos[0], new_pos[1], C.COMPLETE)
-    log = store.read(CURSOR_TABLE, INGEST_CURSOR)
     store.publish({CURSOR_TABLE: log.unionByName(_cursor_row(spark, new_cur, run_ts))})
     return bounds.select(
         F.col("batch_no").cast("int"), "row_count", F.col("first_ts").alias("first_created_at"),
@@ -94,7 +98,7 @@ def ingest_with_lookback(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily extract re-reading the 3 days before the cursor; the cursor never moves back."""
     store = seeded_extract_store(spark, data_dir, "ingest-lookback")
     return run_extract(spark, read_table(spark, data_dir, "feed_rows"), store, f"{store.root}/bronze",
-                       lookback_days=3, run_tag="run1")
+                       lookback_days=3)
 
 
 def landed_copies(spark: SparkSession, bronze_root: str) -> DataFrame:

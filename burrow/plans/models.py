@@ -26,6 +26,6 @@ def inspection_failure_classifier(spark: SparkSession, data_dir: str) -> DataFra
         F.avg("p_failed").alias("p_failed"))
     # undo the category prefix: '=x' is the value x, 'null' a missing value
     return segments.select(
-        *[F.when(F.col(c) != "null", F.substring(F.col(c), 2, 1 << 20)).alias(c) for c in models.FEATURES[:3]],
+        *[F.when(F.col(c) != "null", F.substring(F.col(c), F.lit(2), F.length(c))).alias(c) for c in models.FEATURES[:3]],
         F.when(F.col("month") != "null", F.substring("month", 2, 2).cast("int")).alias("month"),
         "inspections", "failed", "p_failed")

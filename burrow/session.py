@@ -53,7 +53,7 @@ def checkpoint_root(spark: SparkSession) -> str:
     if root:
         if not sc.getCheckpointDir():
             sc.setCheckpointDir(root)
-        return root
+        return sc.getCheckpointDir()  # with the scheme of the file system it lies in
     if not sc.master.startswith("local"):
         raise RuntimeError("set spark.checkpoint.dir to a folder shared by all executors")
     root = tempfile.mkdtemp(prefix="burrow-ckpt-")

@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from burrow.functions.times import iso_z_text
+from burrow.functions.times import compact_z_text, iso_z_text
 from burrow.schemas import FEED_TEXT_FIELDS
 
 
@@ -30,7 +30,7 @@ def feed_record(source_fields: list[str] = FEED_TEXT_FIELDS) -> Column:
 
 
 def batch_name(last_ts: Column, last_key: Column, suffix: Column | None = None) -> Column:
-    name = F.concat(F.lit("batch_"), F.date_format(last_ts, "yyyyMMdd'T'HHmmss.SSS'Z'"),
+    name = F.concat(F.lit("batch_"), compact_z_text(last_ts),
                     F.lit("_"), F.regexp_replace(last_key, r"[^A-Za-z0-9._-]", "_"))
     return F.concat(name, F.lit("_"), suffix) if suffix is not None else name
 
@@ -65,6 +65,8 @@ def read_batches(spark: SparkSession, root: str) -> DataFrame:
     """
     df = (spark.read.option("wholetext", "true").option("basePath", f"{root.rstrip('/')}/raw")
           .text(f"{root.rstrip('/')}/raw"))
+    if "batch" not in df.columns:  # nothing has landed yet, so there are no partitions
+        return spark.createDataFrame([], "file_path string, landed_at timestamp_ntz, body string")
     return df.select(
         F.format_string("raw/year=%s/month=%s/day=%s/%s.json",
                         F.col("year").cast("string"), F.lpad(F.col("month").cast("string"), 2, "0"),

@@ -15,6 +15,10 @@ from burrow.functions import jsonv
 from burrow.session import ensure_conf
 
 
+#: Spark parses no larger JSON value; a larger body must not pass for a malformed one.
+MAX_BODY_BYTES = 128 << 20
+
+
 def spread(landed: DataFrame) -> DataFrame:
     """Spread landed bodies over the cluster's cores before the CPU-heavy parse.
 
@@ -35,10 +39,15 @@ def parse_bodies(landed: DataFrame) -> DataFrame:
     ensure_conf(landed.sparkSession)
     landed = spread(landed)
     extra = [c for c in landed.columns if c not in ("file_path", "body", "landed_at")]
-    return landed.select(
-        *extra, "file_path",
-        F.try_variant_get(F.try_parse_json("body"), "$", "array<variant>").alias("elements"),
-    )
+    # inside another array, text after the first value shows as further elements
+    outer = F.try_variant_get(F.try_parse_json(F.concat(F.lit("["), "body", F.lit(',"end"]'))),
+                              "$", "array<variant>")
+    whole = F.when(F.size("outer") == 2, F.try_variant_get(F.get("outer", F.lit(0)), "$", "array<variant>"))
+    too_large = F.raise_error(F.concat(F.lit("landed body too large to parse: "), "file_path"))
+    return (landed.select(*extra, "file_path", F.octet_length("body").alias("body_bytes"), outer.alias("outer"))
+            .select(*extra, "file_path",
+                    F.when(F.col("outer").isNull() & (F.col("body_bytes") >= MAX_BODY_BYTES),
+                           too_large.cast("array<variant>")).otherwise(whole).alias("elements")))
 
 
 def scan_elements(landed: DataFrame, keep_malformed: bool = True) -> DataFrame:

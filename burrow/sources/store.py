@@ -14,7 +14,6 @@ store is assumed.
 from __future__ import annotations
 
 import json
-import os
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -33,13 +32,10 @@ class TableStore:
         return self._log
 
     def _read_log(self) -> list[dict]:
-        path = self._commits
-        if "://" not in path and not os.path.isdir(path):
-            return []
-        try:
-            rows = self.spark.read.schema("seq long, tables string").json(path).collect()
-        except Exception:  # no commit written yet
-            return []
+        path = self.spark._jvm.org.apache.hadoop.fs.Path(self._commits)
+        if not path.getFileSystem(self.spark._jsc.hadoopConfiguration()).exists(path):
+            return []  # no commit written yet; any other failure to read must not pass for that
+        rows = self.spark.read.schema("seq long, tables string").json(self._commits).collect()
         return sorted(({"seq": r["seq"], "tables": json.loads(r["tables"])} for r in rows),
                       key=lambda r: r["seq"])
 

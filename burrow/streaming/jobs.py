@@ -11,7 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 from burrow.operators import cursor_ops as C
 from burrow.operators import incremental as inc
 from burrow.plans import ingest, silver
-from burrow.schemas import FEED_ROWS, LANDED_FILES
+from burrow.schemas import FEED_ROWS, INGEST_CURSOR, LANDED_FILES
 from burrow.sources.store import TableStore
 
 RUN_TS = dt.datetime(2027, 1, 10)
@@ -88,14 +88,24 @@ def run_quarantine_stream(source: DataFrame, quarantine_root: str, checkpoint: s
 def run_feed_stream(source: DataFrame, store: TableStore, bronze_root: str, checkpoint: str,
                     pipeline: str = C.DEFAULT_PIPELINE, run_ts: dt.datetime = RUN_TS,
                     available_now: bool = True) -> StreamingQuery:
-    """Continuous extract: rows past the stored cursor landed per micro-batch in pages.
+    """Continuous extract: rows past the starting cursor landed per micro-batch in pages.
 
-    Each micro-batch is paged, landed under its last row's date and followed by a cursor
-    write.  Rows at or before the cursor -- including rows replayed after a restart, since
-    the cursor was saved -- are skipped, and a replayed page rewrites the same object.
+    The cursor at the stream's first start is kept with the store, and every micro-batch is
+    filtered on it, so a row that arrives late but lies past it is landed too.  The stream's
+    checkpoint sees to it that each row is read once.  Objects are named by micro-batch, so a
+    replayed one rewrites its own.  The stored cursor follows as the greatest row so far.
     """
+    start_table = f"{ingest.CURSOR_TABLE}_stream_start"
+    start = store.read(start_table, INGEST_CURSOR)
+    if start is None:
+        log = store.read(ingest.CURSOR_TABLE, INGEST_CURSOR)
+        store.publish({start_table: log})
+        start = store.read(start_table, INGEST_CURSOR)
+    since = C.read_cursor(start, pipeline)
+
     def per_batch(batch: DataFrame, batch_id: int) -> None:
-        ingest.run_extract(batch.sparkSession, batch, store, bronze_root, pipeline=pipeline, run_ts=run_ts)
+        ingest.run_extract(batch.sparkSession, batch, store, bronze_root, pipeline=pipeline, run_ts=run_ts,
+                           since=since, run_tag=f"part{batch_id}")
 
     return _run(source.writeStream.foreachBatch(per_batch), checkpoint, available_now)
 
