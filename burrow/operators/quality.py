@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from burrow.functions.outcomes import BOROUGHS
+from burrow.session import checkpoint_root
 
 
 def not_null_checks(df: DataFrame, table: str, columns: list[str]) -> DataFrame:
@@ -67,7 +68,9 @@ def gold_checks(borough: DataFrame, monthly: DataFrame, hotspots: DataFrame,
 
 def key_violations(df: DataFrame, keys: list[str]) -> DataFrame:
     """Rows that break key rules: 'null_key' when any key is null, 'duplicate_key' when
-    another row has the same all-non-null key."""
+    another row has the same all-non-null key.  ``df`` is computed once."""
+    checkpoint_root(df.sparkSession)
+    df = df.checkpoint()
     any_null = reduce(lambda a, b: a | b, [F.col(k).isNull() for k in keys])
     nulls = df.where(any_null).withColumn("violation", F.lit("null_key"))
     dup_keys = df.where(~any_null).groupBy(*keys).count().where("count > 1").select(*keys)

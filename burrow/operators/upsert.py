@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from burrow.operators.quality import assert_valid_keys
 from burrow.operators.ranking import global_rank
 from burrow.functions.times import ntz_literal
+from burrow.session import checkpoint_root
 
 
 def upsert(prior: DataFrame, new: DataFrame, keys: list[str], run_ts: dt.datetime) -> DataFrame:
@@ -23,6 +24,8 @@ def upsert(prior: DataFrame, new: DataFrame, keys: list[str], run_ts: dt.datetim
 
     Adds a ``__status`` column: 'inserted', 'updated' or 'kept'.
     """
+    checkpoint_root(new.sparkSession)
+    new = new.checkpoint()  # a small summary of a large table, used several times below
     assert_valid_keys(new, keys, "new result")
     measures = [c for c in new.columns if c not in keys]
     p = prior.select(*keys, *[F.col(c).alias(f"p__{c}") for c in prior.columns if c not in keys])

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from burrow.operators import gold, quality
 from burrow.operators.upsert import upsert, upsert_report
 from burrow.schemas import BOROUGH_SUMMARY, HOTSPOTS, INSPECTIONS, MONTHLY_TRENDS, conform
-from burrow.session import work_dir
+from burrow.session import checkpoint_root, work_dir
 from burrow.sources.store import TableStore
 from burrow.sources.tables import read_table
 
@@ -49,7 +49,8 @@ def gold_zipcode_hotspots(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def monthly_for_storage(trends: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Split monthly trends into rows to store (renamed keys) and dateless groups set aside."""
-    renamed = trends.withColumnRenamed("year", "inspection_year").withColumnRenamed("month", "inspection_month")
+    checkpoint_root(trends.sparkSession)
+    renamed = trends.checkpoint().withColumnRenamed("year", "inspection_year").withColumnRenamed("month", "inspection_month")
     dateless = F.col("inspection_year").isNull() | F.col("inspection_month").isNull()
     return renamed.where(~dateless), renamed.where(dateless)
 
