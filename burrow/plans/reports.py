@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
-from burrow.functions.outcomes import BOROUGHS
+from burrow.functions.outcomes import BOROUGHS, percent_rate
 from burrow.operators import gold
+from burrow.operators.validate import annotate
 from burrow.schemas import INSPECTIONS
+from burrow.session import checkpoint_root
 from burrow.sources import landed as L
 from burrow.sources.tables import read_table
 
@@ -158,8 +161,6 @@ def borough_month_yoy(spark: SparkSession, data_dir: str) -> DataFrame:
     The window runs per (borough, calendar month) over the monthly trend rows -- at most one
     row per year -- so it never gathers fact rows.
     """
-    from pyspark.sql.window import Window
-
     m = (gold.monthly_trends(_silver(spark, data_dir), ordered=False)
          .where(F.col("year").isNotNull())
          .select("borough", "year", "month", "total_inspections",
@@ -170,3 +171,72 @@ def borough_month_yoy(spark: SparkSession, data_dir: str) -> DataFrame:
         "borough", "year", "month", "total_inspections", "fail_pct",
         F.when(prev_year == F.col("year") - 1, prev_pct).alias("fail_pct_year_before"),
         F.when(prev_year == F.col("year") - 1, F.col("fail_pct") - prev_pct).alias("change_pct_points"))
+
+
+def quarantine_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rejected records per landing day and failing field, with their share of the day's records.
+
+    A source that changes a field shows as a jump on one day.  Bodies are parsed once and
+    reduced to counts per day and set of failing fields; all else works on those counts.
+    """
+    landed = read_table(spark, data_dir, "landed_files").select(
+        "file_path", "body", F.to_date("landed_at").alias("landed_on"))
+    judged = annotate(L.scan_elements(landed)).select(
+        "landed_on", F.when(F.col("element_type") == "malformed", F.array(F.lit("file")))
+        .otherwise(F.col("error_fields")).alias("fields"))
+    sets = judged.groupBy("landed_on", "fields").agg(F.count(F.lit(1)).alias("n"))
+    return (sets.withColumn("landed", F.sum("n").over(Window.partitionBy("landed_on")))
+            .select("landed_on", "landed", "n", F.explode("fields").alias("field"))
+            .groupBy("landed_on", "field")
+            .agg(F.sum("n").alias("rejected"), F.first("landed").alias("landed"))
+            .select("landed_on", "field", "rejected", "landed",
+                    percent_rate(F.col("rejected"), F.col("landed")).alias("rejected_pct")))
+
+
+def _ranked(rows: DataFrame, value: Column, name: str) -> DataFrame:
+    """Add 1 plus the number of rows with a greater ``value``.
+
+    Equal values are counted before they are put in order, so the one ordered task reads a row
+    per distinct value, not per row.
+    """
+    rows = rows.withColumn("__value", value)
+    counts = rows.groupBy("__value").agg(F.count(F.lit(1)).alias("n"))
+    above = Window.orderBy(F.desc("__value")).rowsBetween(Window.unboundedPreceding, -1)
+    ranks = counts.select("__value", (F.coalesce(F.sum("n").over(above), F.lit(0)) + 1).alias(name))
+    return rows.join(ranks, "__value").drop("__value")
+
+
+def hotspot_rank_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each zip-borough pair moved in the ranking by infestation score since the last
+    refresh; ``moved`` is positive for a pair that climbed towards the top."""
+    checkpoint_root(spark)
+    pair = ["zip_code", "borough"]
+    old = (read_table(spark, data_dir, "gold_hotspots_prior").groupBy(*pair)
+           .agg(F.max_by("infestation_score", "id").alias("old_score")).where("old_score is not null"))
+    new = (gold.zipcode_hotspots(_silver(spark, data_dir))
+           .select(*pair, F.col("infestation_score").alias("new_score")).where("new_score is not null")
+           .checkpoint())
+    both = (_ranked(old, F.col("old_score"), "old_rank").join(_ranked(new, F.col("new_score"), "new_rank"), pair)
+            .withColumn("moved", F.col("old_rank") - F.col("new_rank")).checkpoint())
+    return _ranked(both, F.abs("moved"), "move_rank").select(
+        *pair, "old_rank", "new_rank", "old_score", "new_score", "moved", "move_rank")
+
+
+HOTSPOT_RANK_CHANGES_SQL = """
+WITH old AS (
+  SELECT zip_code, borough, infestation_score AS old_score,
+         rank() OVER (ORDER BY infestation_score DESC) AS old_rank
+  FROM (SELECT * FROM gold_hotspots_prior
+        QUALIFY row_number() OVER (PARTITION BY zip_code, borough ORDER BY id DESC) = 1)
+  WHERE infestation_score IS NOT NULL),
+new AS (
+  SELECT *, rank() OVER (ORDER BY new_score DESC) AS new_rank
+  FROM (SELECT zip_code, borough,
+               round(100 * sum(CASE WHEN result IN ('Failed for Rat Act', 'Failed for Other R') THEN 2
+                                    WHEN result IN ('Bait applied', 'Stoppage done', 'Cleanup done') THEN 1
+                                    ELSE 0 END) / count(*), 2)::DECIMAL(5, 2) AS new_score
+        FROM inspections WHERE zip_code IS NOT NULL AND borough IS NOT NULL GROUP BY ALL))
+SELECT zip_code, borough, old_rank, new_rank, old_score, new_score, old_rank - new_rank AS moved,
+       rank() OVER (ORDER BY abs(old_rank - new_rank) DESC) AS move_rank
+FROM old JOIN new USING (zip_code, borough)
+"""

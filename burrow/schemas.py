@@ -31,6 +31,10 @@ INSPECTIONS = _struct(
 )
 SILVER_FIELDS = [f.name for f in INSPECTIONS.fields if f.name != "id"]
 
+# Where each inspection took place; a lot is named by all of boro_code, block and lot.
+INSPECTION_LOTS = _struct(("socrata_id", S), ("boro_code", S), ("block", S), ("lot", S),
+                          ("house_number", S))
+
 # Source text fields of the remote feed, in source order.
 FEED_TEXT_FIELDS = [
     "inspection_type", "job_ticket_or_work_order_id", "job_progress", "bbl", "boro_code", "block",
@@ -77,6 +81,7 @@ ORDERS = _struct(("o_orderkey", L), ("o_custkey", L), ("o_orderstatus", S), ("o_
 
 TABLES = {
     "inspections": INSPECTIONS,
+    "inspection_lots": INSPECTION_LOTS,
     "feed_rows": FEED_ROWS,
     "landed_files": LANDED_FILES,
     "processed_files": PROCESSED_FILES,

@@ -10,7 +10,7 @@ from collections import Counter
 
 import duckdb
 
-TABLES = ["inspections", "feed_rows", "landed_files", "processed_files", "ingest_cursor", "gold_borough_prior",
+TABLES = ["inspections", "inspection_lots", "feed_rows", "landed_files", "processed_files", "ingest_cursor", "gold_borough_prior",
           "gold_monthly_prior", "gold_hotspots_prior", "events", "orders"]
 
 
