@@ -110,6 +110,25 @@ def validate_records(landed: DataFrame) -> DataFrame:
             .select("file_path", "pos", "accepted", "error_fields"))
 
 
+#: What a field's name among the failing ones means; other names are text fields.
+REASONS = {
+    "file": "not a complete JSON array",
+    "element": "not a JSON object",
+    "socrata_id": "missing or not text",
+    "created_at": "missing or not a valid time",
+    "updated_at": "missing or not a valid time",
+    "inspection_date": "not a valid time",
+    "approved_date": "not a valid time",
+}
+
+
+def reject_reason(error_fields: Column) -> Column:
+    """A readable message for the failing fields of one record."""
+    known = F.create_map(*[F.lit(x) for pair in REASONS.items() for x in pair])
+    return F.array_join(F.transform(error_fields, lambda f: F.concat(
+        f, F.lit(": "), F.coalesce(F.try_element_at(known, f), F.lit("not text")))), "; ")
+
+
 def clean_expressions() -> dict[str, Column]:
     """The thirteen cleaned fields as expressions over :func:`annotate`'s helper columns."""
     text = lambda n: strip_ws(F.when(_k(n) == "string", F.try_variant_get(_v(n), "$", "string")))

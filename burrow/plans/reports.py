@@ -127,13 +127,11 @@ def bronze_partition_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def reject_reasons_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per failing field: rejected records listing it and distinct files among them."""
-    from burrow.plans.silver import annotated_elements, rejects
-
-    landed = read_table(spark, data_dir, "landed_files").select("file_path", "body")
-    q = rejects(annotated_elements(landed), landed)
-    return (q.select("source_file", F.explode("error_fields").alias("field"))
+    judged = annotate(L.scan_elements(read_table(spark, data_dir, "landed_files").select("file_path", "body")))
+    fields = F.when(F.col("element_type") == "malformed", F.array(F.lit("file"))).otherwise(F.col("error_fields"))
+    return (judged.select("file_path", F.explode(fields).alias("field"))
             .groupBy("field").agg(F.count(F.lit(1)).alias("rejected"),
-                                  F.count_distinct("source_file").alias("files")))
+                                  F.count_distinct("file_path").alias("files")))
 
 
 def approval_delay_by_borough(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,15 +12,16 @@ from __future__ import annotations
 
 import datetime as dt
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
-from burrow.operators.joins import new_objects
+from burrow.functions.jsontext import WHOLE_BODY, element_texts
+from burrow.operators.joins import new_objects, rows_with_keys
 from burrow.operators.merge import merge_into_table, merge_newer_wins
-from burrow.operators.validate import CLEAN_COLUMNS, annotate, clean, clean_expressions
+from burrow.operators.validate import CLEAN_COLUMNS, annotate, clean, clean_expressions, reject_reason
 from burrow.schemas import INSPECTIONS, PROCESSED_FILES, SILVER_FIELDS, conform
-from burrow.session import work_dir
+from burrow.session import checkpoint_root, work_dir
 from burrow.sources.landed import scan_elements
 from burrow.sources.store import TableStore
 from burrow.sources.tables import read_table, table_path
@@ -43,9 +44,8 @@ def annotated_elements(landed: DataFrame) -> DataFrame:
     """Every element and malformed body of ``landed``, judged and cleaned, checkpointed once.
 
     Columns: any extra columns of ``landed``, ``file_path, pos, element_type, error_fields,
-    accepted``, the thirteen cleaned fields (null unless accepted) and ``raw``, the element's
-    JSON text, kept for rejected elements only.  The VARIANT values themselves are not
-    checkpointed.
+    accepted`` and the thirteen cleaned fields (null unless accepted, but for the id).  The
+    VARIANT values themselves are not checkpointed.
     """
     extra = [c for c in landed.columns if c not in ("file_path", "body", "landed_at")]
     el = scan_elements(landed, keep_malformed=True)
@@ -53,8 +53,8 @@ def annotated_elements(landed: DataFrame) -> DataFrame:
     cleaned = clean_expressions()
     ok = ann.select(
         *extra, "file_path", "pos", "element_type", "error_fields", "accepted",
-        *[F.when(F.col("accepted"), cleaned[n]).alias(n) for n in CLEAN_COLUMNS],
-        F.when(~F.col("accepted"), F.to_json("element")).alias("raw"))
+        *[(cleaned[n] if n == "socrata_id" else F.when(F.col("accepted"), cleaned[n])).alias(n)
+          for n in CLEAN_COLUMNS])
     bad = (el.where(F.col("pos").isNull())
            .select(*extra, "file_path", "pos", "element_type",
                    F.array(F.lit("file")).alias("error_fields"), F.lit(False).alias("accepted")))
@@ -67,16 +67,23 @@ def accepted_records(annotated: DataFrame, keep: list[str] = ()) -> DataFrame:
 
 
 def rejects(annotated: DataFrame, landed: DataFrame) -> DataFrame:
-    """Quarantine rows: rejected elements (raw JSON) and malformed bodies (raw text)."""
-    el = (annotated.where(~F.col("accepted") & F.col("pos").isNotNull())
-          .select(F.col("file_path").alias("source_file"), "pos", F.lit("ValidationError").alias("error_type"),
-                  "error_fields", "raw"))
-    bodies = (annotated.where(F.col("pos").isNull()).select("file_path")
-              .join(landed.select("file_path", "body"), "file_path")
-              .select(F.col("file_path").alias("source_file"), F.lit(None).cast("int").alias("pos"),
-                      F.lit("MalformedFile").alias("error_type"), F.array(F.lit("file")).alias("error_fields"),
-                      F.col("body").alias("raw")))
-    return el.unionByName(bodies)
+    """Quarantine rows: rejected elements and malformed bodies, as written, with the reason.
+
+    Only bodies with a reject are read again.
+    """
+    refused = (annotated.where(~F.col("accepted")).groupBy("file_path")
+               .agg(F.collect_list(F.struct(F.coalesce("pos", F.lit(WHOLE_BODY)).alias("at"), "error_fields"))
+                    .alias("refused")))
+    bodies = rows_with_keys(landed.select("file_path", "body"), refused, "file_path")
+    texts = (bodies.join(refused, "file_path")
+             .select("file_path", "refused", element_texts(F.col("body"), F.col("refused.at")).alias("raw"))
+             .select("file_path", F.explode(F.arrays_zip("refused", "raw")).alias("r")))
+    whole = F.col("r.refused.at") == WHOLE_BODY
+    return texts.select(
+        F.col("file_path").alias("source_file"), F.when(~whole, F.col("r.refused.at")).alias("pos"),
+        F.when(whole, "MalformedFile").otherwise("ValidationError").alias("error_type"),
+        F.col("r.refused.error_fields").alias("error_fields"),
+        reject_reason(F.col("r.refused.error_fields")).alias("error"), F.col("r.raw").alias("raw"))
 
 
 def file_metrics(annotated: DataFrame, files: DataFrame) -> DataFrame:
@@ -243,50 +250,25 @@ def apply_files_in_arrival_order(spark: SparkSession, data_dir: str) -> DataFram
     """The load as the original loader ran it: files one at a time in path order, records
     in position order, each applied to the table as it stands.
 
-    Keys are independent, so the sequential fold runs per key: versions of the touched keys
-    are hash-partitioned on the key, sorted by (key, arrival) and folded in one Python pass
-    per partition (``mapInPandas``).  Untouched stored rows pass through unchanged.
+    Keys are independent, so each key's arrivals are walked in order by a window that knows the
+    first version and the newest one so far.  That tells which arrivals were applied; the last
+    of them is the key's row.  Stored rows that nothing arrives for pass through unchanged.
     """
+    checkpoint_root(spark)
     stored = read_table(spark, data_dir, SILVER).select(*SILVER_FIELDS)
     landed = waiting_files(read_table(spark, data_dir, "landed_files"), read_table(spark, data_dir, LOG))
-    cleaned = clean(annotate(scan_elements(landed.select("file_path", "body"), keep_malformed=False)).where("accepted"))
-    arrivals = cleaned.select(*SILVER_FIELDS, F.lit(1).alias("__seq"), "file_path", "pos")
-    keys = cleaned.select("socrata_id").distinct()
-    touched = (stored.join(keys, "socrata_id", "left_semi")
-               .select(*SILVER_FIELDS, F.lit(0).alias("__seq"), F.lit(None).cast("string").alias("file_path"),
-                       F.lit(None).cast("int").alias("pos")))
-    schema = INSPECTIONS.__class__([f for f in INSPECTIONS.fields if f.name in SILVER_FIELDS])
-    fields = list(SILVER_FIELDS)
-
-    # defined here so that it is shipped by value to the Python workers
-    def fold_partition(batches):
-        """Walk rows sorted by (key, arrival); each version is applied to the row as it
-        stands, and a key's final row is emitted when the next key starts."""
-        current, out = None, []
-        for pdf in batches:
-            for row in pdf.to_dict("records"):
-                if current is None or row["socrata_id"] != current["socrata_id"]:
-                    if current is not None:
-                        out.append(current)
-                    current = row
-                    continue
-                cur_v, new_v = current["updated_at"], row["updated_at"]
-                if pd.notna(cur_v) and pd.notna(new_v) and new_v > cur_v:
-                    current = row
-            if len(out) >= 10000:
-                yield pd.DataFrame(out, columns=list(pdf.columns))[fields]
-                out = []
-        if current is not None:
-            out.append(current)
-        if out:
-            yield pd.DataFrame(out)[fields]
-
-    versions = touched.unionByName(arrivals)
-    folded = (versions.repartition("socrata_id")
-              .sortWithinPartitions("socrata_id", "__seq", F.col("file_path").asc_nulls_first(), "pos")
-              .mapInPandas(fold_partition, schema))
-    untouched = stored.join(keys, "socrata_id", "left_anti")
-    return untouched.unionByName(folded)
+    arrivals = clean(annotate(scan_elements(landed.select("file_path", "body"), keep_malformed=False))
+                     .where("accepted")).checkpoint()
+    keys = arrivals.select("socrata_id").distinct()
+    # the stored row arrived before all files: a null path is first in order
+    versions = stored.join(keys, "socrata_id", "left_semi").unionByName(arrivals, allowMissingColumns=True)
+    arrival = Window.partitionBy("socrata_id").orderBy(F.asc_nulls_first("file_path"), "pos")
+    before = arrival.rowsBetween(Window.unboundedPreceding, -1)
+    newer = F.first("updated_at").over(before).isNotNull() & (F.col("updated_at") > F.max("updated_at").over(before))
+    place = F.row_number().over(arrival)
+    applied = versions.withColumns({"place": place, "newer": newer}).where("place = 1 or newer")
+    folded = applied.groupBy("socrata_id").agg(F.max_by(F.struct(*SILVER_FIELDS), "place").alias("row"))
+    return stored.join(keys, "socrata_id", "left_anti").unionByName(folded.select("row.*"))
 
 
 def validate_records(spark: SparkSession, data_dir: str) -> DataFrame:
