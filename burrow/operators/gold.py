@@ -38,9 +38,13 @@ OUTCOME_COLUMNS = ["total_inspections", "passed", "pass_rate", "failed", "fail_r
 
 def borough_summary(silver: DataFrame) -> DataFrame:
     """Per non-null borough: totals, class counts and rates, and the latest inspection date."""
-    agg = (silver.where(F.col("borough").isNotNull())
+    return _borough_rows(silver, outcome_counts())
+
+
+def _borough_rows(rows: DataFrame, counts: list[Column]) -> DataFrame:
+    agg = (rows.where(F.col("borough").isNotNull())
            .groupBy("borough")
-           .agg(*outcome_counts(), F.max("inspection_date").alias("last_inspection_date")))
+           .agg(*counts, F.max("inspection_date").alias("last_inspection_date")))
     return with_rates(agg).select("borough", *OUTCOME_COLUMNS, "last_inspection_date")
 
 
@@ -49,24 +53,29 @@ def monthly_trends(silver: DataFrame, ordered: bool = True) -> DataFrame:
 
     Ordered newest month first (nulls first), then borough by code point.
     """
-    d = F.col("inspection_date")
-    agg = (silver.where(F.col("borough").isNotNull())
-           .groupBy(F.year(d).alias("year"), F.month(d).alias("month"), F.col("borough"))
-           .agg(*outcome_counts()))
-    out = with_rates(agg).select("year", "month", "borough", *OUTCOME_COLUMNS)
+    out = _monthly_rows(silver, outcome_counts())
     if ordered:
         out = out.orderBy(F.desc_nulls_first("year"), F.desc_nulls_first("month"),
                           F.asc("borough"))
     return out
 
 
+def _monthly_rows(rows: DataFrame, counts: list[Column]) -> DataFrame:
+    d = F.col("inspection_date")
+    agg = (rows.where(F.col("borough").isNotNull())
+           .groupBy(F.year(d).alias("year"), F.month(d).alias("month"), F.col("borough"))
+           .agg(*counts))
+    return with_rates(agg).select("year", "month", "borough", *OUTCOME_COLUMNS)
+
+
 def zipcode_hotspots(silver: DataFrame) -> DataFrame:
     """Per (zip code, borough), both non-null: failed and treated counts, rates and score."""
-    agg = (silver.where(F.col("zip_code").isNotNull() & F.col("borough").isNotNull())
-           .groupBy("zip_code", "borough")
-           .agg(F.count(F.lit(1)).alias("total_inspections"),
-                class_count(F.col("result"), "failed").alias("failed"),
-                class_count(F.col("result"), "treated").alias("treated")))
+    return _hotspot_rows(silver, outcome_counts())
+
+
+def _hotspot_rows(rows: DataFrame, counts: list[Column]) -> DataFrame:
+    agg = (rows.where(F.col("zip_code").isNotNull() & F.col("borough").isNotNull())
+           .groupBy("zip_code", "borough").agg(*counts))
     return agg.select(
         "zip_code", "borough", "total_inspections", "failed",
         percent_rate(F.col("failed"), F.col("total_inspections")).alias("fail_rate"),
@@ -77,6 +86,20 @@ def zipcode_hotspots(silver: DataFrame) -> DataFrame:
     )
 
 
+def all_summaries(silver: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Borough summary, monthly trends (unordered) and hotspots from one scan of ``silver``.
+
+    The table is reduced once to counts per borough, zip code and month, with the latest date
+    of each; that small table is kept, and all three are summed up from it.
+    """
+    d = F.col("inspection_date")
+    cells = (silver.where(F.col("borough").isNotNull())
+             .groupBy("borough", "zip_code", F.trunc(d, "month").alias("month"))
+             .agg(*outcome_counts(), F.max(d).alias("inspection_date")).checkpoint())
+    sums = [F.sum(c).alias(c) for c in ("total_inspections", *_CLASSES)]
+    return _borough_rows(cells, sums), _monthly_rows(cells, sums), _hotspot_rows(cells, sums)
+
+
 def class_counts_by(silver: DataFrame, *keys: str) -> DataFrame:
     """Total and class counts in one pass under any grouping key (null keys form a group)."""
     agg = silver.groupBy(*keys).agg(*outcome_counts())

@@ -84,11 +84,11 @@ def refresh_gold_upsert(spark: SparkSession, silver: DataFrame, priors: dict[str
 
     Returns the per-table report (inserted, updated, kept, rows_after, set_aside).
     """
-    snap = silver.select("borough", "zip_code", "result", "inspection_date")
-    monthly, aside = monthly_for_storage(gold.monthly_trends(snap, ordered=False))
-    b = upsert(priors[BOROUGH_TABLE], gold.borough_summary(snap), ["borough"], run_ts)
+    boroughs, trends, hotspots = gold.all_summaries(silver)
+    monthly, aside = monthly_for_storage(trends)
+    b = upsert(priors[BOROUGH_TABLE], boroughs, ["borough"], run_ts)
     m = upsert(priors[MONTHLY_TABLE], monthly, MONTHLY_KEYS, run_ts)
-    h = upsert(priors[HOTSPOT_TABLE], gold.zipcode_hotspots(snap), ["zip_code", "borough"], run_ts)
+    h = upsert(priors[HOTSPOT_TABLE], hotspots, ["zip_code", "borough"], run_ts)
     staged = store.publish({BOROUGH_TABLE: b, MONTHLY_TABLE: m, HOTSPOT_TABLE: h,
                             f"{MONTHLY_TABLE}_set_aside": aside})
     read = lambda n: spark.read.parquet(staged[n])
@@ -109,10 +109,10 @@ def gold_upsert_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rebuild_gold(silver: DataFrame, store: TableStore) -> dict[str, str]:
     """Full rebuild of the three summaries (vanished groups disappear), one commit."""
-    snap = silver.select("borough", "zip_code", "result", "inspection_date")
-    return store.publish({BOROUGH_TABLE: conform(gold.borough_summary(snap), BOROUGH_SUMMARY),
-                          MONTHLY_TABLE: conform(gold.monthly_trends(snap, ordered=False), MONTHLY_TRENDS),
-                          HOTSPOT_TABLE: conform(gold.zipcode_hotspots(snap), HOTSPOTS)})
+    boroughs, trends, hotspots = gold.all_summaries(silver)
+    return store.publish({BOROUGH_TABLE: conform(boroughs, BOROUGH_SUMMARY),
+                          MONTHLY_TABLE: conform(trends, MONTHLY_TRENDS),
+                          HOTSPOT_TABLE: conform(hotspots, HOTSPOTS)})
 
 
 def check_gold(spark: SparkSession, staged: dict[str, str]) -> DataFrame:

@@ -5,6 +5,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
+from burrow.operators import gold
 from burrow.operators.quality import key_violations
 from burrow.operators.upsert import upsert
 
@@ -27,3 +28,21 @@ def test_source_is_read_once(spark, job):
     else:
         assert key_violations(summary, ["k"]).count() == 0
     assert read.value == 100
+
+
+def test_three_summaries_from_one_read(spark):
+    read = spark.sparkContext.accumulator(0)
+
+    @F.udf("string")
+    def counted(x):
+        read.add(1)
+        return "Queens" if x % 2 else "Bronx"
+
+    rows = spark.range(100).select(
+        counted.asNondeterministic()("id").alias("borough"), F.lit("10001").alias("zip_code"),
+        F.lit("Passed").alias("result"), F.lit("2026-02-03 04:05:06").cast("timestamp_ntz").alias("inspection_date"))
+    boroughs, trends, hotspots = gold.all_summaries(rows)
+    for summary in (boroughs, trends, hotspots):
+        assert [r.total_inspections for r in summary.collect()] == [50, 50]
+    assert {str(r.last_inspection_date) for r in boroughs.collect()} == {"2026-02-03 04:05:06"}
+    assert read.value == 100
