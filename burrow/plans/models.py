@@ -10,8 +10,14 @@ from burrow.sources.tables import read_table
 
 
 def failure_rate_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Next month's fail rate per borough from its monthly trend history (least squares)."""
+    """Next month's fail rate per borough from its monthly trend history (least squares).
+
+    An inspection dated after its own record was last written is a typing error and left out,
+    since one such date would move the month to forecast.
+    """
     silver = read_table(spark, data_dir, "inspections")
+    written = F.greatest("created_at", "updated_at")
+    silver = silver.where(written.isNull() | (F.col("inspection_date") <= written))
     return models.fail_rate_forecast(gold.monthly_trends(silver, ordered=False))
 
 
@@ -22,8 +28,9 @@ def inspection_failure_classifier(spark: SparkSession, data_dir: str) -> DataFra
     model = models.train_failure_classifier(examples)
     scored = models.score(model, examples)
     segments = scored.groupBy(*models.FEATURES).agg(
-        F.count(F.lit(1)).alias("inspections"), F.sum("label").cast("long").alias("failed"),
-        F.avg("p_failed").alias("p_failed"))
+        F.sum("weight").cast("long").alias("inspections"),
+        F.sum(F.col("weight") * F.col("label")).cast("long").alias("failed"),
+        F.first("p_failed").alias("p_failed"))
     # undo the category prefix: '=x' is the value x, 'null' a missing value
     return segments.select(
         *[F.when(F.col(c) != "null", F.substring(F.col(c), F.lit(2), F.length(c))).alias(c) for c in models.FEATURES[:3]],
