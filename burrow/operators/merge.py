@@ -9,13 +9,14 @@ the row.
 Set-based form.  Per key, the fold's result depends only on (a) the first arrival and (b)
 the earliest arrival carrying the greatest non-null ``updated_at``.  Both are computed by
 one aggregation of the increment (``min_by`` with partial aggregation, so a key repeated in
-many files is combined map-side before the shuffle).  The reduced increment -- one row per
-incoming key -- is then joined to the stored table:
+many files is combined map-side before the shuffle).  The stored table is then read twice:
 
-* when its estimated size (rows x the schema's per-row size) is within ``broadcast_bytes``,
-  it is broadcast: the stored table is streamed once without being shuffled, and a
-  key-only semi join finds the matched keys;
-* otherwise both sides are shuffled on the key in one full outer join.
+* once to fetch the rows of the incoming keys.  They are decided and checkpointed together
+  with the new keys, so everything that follows from a change works on the increment's size;
+* once to copy the rows of all other keys.
+
+Both are joins on the key alone.  When the incoming keys fit ``broadcast_bytes`` they are
+broadcast and the stored table isn't shuffled; otherwise both sides are shuffled.
 
 New keys get surrogate ids ``max(stored id) + k`` in order of first arrival, numbered with
 the distributed ranking (no single-partition window).
@@ -28,8 +29,9 @@ from pyspark.sql import functions as F
 
 from burrow.operators.ranking import global_rank
 from burrow.schemas import SILVER_FIELDS
+from burrow.session import checkpoint_root
 
-# Upper bound on the estimated size of a broadcast reduced increment.
+# Upper bound on the size of the incoming keys for a broadcast.
 DEFAULT_BROADCAST_BYTES = 64 * 1024 * 1024
 KEY = "socrata_id"
 VERSION = "updated_at"
@@ -66,6 +68,38 @@ def _decide(stored_version: Column, has_stored: Column) -> tuple[Column, Column]
     return replaces_stored | new_takes_best, new_takes_first
 
 
+def _touched_and_rest(stored: DataFrame | None, incoming: DataFrame, fields: list[str], key: str,
+                      broadcast_bytes: int, arrival_cols: list[str]) -> tuple[DataFrame, DataFrame | None]:
+    """The decided rows of all incoming keys, checkpointed, and the stored rows of other keys."""
+    checkpoint_root(incoming.sparkSession)
+    inc = reduce_increment(incoming, fields, key, arrival_cols=list(arrival_cols)).checkpoint()
+    old_type = "struct<" + ",".join(f"{c}:{incoming.schema[c].dataType.simpleString()}" for c in fields) + ">"
+    rest = None
+    if stored is None:
+        found = inc.withColumns({"id": F.lit(None).cast("long"), "old": F.lit(None).cast(old_type)})
+    else:
+        keys = inc.select(key)
+        # a broadcast key takes its own bytes and some 32 of the row and the hash table
+        if (inc.agg(F.sum(F.octet_length(key) + 32)).first()[0] or 0) <= broadcast_bytes:
+            keys = F.broadcast(keys)
+        rows = stored.select("id", *fields)
+        rest = rows.join(keys, key, "left_anti")
+        hits = rows.join(keys, key, "left_semi").select(key, "id", _record(fields).cast(old_type).alias("old"))
+        found = inc.join(hits, key, "left")
+    has_stored = F.col("old").isNotNull()
+    takes_best, takes_first = _decide(F.col(f"old.{VERSION}"), has_stored)
+
+    def winner(c: str, otherwise: Column) -> Column:
+        return F.when(takes_best, F.col(f"best.{c}")).when(takes_first, F.col(f"first.{c}")).otherwise(otherwise)
+
+    touched = found.select(
+        "id", *[winner(c, F.col(f"old.{c}")).alias(c) for c in fields],
+        F.when((takes_best | takes_first) & has_stored, "update").when(~has_stored, "insert").alias("change"),
+        winner("file_path", F.lit(None)).alias("from_file"), winner("pos", F.lit(None)).alias("from_pos"),
+        "old", F.col("first.__arrival").alias("__first"))
+    return touched.checkpoint(), rest
+
+
 def merge_newer_wins(stored: DataFrame | None, incoming: DataFrame,
                      fields: list[str] = SILVER_FIELDS, key: str = KEY,
                      broadcast_bytes: int = DEFAULT_BROADCAST_BYTES,
@@ -73,117 +107,28 @@ def merge_newer_wins(stored: DataFrame | None, incoming: DataFrame,
     """Merge ``incoming`` (fields + file_path, pos) into ``stored`` (id + fields).
 
     Returns one row per key in either input with ``id`` (null for new keys, see
-    :func:`assign_new_ids`), the winning ``fields``, ``change`` ('insert', 'update' or null
+    :func:`merge_into_table`), the winning ``fields``, ``change`` ('insert', 'update' or null
     when the stored row stays), ``from_file``/``from_pos`` of the winning arrival and
-    ``old`` (the stored row's fields, null for new keys).
+    ``old`` (the stored row's fields; null for new keys and for keys that nothing arrived for).
     """
-    inc = reduce_increment(incoming, fields, key, arrival_cols=list(arrival_cols))
-    spark = incoming.sparkSession
-    if stored is None:
-        stored = spark.createDataFrame([], f"id bigint, {', '.join(f'{c} {t}' for c, t in _types(incoming, fields))}")
-    st = stored.select("id", *fields)
-
-    inc = inc.checkpoint(eager=True)
-    arrival_type = inc.schema["first"].dataType["__arrival"].dataType.simpleString()
-    n_inc = inc.count()
-    est_bytes = n_inc * _row_bytes(inc)
-
-    def pick(prefix: str, c: str) -> Column:
-        return F.col(f"{prefix}.{c}")
-
-    def winner_cols(takes_best: Column, takes_first: Column, stored_side: bool) -> list[Column]:
-        cols = []
-        for c in fields:
-            stored_val = F.col(f"s_{c}") if stored_side else F.lit(None)
-            cols.append(F.when(takes_best, pick("best", c)).when(takes_first, pick("first", c))
-                        .otherwise(stored_val).alias(c))
-        return cols
-
-    renamed = st.select(F.col(key).alias("__k"), "id", *[F.col(c).alias(f"s_{c}") for c in fields])
-    old = F.struct(*[F.col(f"s_{c}").alias(c) for c in fields])
-
-    if est_bytes <= broadcast_bytes:
-        joined = renamed.join(F.broadcast(inc.withColumnRenamed(key, "__k")), "__k", "left")
-        has_inc = F.col("best").isNotNull()
-        takes_best, _ = _decide(F.col(f"s_{VERSION}"), F.lit(True))
-        takes_best = has_inc & takes_best
-        existing = joined.select(
-            "id", *winner_cols(takes_best, F.lit(False), True),
-            F.when(takes_best, F.lit("update")).alias("change"),
-            F.when(takes_best, pick("best", "file_path")).alias("from_file"),
-            F.when(takes_best, pick("best", "pos")).alias("from_pos"),
-            old.alias("old"),
-        )
-        matched = renamed.select("__k").join(F.broadcast(inc.select(F.col(key).alias("__k"))), "__k", "left_semi")
-        fresh = inc.withColumnRenamed(key, "__k").join(matched, "__k", "left_anti")
-        tb, tf = _decide(F.lit(None), F.lit(False))
-        new_rows = fresh.select(
-            F.lit(None).cast("long").alias("id"), *winner_cols(tb, tf, False),
-            F.lit("insert").alias("change"),
-            F.when(tb, pick("best", "file_path")).otherwise(pick("first", "file_path")).alias("from_file"),
-            F.when(tb, pick("best", "pos")).otherwise(pick("first", "pos")).alias("from_pos"),
-            F.lit(None).cast(old_type(fields, incoming)).alias("old"),
-            F.col("first.__arrival").alias("__first"),
-        )
-        existing = existing.withColumn("__first", F.lit(None).cast(arrival_type))
-        return existing.unionByName(new_rows)
-
-    joined = renamed.join(inc.withColumnRenamed(key, "__k"), "__k", "full_outer")
-    has_stored = F.col("id").isNotNull() | F.col(f"s_{key}").isNotNull()
-    has_inc = F.col("best").isNotNull()
-    tb, tf = _decide(F.col(f"s_{VERSION}"), has_stored)
-    tb, tf = has_inc & tb, has_inc & tf
-    changed = tb | tf
-    return joined.select(
-        "id", *winner_cols(tb, tf, True),
-        F.when(changed & has_stored, "update").when(changed, "insert").alias("change"),
-        F.when(tb, pick("best", "file_path")).when(tf, pick("first", "file_path")).alias("from_file"),
-        F.when(tb, pick("best", "pos")).when(tf, pick("first", "pos")).alias("from_pos"),
-        F.when(has_stored, old).alias("old"),
-        F.when(~has_stored, F.col("first.__arrival")).alias("__first"),
-    )
-
-
-def _row_bytes(df: DataFrame) -> int:
-    """Rough per-row size from the schema: 8 bytes per fixed-width value, 64 per string."""
-    def size(t) -> int:
-        from pyspark.sql.types import ArrayType, MapType, StringType, StructType
-        if isinstance(t, StructType):
-            return sum(size(f.dataType) for f in t.fields)
-        if isinstance(t, StringType):
-            return 64
-        if isinstance(t, (ArrayType, MapType)):
-            return 256
-        return 8
-    return size(df.schema)
+    touched, rest = _touched_and_rest(stored, incoming, fields, key, broadcast_bytes, arrival_cols)
+    return _with_rest(touched.drop("__first"), rest)
 
 
-def _types(df: DataFrame, fields: list[str]):
-    return [(c, df.schema[c].dataType.simpleString()) for c in fields]
-
-
-def old_type(fields: list[str], df: DataFrame) -> str:
-    return "struct<" + ",".join(f"{c}:{t}" for c, t in _types(df, fields)) + ">"
-
-
-def assign_new_ids(merged: DataFrame, stored: DataFrame | None) -> DataFrame:
-    """Give rows without an id ``max(stored id) + k``, k in order of first arrival.
-
-    Existing ids never change.  The maximum is one partial aggregate over the id column.
-    """
-    base = 0
-    if stored is not None:
-        base = stored.agg(F.max("id")).first()[0] or 0
-    old = merged.where(F.col("id").isNotNull())
-    new = merged.where(F.col("id").isNull())
-    ranked = global_rank(new, [F.col("__first")], "__k")
-    ranked = ranked.withColumn("id", F.lit(base).cast("long") + F.col("__k")).drop("__k")
-    return old.unionByName(ranked).drop("__first")
+def _with_rest(touched: DataFrame, rest: DataFrame | None) -> DataFrame:
+    return touched if rest is None else touched.unionByName(rest, allowMissingColumns=True)
 
 
 def merge_into_table(stored: DataFrame | None, incoming: DataFrame,
                      broadcast_bytes: int = DEFAULT_BROADCAST_BYTES,
                      arrival_cols: list[str] = ("file_path", "pos")) -> DataFrame:
-    """The silver table after merging ``incoming``: id + fields + change provenance."""
-    merged = merge_newer_wins(stored, incoming, broadcast_bytes=broadcast_bytes, arrival_cols=arrival_cols)
-    return assign_new_ids(merged, stored)
+    """The silver table after merging ``incoming``: id + fields + change provenance.
+
+    New keys get ``max(stored id) + k``, k in order of first arrival; existing ids never change.
+    """
+    touched, rest = _touched_and_rest(stored, incoming, SILVER_FIELDS, KEY, broadcast_bytes, arrival_cols)
+    is_new = F.coalesce(F.col("change") == "insert", F.lit(False))
+    base = 0 if stored is None else stored.agg(F.max("id")).first()[0] or 0
+    new = global_rank(touched.where(is_new), [F.col("__first")], "__k")
+    new = new.withColumn("id", F.lit(base).cast("long") + F.col("__k")).drop("__k")
+    return _with_rest(touched.where(~is_new).unionByName(new).drop("__first"), rest)

@@ -71,7 +71,7 @@ def test_random_sequences_match_the_fold(spark):
         rec.update(socrata_id=key, updated_at=u, result=payload)
         recs.append(tuple(rec[f] for f in SILVER_FIELDS) + (fp, pos))
     df = spark.createDataFrame(recs, INC_SCHEMA)
-    for limit in (0, 1 << 30):  # shuffled full outer join, then broadcast
+    for limit in (0, 1 << 30):  # shuffled keys, then broadcast ones
         got = {r["socrata_id"]: r["result"] for r in merge_newer_wins(None, df, broadcast_bytes=limit).collect()}
         assert got == {k: v[1] for k, v in expected.items()}
 
