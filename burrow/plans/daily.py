@@ -31,9 +31,9 @@ def run_daily(spark: SparkSession, data_dir: str, store: TableStore, run_ts: dt.
     landed = (read_table(spark, data_dir, "landed_files").select("file_path", "body")
               .withColumn("__src", F.lit(0)))
     new = bronze.read_batches(spark, bronze_root).select("file_path", "body").withColumn("__src", F.lit(1))
-    table = silver.run_load(store, landed.unionByName(new), run_id=1, run_ts=run_ts,
-                            arrival_cols=("__src", "file_path", "pos"))
-    staged = gold_jobs.rebuild_gold(table, store)
+    silver.run_load(store, landed.unionByName(new), run_id=1, run_ts=run_ts,
+                    arrival_cols=("__src", "file_path", "pos"))
+    staged = gold_jobs.rebuild_gold(silver.loaded_table(store), store)
     checks = gold_jobs.check_gold(spark, staged)
     store.publish({"gold_checks": checks})
     return {"gold": staged, "checks": store.read("gold_checks")}

@@ -8,7 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from burrow.operators import gold, quality
+from burrow.operators import incremental as inc
 from burrow.operators.upsert import upsert, upsert_report
+from burrow.plans import silver
 from burrow.schemas import BOROUGH_SUMMARY, HOTSPOTS, INSPECTIONS, MONTHLY_TRENDS, conform
 from burrow.session import checkpoint_root, work_dir
 from burrow.sources.store import TableStore
@@ -78,13 +80,14 @@ def upsert_zipcode_hotspots(spark: SparkSession, data_dir: str) -> DataFrame:
     return _write_and_read(spark, HOTSPOT_TABLE, out.drop("__status"))
 
 
-def refresh_gold_upsert(spark: SparkSession, silver: DataFrame, priors: dict[str, DataFrame],
+def refresh_gold_upsert(spark: SparkSession, priors: dict[str, DataFrame],
                         store: TableStore, run_ts: dt.datetime) -> DataFrame:
-    """Upsert all three summaries from one silver snapshot and publish them in one commit.
+    """Upsert all three summaries from the store's cleaned table and publish them in one commit.
 
-    Returns the per-table report (inserted, updated, kept, rows_after, set_aside).
+    Refuses to run when the last cleaning load didn't finish.  Returns the per-table report
+    (inserted, updated, kept, rows_after, set_aside).
     """
-    boroughs, trends, hotspots = gold.all_summaries(silver)
+    boroughs, trends, hotspots = gold.all_summaries(silver.loaded_table(store))
     monthly, aside = monthly_for_storage(trends)
     b = upsert(priors[BOROUGH_TABLE], boroughs, ["borough"], run_ts)
     m = upsert(priors[MONTHLY_TABLE], monthly, MONTHLY_KEYS, run_ts)
@@ -103,13 +106,12 @@ def gold_upsert_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     priors = {BOROUGH_TABLE: read_table(spark, data_dir, "gold_borough_prior"),
               MONTHLY_TABLE: read_table(spark, data_dir, "gold_monthly_prior"),
               HOTSPOT_TABLE: read_table(spark, data_dir, "gold_hotspots_prior")}
-    store = TableStore(spark, work_dir(spark, "gold-upsert"))
-    return refresh_gold_upsert(spark, _silver(spark, data_dir), priors, store, RUN_TS)
+    return refresh_gold_upsert(spark, priors, silver.seeded_store(spark, data_dir, "gold-upsert"), RUN_TS)
 
 
-def rebuild_gold(silver: DataFrame, store: TableStore) -> dict[str, str]:
+def rebuild_gold(table: DataFrame, store: TableStore) -> dict[str, str]:
     """Full rebuild of the three summaries (vanished groups disappear), one commit."""
-    boroughs, trends, hotspots = gold.all_summaries(silver)
+    boroughs, trends, hotspots = gold.all_summaries(table)
     return store.publish({BOROUGH_TABLE: conform(boroughs, BOROUGH_SUMMARY),
                           MONTHLY_TABLE: conform(trends, MONTHLY_TRENDS),
                           HOTSPOT_TABLE: conform(hotspots, HOTSPOTS)})
@@ -172,9 +174,6 @@ def gold_incremental_borough_summary(spark: SparkSession, data_dir: str) -> Data
     the load then moves replaced rows between groups and adds inserted ones, and both the
     new table and the new counts are published in one commit.
     """
-    from burrow.operators import incremental as inc
-    from burrow.plans import silver
-
     store = silver.seeded_store(spark, data_dir, "gold-incremental")
     store.publish({"borough_counts": inc.group_counts(store.read(silver.SILVER, INSPECTIONS),
                                                       inc.BOROUGH_KEYS, with_last=True)})

@@ -145,6 +145,17 @@ def run_load(store: TableStore, landed: DataFrame, run_id: int, run_ts: dt.datet
     return store.read(SILVER, INSPECTIONS)
 
 
+def loaded_table(store: TableStore) -> DataFrame:
+    """The cleaned table, provided that the load which wrote it last came to its end.
+
+    A load publishes the table together with its log.  A table published alone was left by a
+    load that stopped, and no summary may be built from it.
+    """
+    if LOG not in store.published_with(SILVER):
+        raise RuntimeError(f"no finished cleaning load in {store.root}")
+    return store.read(SILVER, INSPECTIONS)
+
+
 def load_bronze_to_silver(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily cleaning load of the waiting landed files into the cleaned table."""
     store = seeded_store(spark, data_dir, "silver-load")

@@ -49,6 +49,10 @@ class TableStore:
     def path(self, name: str) -> str | None:
         return self.current().get(name)
 
+    def published_with(self, name: str) -> set[str]:
+        """The tables that the latest commit of ``name`` published; empty if there is none."""
+        return next((set(c["tables"]) for c in reversed(self._commit_log()) if name in c["tables"]), set())
+
     def read(self, name: str, schema=None) -> DataFrame | None:
         p = self.path(name)
         if p is None:

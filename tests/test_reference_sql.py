@@ -2,52 +2,48 @@
 
 import pytest
 
-from burrow.plans import extract, gold, reports
-from burrow.plans.reference_sql import REFERENCE_SQL
+from burrow.plans import extract, extract_sql, gold, gold_sql, reports, reports_sql
 from tests.compare import assert_same, duck
 
 JOBS = {
-    "gold_borough_summary": gold.gold_borough_summary,
-    "gold_monthly_trends": gold.gold_monthly_trends,
-    "gold_zipcode_hotspots": gold.gold_zipcode_hotspots,
-    "classify_results": reports.classify_results,
-    "class_counts_by_key": reports.class_counts_by_key,
-    "borough_value_audit": reports.borough_value_audit,
-    "zip_borough_conflicts": reports.zip_borough_conflicts,
-    "silver_null_profile": reports.silver_null_profile,
-    "read_silver_typed": reports.read_silver_typed,
-    "process_files_once": reports.process_files_once,
-    "incremental_extract": extract.incremental_extract,
-    "keyset_page": extract.keyset_page,
-    "assign_batches": extract.assign_batches,
-    "high_water_mark": extract.high_water_mark,
-    "lookback_extract": extract.lookback_extract,
-    "read_cursor": extract.read_cursor,
-    "events_incremental_extract": extract.events_incremental_extract,
-    "events_assign_batches": extract.events_assign_batches,
-    "strip_strings": extract.strip_strings,
-    "clean_zip": extract.clean_zip,
-    "clean_coordinates": extract.clean_coordinates,
-    "quality_report": gold.quality_report,
-    "enforce_constraints": gold.enforce_constraints,
-    "gold_change_report": gold.gold_change_report,
-    "upsert_borough_summary": gold.upsert_borough_summary,
-    "upsert_monthly_trends": gold.upsert_monthly_trends,
-    "upsert_zipcode_hotspots": gold.upsert_zipcode_hotspots,
-    "gold_upsert_refresh": gold.gold_upsert_refresh,
-    "gold_full_rebuild_and_test": gold.gold_full_rebuild_and_test,
-    "borough_month_yoy": reports.borough_month_yoy,
-    "parse_timestamps": extract.parse_timestamps,
+    "gold_borough_summary": (gold.gold_borough_summary, gold_sql.BOROUGH_SUMMARY_SQL),
+    "gold_monthly_trends": (gold.gold_monthly_trends, gold_sql.MONTHLY_TRENDS_SQL),
+    "gold_zipcode_hotspots": (gold.gold_zipcode_hotspots, gold_sql.ZIPCODE_HOTSPOTS_SQL),
+    "classify_results": (reports.classify_results, reports_sql.CLASSIFY_RESULTS_SQL),
+    "class_counts_by_key": (reports.class_counts_by_key, reports_sql.CLASS_COUNTS_BY_NTA_SQL),
+    "borough_value_audit": (reports.borough_value_audit, reports_sql.BOROUGH_VALUE_AUDIT_SQL),
+    "zip_borough_conflicts": (reports.zip_borough_conflicts, reports_sql.ZIP_BOROUGH_CONFLICTS_SQL),
+    "silver_null_profile": (reports.silver_null_profile, reports_sql.SILVER_NULL_PROFILE_SQL),
+    "read_silver_typed": (reports.read_silver_typed, reports_sql.READ_SILVER_TYPED_SQL),
+    "process_files_once": (reports.process_files_once, reports_sql.PROCESS_FILES_ONCE_SQL),
+    "incremental_extract": (extract.incremental_extract, extract_sql.INCREMENTAL_EXTRACT_SQL),
+    "keyset_page": (extract.keyset_page, extract_sql.KEYSET_PAGE_SQL),
+    "assign_batches": (extract.assign_batches, extract_sql.ASSIGN_BATCHES_SQL),
+    "high_water_mark": (extract.high_water_mark, extract_sql.HIGH_WATER_MARK_SQL),
+    "lookback_extract": (extract.lookback_extract, extract_sql.LOOKBACK_EXTRACT_SQL),
+    "read_cursor": (extract.read_cursor, extract_sql.READ_CURSOR_SQL),
+    "events_incremental_extract": (extract.events_incremental_extract, extract_sql.EVENTS_INCREMENTAL_EXTRACT_SQL),
+    "events_assign_batches": (extract.events_assign_batches, extract_sql.EVENTS_ASSIGN_BATCHES_SQL),
+    "strip_strings": (extract.strip_strings, extract_sql.STRIP_STRINGS_SQL),
+    "clean_zip": (extract.clean_zip, extract_sql.CLEAN_ZIP_SQL),
+    "clean_coordinates": (extract.clean_coordinates, extract_sql.CLEAN_COORDINATES_SQL),
+    "quality_report": (gold.quality_report, gold_sql.QUALITY_REPORT_SQL),
+    "enforce_constraints": (gold.enforce_constraints, gold_sql.ENFORCE_CONSTRAINTS_SQL),
+    "gold_change_report": (gold.gold_change_report, gold_sql.GOLD_CHANGE_REPORT_SQL),
+    "upsert_borough_summary": (gold.upsert_borough_summary, gold_sql.UPSERT_BOROUGH_SUMMARY_SQL),
+    "upsert_monthly_trends": (gold.upsert_monthly_trends, gold_sql.UPSERT_MONTHLY_TRENDS_SQL),
+    "upsert_zipcode_hotspots": (gold.upsert_zipcode_hotspots, gold_sql.UPSERT_ZIPCODE_HOTSPOTS_SQL),
+    "gold_upsert_refresh": (gold.gold_upsert_refresh, gold_sql.GOLD_UPSERT_REFRESH_SQL),
+    "gold_full_rebuild_and_test": (gold.gold_full_rebuild_and_test, gold_sql.GOLD_FULL_REBUILD_AND_TEST_SQL),
+    "borough_month_yoy": (reports.borough_month_yoy, reports_sql.BOROUGH_MONTH_YOY_SQL),
+    "parse_timestamps": (extract.parse_timestamps, extract_sql.PARSE_TIMESTAMPS_SQL),
 }
 
 
-def test_every_reference_has_a_job():
-    assert set(REFERENCE_SQL) == set(JOBS)
-
-
 @pytest.mark.parametrize("name", sorted(JOBS))
 def test_matches_reference_sql(spark, data_dir, name):
-    assert_same(JOBS[name](spark, data_dir), duck(data_dir), REFERENCE_SQL[name])
+    job, sql = JOBS[name]
+    assert_same(job(spark, data_dir), duck(data_dir), sql)
 
 
 def test_monthly_trend_order(spark, data_dir):
