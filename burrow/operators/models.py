@@ -18,7 +18,6 @@ from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
 
 from burrow.functions.outcomes import is_class
 from burrow.session import checkpoint_root
@@ -40,8 +39,7 @@ def fail_rate_forecast(monthly: DataFrame) -> DataFrame:
     w, wt, wy = F.col("w"), F.col("wt"), F.col("wy")
     spread = F.col("wtt") - wt * wt / w
     slope = F.when(F.col("n") > 1, (F.col("wty") - wt * wy / w) / spread).otherwise(F.lit(0.0))
-    # one row per borough is left, so a window over all of them is small
-    target = F.max("t_last").over(Window.partitionBy()) + 1
+    target = m.agg(F.max("t")).scalar() + 1
     return (s.withColumns({"slope": slope, "target": target}).select(
         "borough", F.col("n").alias("history_months"),
         (F.floor(F.col("t_last") / 12)).cast("int").alias("last_year"),
