@@ -241,6 +241,16 @@ def test_quality_measures_equal_plain_python(spark):
     assert sum(r.kept for r in got.values()) >= 35
 
 
+def test_copied_junk_does_not_widen_the_bands(spark):
+    r = random.Random(3)
+    normal = [" ".join(r.choice(["lo", "ran", "ti", "mes"]) + r.choice(["na", "der", "sol", "e", "ing"])
+                       + r.choice(["", "s", "ta", "ro"]) for _ in range(200)) for _ in range(60)]
+    junk = " ".join("".join(r.choice("0#q;Zx(9") for _ in range(5)) for _ in range(200))
+    got = {x.doc_id: x for x in perplexity.judge_quality(docs_table(spark, normal + [junk] * 40)).collect()}
+    assert not any(got[i].base_failed for i in got)
+    assert all(got[i].kept == (i < 60) for i in got)
+
+
 def test_phrases_equal_plain_parse():
     sample, text = b"the cat sat on the mat and the dog", "the dog sat on a cat and the end, zz" * 20
     table = language_id.parser_table(language_id.suffix_automaton(
