@@ -167,6 +167,20 @@ def test_repeated_runs_go_where_no_article_is_marked(spark):
     assert all(r.n_chars == len(r.text) for r in got.values())
 
 
+def test_copies_and_rare_phrases_stay_where_no_article_is_marked(spark):
+    phrase = "a saying of eight words that two pages quote"
+    footer = "all rights reserved by the people who run this fine site"
+    own = [" ".join(words(i, 30)) + (f" {phrase}" if i < 2 else "") for i in range(12)]
+    rows = [(i, f"http://a.org/{i}", f"<div>{x}</div><div>{footer}</div>") for i, x in enumerate(own)]
+    rows += [(100 + i, f"http://a.org/copy/{i}", rows[5][2]) for i in range(20)]
+    alone = " ".join(words(99, 30))
+    rows += [(200 + i, f"http://b.org/{i}", f"<p>{alone}</p>") for i in range(2)]
+    got = {r.page_id: r.text for r in html_text.extract_text(
+        spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert got == ({i: x for i, x in enumerate(own)} | {100 + i: own[5] for i in range(20)}
+                   | {200: alone, 201: alone})
+
+
 def test_archive_round_trip(spark):
     big, small = "ä<p>" * 400, "tiny"
     pages = [(1, "http://x/1", big), (2, None, big), (3, "http://x/ 3\n", small), (4, "u", small),
