@@ -18,6 +18,8 @@ from pyspark.sql import functions as F
 
 #: The shortest run of key-like characters that is looked at.
 MIN_LENGTH = 16
+#: The shortest one right after an equals sign or colon.
+MIN_ASSIGNED = 8
 #: The forest is fitted on at most about this many labelled findings, drawn by a hash.
 TRAINING_ROWS = 20_000
 #: Frequent words and word parts; keys made by chance hardly contain any.
@@ -27,7 +29,12 @@ DICTIONARY = (
     "lich", "keit", "para", "por", "con", "los", "las", "ado", "mente", "example", "test", "name",
 )
 
-_KEY = "[A-Za-z0-9+/_=-]{%d,}" % MIN_LENGTH
+_RUN = "[A-Za-z0-9+/_-]"
+#: A run, further long runs joined to it by dots, and the equals signs that pad it.
+_KEY = (rf"(?:(?<=[=:][\"']?)[A-Za-z0-9+_-]{_RUN}{{{MIN_ASSIGNED - 1},}}|{_RUN}{{{MIN_LENGTH},}})"
+        rf"(?:\.{_RUN}{{{MIN_LENGTH},}})*(?:={{1,2}}(?!=|[\"']?{_RUN}))?")
+#: What belongs to a candidate in a longer word, up to a separator.
+_PART = r"[^?&;,=:\"'<>(){}\[\]]*"
 _NUMBERS = ("length", "digits", "capitals", "runs", "vowel_pairs", "dictionary", "is_path")
 
 
@@ -38,16 +45,36 @@ def _beside(word: Column) -> Column:
 
 
 def candidates(docs: DataFrame) -> DataFrame:
-    """All candidates (doc_id, at, word, before2, before, after, candidate); ``at`` counts words."""
+    """All candidates (doc_id, at, word, before2, before, after, candidate); ``at`` counts words.
+
+    A blank-separated word can hold several, as in minified JSON, lists and addresses.  Each has
+    its own row: ``word`` is the part of the word around it, and the name and sign in front of it
+    are its neighbours, as if blanks stood between them.
+    """
     words = docs.select("doc_id", F.split(F.coalesce("text", F.lit("")), r"\s+").alias("w"))
     w = F.col("w")
     places = F.filter(F.sequence(F.lit(0), F.size(w) - 1), lambda i: (
-        F.length(F.get(w, i)) >= MIN_LENGTH) & F.get(w, i).rlike(_KEY))
+        (F.length(F.get(w, i)) >= MIN_LENGTH) | F.get(w, i).rlike("[=:]")) & F.get(w, i).rlike(_KEY))
     found = F.transform(places, lambda i: F.struct(
         i.cast("long").alias("at"), F.get(w, i).alias("word"), F.get(w, i - 2).alias("before2"),
         F.get(w, i - 1).alias("before"), F.get(w, i + 1).alias("after")))
-    return (words.select("doc_id", F.inline(found))
-            .withColumn("candidate", F.regexp_extract("word", _KEY, 0)))
+    cut = (words.select("doc_id", F.inline(found))
+           .select("doc_id", "at", "before2", "before", "after", F.split("word", _KEY).alias("between"),
+                   F.regexp_extract_all("word", F.lit(_KEY), F.lit(0)).alias("keys")))
+    each = F.transform("keys", lambda key, k: F.struct(
+        k.alias("k"), key.alias("candidate"), F.get("between", k).alias("gap"),
+        F.substring(F.concat(F.coalesce(F.get("keys", k - 1), F.lit("")), F.get("between", k)), -64, 64)
+        .alias("front"), F.substring(F.get("between", k + 1), 1, 64).alias("back")))
+    parts = cut.select("doc_id", "at", "before2", "before", "after", F.inline(each))
+    sign = F.regexp_extract("front", r"([=:])[\"'\\]*$", 1)
+    name = F.regexp_extract("front", r"([A-Za-z0-9_.-]+)[\"'\\]*[=:][\"'\\]*$", 1)
+    gap = F.when((sign == "") & (F.col("k") > 0), F.col("gap")).otherwise(sign)
+    near = F.filter(F.array("before2", "before", name, gap), lambda x: x != "")
+    word = F.concat(F.regexp_extract(F.substring("gap", -64, 64), _PART + "$", 0), "candidate",
+                    F.regexp_extract("back", "^" + _PART, 0))
+    return (parts.withColumn("near", near)
+            .select("doc_id", "at", word.alias("word"), F.get("near", F.size("near") - 2).alias("before2"),
+                    F.get("near", F.size("near") - 1).alias("before"), "after", "candidate"))
 
 
 def _with_features(found: DataFrame) -> DataFrame:

@@ -324,6 +324,25 @@ def test_secrets_on_held_out_findings(spark):
     assert got == truth
 
 
+def test_every_key_of_a_word_is_a_candidate(spark):
+    k = [hashlib.sha1(str(i).encode()).hexdigest() for i in range(3)]  # made-up keys
+    signed = f"{k[0]}.{k[1]}.{k[2]}"
+    texts = [f'x {{"api_key":"{k[0]}","id":7,"pw":"{k[1]}=="}} y', f"a={k[0]};b={k[1]}", f"{k[0]},{k[1]},{k[2]}",
+             f"see https://a.org/?token={k[0]}&key={k[1]}", f"jwt {signed} end", f'token = "{k[0]}"',
+             f"A_LONG_SETTING_NAME={k[0]}", "password=made0up1"]
+    got = collections.defaultdict(list)
+    for r in secret_scan.candidates(docs_table(spark, texts)).collect():
+        got[r.doc_id].append((r.before2, r.before, r.candidate))
+    assert got[0] == [("api_key", ":", k[0]), ("pw", ":", k[1] + "==")]
+    assert got[1] == [("a", "=", k[0]), ("b", "=", k[1])]
+    assert [x[2] for x in got[2]] == k
+    assert got[3] == [("token", "=", k[0]), ("key", "=", k[1])]
+    assert got[4] == [(None, "jwt", signed)]
+    assert got[5] == [("token", "=", k[0])]
+    assert got[6][-1] == ("A_LONG_SETTING_NAME", "=", k[0])
+    assert got[7] == [("password", "=", "made0up1")]
+
+
 def test_empty_tables(spark, empty):
     items = spark.createDataFrame([], "item_id long, text string")
     assert near_duplicates.near_duplicate_classes(empty).count() == 0
