@@ -1,14 +1,15 @@
 """Deal documents to shards that are alike in bytes, tokens and rows.
 
 Documents fall into a bounded number of units by a hash of their text, so equal texts stay
-together.  A unit too large for fine balance is split.  The units' sizes are then packed on
-the driver: largest first, each into the shard where the dot product of its size vector and
+together.  A unit too large for fine balance is split between its texts, and only the copies of
+a single text that is itself too large are spread.  The units' sizes are then packed on the driver: largest first, each into the shard where the dot product of its size vector and
 the shard's remaining capacity is highest.
 """
 
 from __future__ import annotations
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -60,6 +61,11 @@ def _even_out(sizes: np.ndarray, shard: np.ndarray, shards: int) -> np.ndarray:
     return shard
 
 
+def _pieces(groups: pd.DataFrame, most: np.ndarray) -> np.ndarray:
+    """Into how many units each group must be split so that none exceeds ``most`` bytes and rows."""
+    return np.ceil(groups[["size", "n"]].to_numpy(dtype=float) / most).max(axis=1, initial=1).astype("int64")
+
+
 def assign_shards(docs: DataFrame, shards: int = SHARDS) -> DataFrame:
     """The shard and the place in it of every row of ``docs`` (doc_id, text).
 
@@ -75,14 +81,24 @@ def assign_shards(docs: DataFrame, shards: int = SHARDS) -> DataFrame:
         "doc_id", text_bytes(text).alias("size"), F.crc32(text.cast("binary")).alias("text_crc32"),
         F.coalesce(F.length(text) - F.length(F.replace(text, F.lit(" "), F.lit(""))) + 1, F.lit(0))
         .cast("long").alias("tokens"),
+        F.xxhash64("text").alias("text_key"),
         F.pmod(F.xxhash64("text"), F.lit(UNITS)).cast("int").alias("cell")).checkpoint()
     measures = [F.sum("size").alias("size"), F.sum("tokens").alias("tokens"), F.count("*").alias("n")]
     cells = rows.groupBy("cell").agg(*measures).toArrow().to_pandas()
     most = np.maximum(cells[["size", "n"]].sum().to_numpy() * UNIT_FRACTION / shards, 1)
-    cells["pieces"] = np.ceil(cells[["size", "n"]].to_numpy() / most).max(axis=1).astype("int64")
+    cells["pieces"] = _pieces(cells, most)
     pieces = spark.createDataFrame(pa.Table.from_pandas(cells[["cell", "pieces"]], preserve_index=False))
-    split = (rows.join(F.broadcast(pieces), "cell")
-             .withColumn("piece", F.pmod(F.xxhash64("doc_id", F.lit(1)), F.col("pieces"))))
+    dealt = rows.join(F.broadcast(pieces), "cell")
+    # texts whose copies exceed a unit; the limit is a share of the total, so there are few
+    large = (dealt.where("pieces > 1").groupBy("text_key").agg(*measures)
+             .where((F.col("size") > float(most[0])) | (F.col("n") > float(most[1]))).toArrow().to_pandas())
+    large["copies_in"] = _pieces(large, most)
+    large["offset"] = cells["pieces"].max() + large["copies_in"].cumsum() - large["copies_in"]
+    spread = spark.createDataFrame(pa.Table.from_pandas(
+        large[["text_key", "copies_in", "offset"]].astype("int64"), preserve_index=False))
+    split = (dealt.join(F.broadcast(spread), "text_key", "left").withColumn("piece", F.coalesce(
+        F.col("offset") + F.pmod(F.xxhash64("doc_id", F.lit(1)), F.col("copies_in")),
+        F.pmod(F.xxhash64("text_key", F.lit(1)), F.col("pieces")))))
     units = split.groupBy("cell", "piece").agg(*measures).toArrow().to_pandas()
     units = units.sort_values(["cell", "piece"], ignore_index=True)
     units["shard"] = pack_vectors(units[["size", "tokens", "n"]].to_numpy(), shards)

@@ -122,6 +122,16 @@ def test_shards_are_even_and_gapless(spark):
     assert all(sizes[i] == len((t or "").encode()) + 16 for i, t in enumerate(texts))
 
 
+def test_only_the_copies_of_a_large_text_are_spread(spark, monkeypatch):
+    monkeypatch.setattr(sharding, "UNITS", 4)  # every unit holds many texts and is split
+    texts = ["hot text " * 20] * 400 + [" ".join(words(i // 3, 30)) for i in range(1200)]
+    rows = sharding.assign_shards(docs_table(spark, texts), 7).toPandas()
+    assert sorted(rows.doc_id) == list(range(len(texts)))
+    shards = rows.assign(text=rows.doc_id.map(dict(enumerate(texts)))).groupby("text").shard.nunique()
+    assert shards.pop("hot text " * 20) == 7
+    assert set(shards) == {1}
+
+
 def test_mixing_meets_reachable_targets():
     tokens = np.array([8000.0, 1000, 500, 500])
     p = mixing.rake(tokens, [np.array([0, 0, 1, 1]), np.array([0, 1, 0, 1]), np.zeros(4, int)],
