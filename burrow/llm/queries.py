@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from burrow.llm import (decontaminate, html_text, language_id, mixing, near_duplicates, perplexity,
-                        sharding, web_archive)
+                        phrases, set_join, sharding, web_archive)
 
 
 def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -54,3 +54,13 @@ def find_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Documents that contain benchmark items."""
     return decontaminate.find_leaks(spark.read.parquet(f"{data_dir}/documents.parquet"),
                                     spark.read.parquet(f"{data_dir}/benchmark.parquet"))
+
+
+def mine_phrases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 2,000 strongest phrases of every language."""
+    return phrases.collocations(spark.read.parquet(f"{data_dir}/documents.parquet"))
+
+
+def link_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of documents linked by sharing nine tenths of their three-word shingles."""
+    return set_join.linked_groups(spark.read.parquet(f"{data_dir}/documents.parquet"))
