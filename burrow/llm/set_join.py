@@ -33,8 +33,8 @@ COUNTERS = 1 << 20
 FREQUENT = 200
 #: Frequent shingles are dealt into groups of about this many to a set's prefix.
 GROUP_SHINGLES = 5
-#: 64-bit words of the sketch that rules out most candidates.
-SKETCH_WORDS = 16
+#: Fewest 64-bit words of the sketch that rules out most candidates; larger sets have longer ones.
+SKETCH_WORDS = 4
 
 _SEGMENT = 1 << 14
 _LOWER = np.arange(256, dtype=np.uint8)
@@ -129,11 +129,17 @@ def signatures(owner: np.ndarray, hashes: np.ndarray, sizes: np.ndarray, counter
     return np.concatenate(owners), np.concatenate(values)
 
 
-def sketches(owner: np.ndarray, hashes: np.ndarray, n: int) -> np.ndarray:
-    """Bits that each shingle flips; two sets differ in at least as many shingles as bits."""
-    bits = SKETCH_WORDS * 64
-    flips = np.bincount(owner * bits + (ta.mix(hashes) >> np.uint64(20)).astype(np.int64) % bits, minlength=n * bits)
-    return np.packbits((flips & 1).astype(np.uint8).reshape(n, bits), axis=1).view(np.int64)
+def sketches(owner: np.ndarray, hashes: np.ndarray, scale: np.ndarray) -> pa.Array:
+    """Bits that each shingle flips; two sets differ in at least as many shingles as bits.
+
+    There is about a bit to a shingle, so that long sets don't fill their sketch.
+    """
+    words = np.maximum((1 << scale) // 64, SKETCH_WORDS)
+    at = np.concatenate([[0], np.cumsum(words)])
+    bit = ((ta.mix(hashes) >> np.uint64(20)) % (words * 64).astype(np.uint64)[owner]).astype(np.int64)
+    flips = np.bincount(at[owner] * 64 + bit, minlength=at[-1] * 64) & 1
+    return pa.ListArray.from_arrays(pa.array(at, pa.int32()), pa.array(
+        np.packbits(flips.astype(np.uint8), bitorder="little").view(np.int64)))
 
 
 def contents_of(owner: np.ndarray, hashes: np.ndarray, n: int) -> np.ndarray:
@@ -165,9 +171,7 @@ def _sign_batches(model):
                 yield pa.RecordBatch.from_arrays(
                     [batch.column("doc_id").slice(start, n), pa.array(sizes, pa.int64()),
                      pa.array(content.view(np.int64), mask=sizes == 0),
-                     _lists(*(np.concatenate(x) for x in zip(*found)), n),
-                     pa.FixedSizeListArray.from_arrays(pa.array(sketches(owner, hashes, n).ravel()), SKETCH_WORDS)
-                     .cast(pa.list_(pa.int64()))],
+                     _lists(*(np.concatenate(x) for x in zip(*found)), n), sketches(owner, hashes, own)],
                     names=["doc_id", "n_shingles", "content", "signatures", "sketch"])
     return run
 
@@ -195,10 +199,12 @@ def _verify_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
 def _may_be_similar() -> Column:
     """Whether the sizes and sketches of two sets allow them to be similar."""
     x, y = F.col("size_a"), F.col("size_b")
-    differ = sum((F.bit_count(F.col("sketch_a")[i].bitwiseXOR(F.col("sketch_b")[i])) for i in range(SKETCH_WORDS)),
-                 F.lit(0))
-    return ((100 * F.least(x, y) >= PERCENT * F.greatest(x, y))
-            & ((100 + PERCENT) * differ <= (100 - PERCENT) * (x + y)))
+    words = F.least(F.size("sketch_a"), F.size("sketch_b"))
+    flipped = lambda p, q: F.zip_with(p, q, lambda v, w: v.bitwiseXOR(w))
+    # a sketch of twice the length folds into one of the shorter length
+    short = lambda s: F.when(F.size(s) > words, flipped(F.slice(s, 1, words), F.slice(s, words + 1, words))).otherwise(F.col(s))
+    differ = F.aggregate(flipped(short("sketch_a"), short("sketch_b")), F.lit(0), lambda n, w: n + F.bit_count(w))
+    return F.when(100 * F.least(x, y) >= PERCENT * F.greatest(x, y), (100 + PERCENT) * differ <= (100 - PERCENT) * (x + y))
 
 
 def _side(sets: DataFrame, name: str, *columns: str) -> DataFrame:
