@@ -86,16 +86,24 @@ def _hotspot_rows(rows: DataFrame, counts: list[Column]) -> DataFrame:
     )
 
 
-def all_summaries(silver: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """Borough summary, monthly trends (unordered) and hotspots from one scan of ``silver``.
+def outcome_cells(silver: DataFrame, *keys: str) -> DataFrame:
+    """Outcome counts per borough, zip code and month of inspection (and ``keys``), with the latest date.
 
-    The table is reduced once to counts per borough, zip code and month, with the latest date
-    of each; that small table is kept, and all three are summed up from it.
+    Every summary can be added up from these cells, also from cells counted at different times.
     """
     d = F.col("inspection_date")
-    cells = (silver.where(F.col("borough").isNotNull())
-             .groupBy("borough", "zip_code", F.trunc(d, "month").alias("month"))
-             .agg(*outcome_counts(), F.max(d).alias("inspection_date")).checkpoint())
+    return (silver.where(F.col("borough").isNotNull())
+            .groupBy(*keys, "borough", "zip_code", F.trunc(d, "month").alias("month"))
+            .agg(*outcome_counts(), F.max(d).alias("inspection_date")))
+
+
+def all_summaries(silver: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Borough summary, monthly trends (unordered) and hotspots from one scan of ``silver``."""
+    return summaries_of(outcome_cells(silver).checkpoint())
+
+
+def summaries_of(cells: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Borough summary, monthly trends (unordered) and hotspots added up from outcome cells."""
     sums = [F.sum(c).alias(c) for c in ("total_inspections", *_CLASSES)]
     return _borough_rows(cells, sums), _monthly_rows(cells, sums), _hotspot_rows(cells, sums)
 

@@ -119,6 +119,29 @@ def _with_rest(touched: DataFrame, rest: DataFrame | None) -> DataFrame:
     return touched if rest is None else touched.unionByName(rest, allowMissingColumns=True)
 
 
+def _numbered(touched: DataFrame, last_id: int) -> DataFrame:
+    """``touched`` with ids for its new keys, counted on from ``last_id`` in order of first arrival."""
+    is_new = F.coalesce(F.col("change") == "insert", F.lit(False))
+    new = global_rank(touched.where(is_new), [F.col("__first")], "__k")
+    new = new.withColumn("id", F.lit(last_id).cast("long") + F.col("__k")).drop("__k")
+    return touched.where(~is_new).unionByName(new).drop("__first")
+
+
+def greatest_id(stored: DataFrame | None) -> int:
+    return 0 if stored is None else stored.agg(F.max("id")).first()[0] or 0
+
+
+def merge_arrivals(stored: DataFrame, incoming: DataFrame, last_id: int,
+                   broadcast_bytes: int = DEFAULT_BROADCAST_BYTES,
+                   arrival_cols: list[str] = ("file_path", "pos")) -> DataFrame:
+    """The rows that the incoming keys have after the merge, and no others.
+
+    ``stored`` needs to hold the rows of those keys only; ``last_id`` is the whole table's greatest id.
+    """
+    touched, _ = _touched_and_rest(stored, incoming, SILVER_FIELDS, KEY, broadcast_bytes, arrival_cols)
+    return _numbered(touched, last_id)
+
+
 def merge_into_table(stored: DataFrame | None, incoming: DataFrame,
                      broadcast_bytes: int = DEFAULT_BROADCAST_BYTES,
                      arrival_cols: list[str] = ("file_path", "pos")) -> DataFrame:
@@ -127,8 +150,4 @@ def merge_into_table(stored: DataFrame | None, incoming: DataFrame,
     New keys get ``max(stored id) + k``, k in order of first arrival; existing ids never change.
     """
     touched, rest = _touched_and_rest(stored, incoming, SILVER_FIELDS, KEY, broadcast_bytes, arrival_cols)
-    is_new = F.coalesce(F.col("change") == "insert", F.lit(False))
-    base = 0 if stored is None else stored.agg(F.max("id")).first()[0] or 0
-    new = global_rank(touched.where(is_new), [F.col("__first")], "__k")
-    new = new.withColumn("id", F.lit(base).cast("long") + F.col("__k")).drop("__k")
-    return _with_rest(touched.where(~is_new).unionByName(new).drop("__first"), rest)
+    return _with_rest(_numbered(touched, greatest_id(stored)), rest)

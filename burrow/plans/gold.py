@@ -8,10 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from burrow.operators import gold, quality
-from burrow.operators import incremental as inc
 from burrow.operators.upsert import upsert, upsert_report
 from burrow.plans import silver
-from burrow.schemas import BOROUGH_SUMMARY, HOTSPOTS, INSPECTIONS, MONTHLY_TRENDS, conform
+from burrow.schemas import BOROUGH_SUMMARY, HOTSPOTS, MONTHLY_TRENDS, conform
 from burrow.session import checkpoint_root, work_dir
 from burrow.sources.store import TableStore
 from burrow.sources.tables import read_table
@@ -168,21 +167,12 @@ def gold_change_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def gold_incremental_borough_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The borough summary kept current from a load's change set.
+    """The borough summary kept current by a load, without counting the whole table again.
 
-    The maintained counts start from the stored table (the state a previous run leaves);
-    the load then moves replaced rows between groups and adds inserted ones, and both the
-    new table and the new counts are published in one commit.
+    The stored outcome cells are those a previous run leaves.  The load counts only the months
+    in which a record changed and publishes their cells with the table.
     """
     store = silver.seeded_store(spark, data_dir, "gold-incremental")
-    store.publish({"borough_counts": inc.group_counts(store.read(silver.SILVER, INSPECTIONS),
-                                                      inc.BOROUGH_KEYS, with_last=True)})
-
-    def extra(merged: DataFrame, st: TableStore) -> dict:
-        table = merged.select(*INSPECTIONS.fieldNames())
-        return {"borough_counts": inc.apply_changes(st.read("borough_counts"), merged, table,
-                                                    inc.BOROUGH_KEYS, with_last=True)}
-
-    silver.run_load(store, read_table(spark, data_dir, "landed_files"), run_id=1, run_ts=RUN_TS,
-                    extra_tables=extra)
-    return inc.borough_from_counts(store.read("borough_counts"))
+    silver.seed_cells(store)
+    silver.run_load(store, read_table(spark, data_dir, "landed_files"), run_id=1, run_ts=RUN_TS, keep_cells=True)
+    return gold.summaries_of(store.read(silver.CELLS))[0]

@@ -3,7 +3,8 @@
 A load reads the waiting files (landed, not in the load log), validates and cleans their
 elements once (the annotated elements are checkpointed, since merge, quarantine and metrics
 all read them), merges accepted records newer-wins, quarantines rejects and malformed
-bodies per source file, and publishes the new table together with the extended load log.
+bodies per source file, rewrites the months of the table that changed, and publishes it
+together with the extended load log.
 Re-running a load finds no waiting files and changes nothing; re-applying records that were
 already merged is a no-op under the newer-wins rule.
 """
@@ -17,17 +18,20 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from burrow.functions.jsontext import WHOLE_BODY, element_texts
+from burrow.operators import gold
 from burrow.operators.joins import new_objects, rows_with_keys
-from burrow.operators.merge import merge_into_table, merge_newer_wins
+from burrow.operators.merge import greatest_id, merge_arrivals, merge_into_table, merge_newer_wins
 from burrow.operators.validate import CLEAN_COLUMNS, annotate, clean, clean_expressions, reject_reason
-from burrow.schemas import INSPECTIONS, PROCESSED_FILES, SILVER_FIELDS, conform
+from burrow.schemas import INSPECTIONS, PROCESSED_FILES, REJECTS, SILVER_FIELDS
 from burrow.session import checkpoint_root, work_dir
+from burrow.sources import months
 from burrow.sources.landed import scan_elements
 from burrow.sources.store import TableStore
 from burrow.sources.tables import read_table, table_path
 from burrow.functions.times import ntz_literal
 
 SILVER, LOG = "inspections", "processed_files"
+CELLS, OPEN_MONTHS = "outcome_cells", "open_months"
 
 
 def waiting_files(landed: DataFrame, log: DataFrame | None) -> DataFrame:
@@ -81,9 +85,9 @@ def rejects(annotated: DataFrame, landed: DataFrame) -> DataFrame:
     whole = F.col("r.refused.at") == WHOLE_BODY
     return texts.select(
         F.col("file_path").alias("source_file"), F.when(~whole, F.col("r.refused.at")).alias("pos"),
-        F.when(whole, "MalformedFile").otherwise("ValidationError").alias("error_type"),
+        F.when(whole, "MalformedFile").otherwise("ValidationError").alias("_error_type"),
         F.col("r.refused.error_fields").alias("error_fields"),
-        reject_reason(F.col("r.refused.error_fields")).alias("error"), F.col("r.raw").alias("raw"))
+        reject_reason(F.col("r.refused.error_fields")).alias("_error"), F.col("r.raw").alias("raw"))
 
 
 def file_metrics(annotated: DataFrame, files: DataFrame) -> DataFrame:
@@ -98,6 +102,11 @@ def file_metrics(annotated: DataFrame, files: DataFrame) -> DataFrame:
         F.coalesce("malformed", F.lit(False)).alias("malformed"))
 
 
+def read_quarantine(spark: SparkSession, root: str) -> DataFrame:
+    """The records that :func:`write_quarantine` set aside, with the file each came from."""
+    return spark.read.schema(REJECTS).json(root)
+
+
 def write_quarantine(rej: DataFrame, root: str) -> None:
     """Rejects as JSON, one folder per source file; files without rejects get nothing."""
     (rej.repartition("source_file").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
@@ -113,43 +122,73 @@ def seeded_store(spark: SparkSession, data_dir: str, label: str) -> TableStore:
 
 def run_load(store: TableStore, landed: DataFrame, run_id: int, run_ts: dt.datetime,
              publish_log: bool = True, arrival_cols: tuple[str, ...] = ("file_path", "pos"),
-             extra_tables=None) -> DataFrame:
+             keep_cells: bool = False) -> DataFrame:
     """One cleaning load of the waiting files of ``landed`` into ``store``; returns the table.
 
+    The first load writes the stored table anew by month; later ones rewrite only the months in
+    which a record changed.  The load log is published last, so files whose load stopped on the
+    way wait for the next run, which finds their records merged already.
+
     ``landed`` holds ``file_path, body`` and any extra arrival columns named first in
     ``arrival_cols``.  With ``publish_log=False`` the merged table is published but the files
-    are not logged, the state a stop between the two steps leaves behind.  ``extra_tables``
-    (``(merged, store) -> {name: DataFrame}``) adds tables derived from the merge (such as
-    maintained summaries) to the same commit.
+    are not logged, the state a stop between the two steps leaves behind.  ``keep_cells`` keeps
+    the outcome cells of :func:`seed_cells` current: those of the changed months are counted again.
     """
-    stored = store.read(SILVER, INSPECTIONS)
+    spark = store.spark
     log = store.read(LOG, PROCESSED_FILES)
     waiting = waiting_files(landed, log)
     if waiting.limit(1).count() == 0:
         # nothing waiting: a re-run or a re-delivered micro-batch changes nothing
-        return stored
+        return store.read(SILVER, INSPECTIONS)
     extra_cols = [c for c in arrival_cols if c not in ("file_path", "pos")]
     annotated = annotated_elements(waiting.select("file_path", "body", *extra_cols))
     cleaned = accepted_records(annotated, keep=extra_cols)
-    merged = merge_into_table(stored, cleaned, arrival_cols=list(arrival_cols))
-    table = conform(merged, INSPECTIONS)
     write_quarantine(rejects(annotated, waiting), f"{store.root}/quarantine/run={run_id}")
-    tables = {SILVER: table, "load_metrics": file_metrics(annotated, waiting)}
-    if extra_tables is not None:
-        tables.update(extra_tables(merged, store))
+
+    path = f"{store.root}/{SILVER}/by_month"
+    by_month = store.path(SILVER) == path
+    table = months.read(spark, path) if by_month else months.with_month(store.read(SILVER, INSPECTIONS))
+    places, rows = months.find(table, cleaned)
+    arrived = merge_arrivals(rows, cleaned, greatest_id(table), arrival_cols=list(arrival_cols))
+    arrived = months.with_month(arrived).checkpoint()
+    left = months.outdated(places, arrived).checkpoint()
+    if keep_cells:
+        # kept until the cells are published, so that a run after a stop still knows them
+        changed = arrived.where("change is not null").select(months.MONTH).union(left.select(months.MONTH))
+        open_months = store.read(OPEN_MONTHS)
+        changed = changed if open_months is None else changed.union(open_months)
+        store.publish({OPEN_MONTHS: changed.distinct()})
+    if by_month:
+        months.apply(spark, path, arrived, left)
+    else:
+        others = table.join(arrived.select("socrata_id"), "socrata_id", "left_anti")
+        months.write(others.unionByName(arrived.select(*others.columns)), path)
+
+    tables = {"load_metrics": file_metrics(annotated, waiting)}
+    if keep_cells:
+        recount = months.months_in(store.read(OPEN_MONTHS))
+        kept = store.read(CELLS).where(~F.col(months.MONTH).isin(recount))
+        tables[CELLS] = kept.unionByName(
+            gold.outcome_cells(months.within(months.read(spark, path), recount), months.MONTH))
+        tables[OPEN_MONTHS] = store.read(OPEN_MONTHS).limit(0)
     if publish_log:
         new_log = waiting.select("file_path", ntz_literal(run_ts).alias("processed_at"),
                                  F.lit(run_id).cast("long").alias("run_id"))
         tables[LOG] = log.unionByName(new_log) if log is not None else new_log
-    store.publish(tables)
+    store.publish(tables, {SILVER: path})
     return store.read(SILVER, INSPECTIONS)
 
 
+def seed_cells(store: TableStore) -> None:
+    """Count the outcome cells of the stored table, by month of creation, for loads to keep current."""
+    store.publish({CELLS: gold.outcome_cells(months.with_month(store.read(SILVER, INSPECTIONS)), months.MONTH)})
+
+
 def loaded_table(store: TableStore) -> DataFrame:
     """The cleaned table, provided that the load which wrote it last came to its end.
 
-    A load publishes the table together with its log.  A table published alone was left by a
-    load that stopped, and no summary may be built from it.
+    A load that ends publishes the table together with its log.  A table published alone was left
+    by a load that stopped, and no summary may be built from it.
     """
     if LOG not in store.published_with(SILVER):
         raise RuntimeError(f"no finished cleaning load in {store.root}")
@@ -300,9 +339,8 @@ def quarantine_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     root = work_dir(spark, "quarantine")
     rej = rejects(annotated_elements(landed), landed)
     write_quarantine(rej, root)
-    back = spark.read.schema("pos int, error_type string, error_fields array<string>, raw string, "
-                             "source_file string").json(root)
-    return back.select("source_file", "pos", "error_type", "error_fields")
+    return read_quarantine(spark, root).select("source_file", "pos", F.col("_error_type").alias("error_type"),
+                                               "error_fields")
 
 
 def load_metrics(spark: SparkSession, data_dir: str) -> DataFrame:

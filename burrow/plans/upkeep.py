@@ -50,7 +50,7 @@ def sync_source_edits(spark: SparkSession, data_dir: str) -> DataFrame:
         {"file_path": F.col("socrata_id"), "pos": F.lit(0)})
     merged = merge_newer_wins(stored, incoming).where("change is null or change = 'update'")
     refused = (versions.where(F.size("error_fields") > 0).join(stored.select("socrata_id"), "socrata_id", "left_semi")
-               .select("socrata_id", "error_fields", reject_reason(F.col("error_fields")).alias("error"), "raw"))
+               .select("socrata_id", "error_fields", reject_reason(F.col("error_fields")).alias("_error"), "raw"))
     refused.write.json(f"{store.root}/quarantine")
     store.publish({SILVER: conform(merged.select(*INSPECTIONS.fieldNames()), INSPECTIONS)})
     return store.read(SILVER, INSPECTIONS)

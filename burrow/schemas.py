@@ -71,8 +71,8 @@ GOLD_MONTHLY_STORED = _struct(
 GOLD_HOTSPOTS_STORED = _struct(("id", L), *[(f.name, f.dataType) for f in HOTSPOTS.fields],
                                ("refreshed_at", TS))
 
-REJECTS = _struct(("source_file", S), ("pos", I), ("error_type", S),
-                  ("error_fields", ArrayType(S)), ("raw", S))
+REJECTS = _struct(("pos", I), ("_error_type", S), ("error_fields", ArrayType(S)), ("_error", S), ("raw", S),
+                  ("source_file", S))
 
 EVENTS = _struct(("event_id", L), ("ts", TS), ("user_id", L), ("event_type", S), ("value", D),
                  ("props", S))

@@ -57,10 +57,10 @@ class TableStore:
         p = self.path(name)
         if p is None:
             return None
-        r = self.spark.read
-        if schema is not None:
-            r = r.schema(schema)
-        return r.parquet(p)
+        if schema is None:
+            return self.spark.read.parquet(p)
+        # a partition column that the schema doesn't name stays out
+        return self.spark.read.schema(schema).parquet(p).select(*schema.fieldNames())
 
     # -- writing ------------------------------------------------------------------------
     def stage(self, name: str, df: DataFrame, seq: int | None = None) -> str:
@@ -78,10 +78,10 @@ class TableStore:
         self._log = self._commit_log() + [{"seq": seq, "tables": dict(versions)}]
         return seq
 
-    def publish(self, tables: dict[str, DataFrame]) -> dict[str, str]:
-        """Stage every table, then commit them all at once."""
+    def publish(self, tables: dict[str, DataFrame], written: dict[str, str] | None = None) -> dict[str, str]:
+        """Stage every table, then commit them all at once, with those already ``written``."""
         seq = self._next_seq()
-        staged = {n: self.stage(n, df, seq) for n, df in tables.items()}
+        staged = {n: self.stage(n, df, seq) for n, df in tables.items()} | (written or {})
         self.commit(staged)
         return staged
 

@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from burrow.operators import cursor_ops as C
-from burrow.operators import incremental as inc
 from burrow.plans import ingest, silver
 from burrow.schemas import FEED_ROWS, INGEST_CURSOR, LANDED_FILES
 from burrow.sources.store import TableStore
@@ -50,27 +49,15 @@ def _run(query_builder, checkpoint: str, available_now: bool) -> StreamingQuery:
 
 
 def run_silver_stream(source: DataFrame, store: TableStore, checkpoint: str, run_ts: dt.datetime = RUN_TS,
-                      maintain: tuple[str, ...] = (), available_now: bool = True) -> StreamingQuery:
+                      keep_cells: bool = False, available_now: bool = True) -> StreamingQuery:
     """The cleaning load over a stream of landed objects.
 
-    ``maintain`` names summaries kept current from each micro-batch's change set
-    ('borough_counts', 'monthly_counts'); they are published in the same commit as the
-    merged table and the load log.
+    A micro-batch rewrites only the months of the cleaned table in which a record changed.  With
+    ``keep_cells`` the outcome cells are kept current too, and every summary adds up from them.
     """
-    def extra(merged: DataFrame, st: TableStore) -> dict:
-        out = {}
-        table = merged.select(*[c for c in merged.columns if c not in ("change", "old", "from_file", "from_pos")])
-        if "borough_counts" in maintain:
-            out["borough_counts"] = inc.apply_changes(st.read("borough_counts"), merged, table,
-                                                      inc.BOROUGH_KEYS, with_last=True)
-        if "monthly_counts" in maintain:
-            out["monthly_counts"] = inc.apply_changes(st.read("monthly_counts"), merged, table,
-                                                      inc.MONTHLY_KEYS, with_last=False)
-        return out
-
     def per_batch(batch: DataFrame, batch_id: int) -> None:
         silver.run_load(store, batch.select("file_path", "body"), run_id=batch_id, run_ts=run_ts,
-                        extra_tables=extra if maintain else None)
+                        keep_cells=keep_cells)
 
     return _run(source.writeStream.foreachBatch(per_batch), checkpoint, available_now)
 
@@ -110,16 +97,5 @@ def run_feed_stream(source: DataFrame, store: TableStore, bronze_root: str, chec
     return _run(source.writeStream.foreachBatch(per_batch), checkpoint, available_now)
 
 
-def seed_counts(store: TableStore, maintain: tuple[str, ...]) -> None:
-    """Initial maintained summaries, computed once from the stored table."""
-    table = store.read(silver.SILVER)
-    tables = {}
-    if "borough_counts" in maintain:
-        tables["borough_counts"] = inc.group_counts(table, inc.BOROUGH_KEYS, with_last=True)
-    if "monthly_counts" in maintain:
-        tables["monthly_counts"] = inc.group_counts(table, inc.MONTHLY_KEYS, with_last=False)
-    store.publish(tables)
-
-
 __all__ = ["landed_object_stream", "bronze_json_stream", "feed_stream", "run_silver_stream",
-           "run_quarantine_stream", "run_feed_stream", "seed_counts"]
+           "run_quarantine_stream", "run_feed_stream"]

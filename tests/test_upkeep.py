@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from burrow.functions.jsontext import element_texts
 from burrow.plans import silver, upkeep
 from burrow.schemas import SILVER_FIELDS
+from burrow.session import work_dir
 from burrow.sources.tables import read_table
 from tests import brute
 from tests.compare import norm, rows_of_spark
@@ -38,9 +39,12 @@ def test_rejects_keep_their_text(spark):
     # made-up records: the first lacks its times, the second body is cut off
     first, cut = '{"z":1.50,  ":id":"a"}', '[{"a":'
     landed = spark.createDataFrame([("f", f"[{first}]"), ("g", cut), ("h", "[]")], "file_path string, body string")
-    rows = silver.rejects(silver.annotated_elements(landed), landed).orderBy("source_file").collect()
+    root = work_dir(spark, "test-rejects")
+    silver.write_quarantine(silver.rejects(silver.annotated_elements(landed), landed), root)
+    rows = silver.read_quarantine(spark, root).orderBy("source_file").collect()
     assert [(r.source_file, r.pos, r.raw) for r in rows] == [("f", 0, first), ("g", None, cut)]
-    assert rows[0].error == "created_at: missing or not a valid time; updated_at: missing or not a valid time"
+    assert [r._error_type for r in rows] == ["ValidationError", "MalformedFile"]
+    assert rows[0]._error == "created_at: missing or not a valid time; updated_at: missing or not a valid time"
 
 
 def test_files_in_arrival_order_equal_the_load(spark, data_dir):
