@@ -8,6 +8,7 @@ import hashlib
 import io
 import itertools
 import random
+import time
 import re
 import zipfile
 
@@ -191,6 +192,43 @@ def test_copies_and_rare_phrases_stay_where_no_article_is_marked(spark):
                    | {200: alone, 201: alone})
 
 
+def test_names_of_surroundings_do_not_cost_the_article():
+    keep = [
+        '<article class="post-1 comments-open"><p>Hi you</p></article>',
+        '<main class="content with-sidebar"><p>Hi <span class="search-term">you</span></p></main><p>no</p>',
+        '<form><div class="widget"><article class="promo"><p>Hi you</p><div class="comments">no</div></article></div></form>',
+    ]
+    assert [html_text.page_blocks(p) for p in keep] == [(["Hi you"], True)] * 3
+    assert html_text.page_blocks('<aside><article>no</article></aside><p>Hi you') == (["Hi you"], False)
+
+
+@pytest.mark.parametrize("piece", ['<a x="', "<!", "<a x='\"", '<div class="', "<p "])
+def test_broken_markup_takes_linear_time(piece):
+    # made-up pages of a megabyte
+    start = time.process_time()
+    html_text.page_blocks(piece * (1_000_000 // len(piece)))
+    assert time.process_time() - start < 5
+
+
+def test_repeated_runs_equal_a_plain_search(spark):
+    r = random.Random(3)
+    shared = [" ".join(r.choice("abcdefgh") + str(r.randrange(9)) for _ in range(n)) for n in (7, 8, 12, 20)]
+    texts = [" ".join(w for _ in range(4) for w in (" ".join(words(i * 10 + _, r.randrange(2, 15))), r.choice(shared + [""])))
+             .split() for i in range(12)]
+    texts.append(texts[0])  # a copy counts as the same page
+    runs = lambda t: [tuple(t[i:i + 8]) for i in range(len(t) - 7)]
+    distinct = {tuple(t) for t in texts}
+    on = collections.Counter(run for t in distinct for run in set(runs(t)))
+    want = []
+    for t in texts:
+        gone = {i + k for i, run in enumerate(runs(t)) if on[run] > 1 and 4 * on[run] >= len(distinct) for k in range(8)}
+        want.append(" ".join(w for i, w in enumerate(t) if i not in gone))
+    pages = spark.createDataFrame([(i, "http://a.org/x", f"<p>{' '.join(t)}</p>") for i, t in enumerate(texts)],
+                                  "page_id long, url string, html string")
+    got = {x.page_id: x.text for x in html_text.extract_text(pages).collect()}
+    assert [got[i] for i in range(len(texts))] == want and want != [" ".join(t) for t in texts]
+
+
 def test_archive_round_trip(spark):
     big, small = "ä<p>" * 400, "tiny"
     pages = [(1, "http://x/1", big), (2, None, big), (3, "http://x/ 3\n", small), (4, "u", small),
