@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from burrow.llm import (decontaminate, html_text, language_id, mixing, near_duplicates, perplexity,
-                        phrases, set_join, sharding, web_archive)
+                        phrases, secret_labels, secret_scan, set_join, sharding, web_archive)
+from burrow.session import checkpoint_root
 
 
 def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -56,6 +57,14 @@ def find_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
                                     spark.read.parquet(f"{data_dir}/benchmark.parquet"))
 
 
+def find_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Secrets in the documents, judged by a forest trained on findings that rules have labelled."""
+    checkpoint_root(spark)
+    # the few candidates are kept, so that counting, training and judging don't search the texts again
+    found = secret_scan.candidates(spark.read.parquet(f"{data_dir}/documents.parquet")).checkpoint()
+    return secret_scan.judge(found, secret_labels.labelled_findings(found))
+
+
 def mine_phrases(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 2,000 strongest phrases of every language."""
     return phrases.collocations(spark.read.parquet(f"{data_dir}/documents.parquet"))

@@ -125,7 +125,12 @@ def find_secrets(docs: DataFrame, labelled: DataFrame, threshold: float = 0.5) -
     ``labelled`` trains the forest, see ``train``.  ``word_at`` counts the words of the text
     from 0.  A secret that occurs twice gives two rows.  Null and empty texts have none.
     """
-    judged = train(labelled).transform(_with_features(candidates(docs)))
+    return judge(candidates(docs), labelled, threshold)
+
+
+def judge(found: DataFrame, labelled: DataFrame, threshold: float = 0.5) -> DataFrame:
+    """The secrets among the candidates ``found``; an empty table gives no rows."""
+    judged = train(labelled).transform(_with_features(found))
     return (judged.withColumn("score", vector_to_array("probability")[1])
             .where(F.col("score") >= threshold)
             .select("doc_id", F.col("at").alias("word_at"), F.col("candidate").alias("secret"), "score"))
