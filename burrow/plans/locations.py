@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from burrow.functions.outcomes import is_class
+from burrow.operators.nearest import nearest, usable
 from burrow.sources.tables import read_table
 
 LOT = ["boro_code", "block", "lot"]
@@ -85,3 +86,19 @@ FROM visit v JOIN visit p ON v.boro_code = p.boro_code AND v.block = p.block AND
   AND v.day - p.day BETWEEN 1 AND 30
 GROUP BY v.boro_code, v.block, v.lot, v.day, v.failed
 """
+
+
+def recovered_zip_codes(inspections: DataFrame) -> DataFrame:
+    """Rows without a zip code, with that of the nearest inspection that has one, and its distance."""
+    zip_code = F.col("zip_code")
+    rows = inspections.select("id", "zip_code", "latitude", "longitude")
+    lacking = rows.where(zip_code.isNull() | zip_code.isin("", "00000")).drop("zip_code")
+    placed = usable(F.col("latitude"), F.col("longitude"))
+    donors = rows.where(zip_code.rlike(r"^[0-9]{5}\z") & (zip_code != "00000") & placed)
+    found = nearest(lacking.where(placed), donors, "zip_code")
+    return lacking.join(found, ["latitude", "longitude"], "left").select("id", "zip_code", "distance_m")
+
+
+def recover_zip_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Inspections without a zip code get the nearest one, so that hotspots can count them."""
+    return recovered_zip_codes(read_table(spark, data_dir, "inspections"))
