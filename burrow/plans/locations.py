@@ -12,10 +12,13 @@ from pyspark.sql.window import Window
 
 from burrow.functions.outcomes import is_class
 from burrow.operators.nearest import nearest, usable
+from burrow.session import work_dir
 from burrow.sources.tables import read_table
 
 LOT = ["boro_code", "block", "lot"]
 REPEAT_DAYS = 30
+#: A sketch has two to this power of counters.
+SKETCH_BITS = 14
 
 
 def visits(inspections: DataFrame, lots: DataFrame) -> DataFrame:
@@ -88,6 +91,42 @@ GROUP BY v.boro_code, v.block, v.lot, v.day, v.failed
 """
 
 
+def daily_lots(inspections: DataFrame, lots: DataFrame) -> DataFrame:
+    """Per borough and day: the number of inspections, and a sketch of the lots inspected.
+
+    Sketches of different days can be united, so the lots of any period are counted from this
+    small table.  The estimate is off by less than 1 % as a rule.
+    """
+    known = lots.select("socrata_id", *LOT).dropna()
+    return (inspections.where("inspection_date is not null")
+            .select("socrata_id", F.to_date("inspection_date").alias("day")).join(known, "socrata_id")
+            .groupBy("boro_code", "day").agg(F.count("*").alias("inspections"), F.hll_sketch_agg(
+                F.xxhash64("block", "lot"), SKETCH_BITS).alias("lots")))
+
+
+def lots_in_period(daily: DataFrame, *keys: str) -> DataFrame:
+    """Inspections and different lots per borough (and ``keys``) over the days in ``daily``."""
+    return daily.groupBy("boro_code", *keys).agg(
+        F.sum("inspections").alias("inspections"),
+        F.hll_sketch_estimate(F.hll_union_agg("lots")).cast("double").alias("lots"))
+
+
+def lots_by_month(daily: DataFrame, months: int = 12) -> DataFrame:
+    """Inspections and different lots of each borough in the ``months`` up to each month."""
+    last = daily.agg(F.trunc(F.max("day"), "month")).first()[0]
+    own = F.trunc("day", "month")
+    served = F.sequence(own, F.least(F.add_months(own, months - 1), F.lit(last).cast("date")), F.expr("interval 1 month"))
+    return lots_in_period(daily.withColumn("month", F.explode(served)), "month").select(
+        "boro_code", "month", "inspections", "lots")
+
+
+def lots_inspected_by_period(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many different lots each borough had inspected in the twelve months up to each month."""
+    path = f"{work_dir(spark, 'daily-lots')}/daily"
+    daily_lots(read_table(spark, data_dir, "inspections"), read_table(spark, data_dir, "inspection_lots")).write.parquet(path)
+    return lots_by_month(spark.read.parquet(path))
+
+
 def recovered_zip_codes(inspections: DataFrame) -> DataFrame:
     """Rows without a zip code, with that of the nearest inspection that has one, and its distance."""
     zip_code = F.col("zip_code")

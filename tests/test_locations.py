@@ -1,6 +1,6 @@
 """Visits, repeats and failing episodes against plain loops; ranking moves against SQL."""
 
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 from burrow.plans import locations, reports
 from burrow.sources.tables import read_table
@@ -58,3 +58,18 @@ def test_quarantine_trend(spark, data_dir):
     assert {(r.landed_on, r.field): (r.rejected, r.landed) for r in rows} == {
         k: (n, landed[k[0]]) for k, n in rejected.items()}
     assert all(abs(float(r.rejected_pct) - 100 * r.rejected / r.landed) <= 0.005001 for r in rows)
+
+
+def test_lots_by_period_are_near_the_exact_number(spark, data_dir):
+    lots = {r.socrata_id: r for r in read_table(spark, data_dir, "inspection_lots").dropna(subset=locations.LOT).collect()}
+    rows = [(lots[r.socrata_id], r.inspection_date.year * 12 + r.inspection_date.month - 1)
+            for r in read_table(spark, data_dir, "inspections").collect() if r.inspection_date and r.socrata_id in lots]
+    last, n, exact = max(m for _, m in rows), Counter(), defaultdict(set)
+    for lot, month in rows:
+        for served in range(month, min(month + 11, last) + 1):
+            n[lot.boro_code, served] += 1
+            exact[lot.boro_code, served].add((lot.block, lot.lot))
+    got = {(r.boro_code, r.month.year * 12 + r.month.month - 1): r
+           for r in locations.lots_inspected_by_period(spark, data_dir).collect()}
+    assert {k: r.inspections for k, r in got.items()} == n
+    assert all(abs(r.lots - len(exact[k])) <= 0.05 * len(exact[k]) for k, r in got.items())
