@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from burrow.operators import gold, models
+from burrow.functions.outcomes import percent_rate
+from burrow.operators import breaks, gold, models
 from burrow.sources.tables import read_table
 
 
@@ -36,3 +37,11 @@ def inspection_failure_classifier(spark: SparkSession, data_dir: str) -> DataFra
         *[F.when(F.col(c) != "null", F.substring(F.col(c), F.lit(2), F.length(c))).alias(c) for c in models.FEATURES[:3]],
         F.when(F.col("month") != "null", F.substring("month", 2, 2).cast("int")).alias("month"),
         "inspections", "failed", "p_failed")
+
+
+def fail_rate_breaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The months in which the fail rate of a zip code and borough shifted for good."""
+    cells = gold.outcome_cells(read_table(spark, data_dir, "inspections").where("zip_code is not null"))
+    series = cells.where("month is not null").select("zip_code", "borough", "month", "total_inspections", "failed")
+    return breaks.rate_segments(series, ["zip_code", "borough"]).withColumn(
+        "fail_rate", percent_rate(F.col("failed"), F.col("total_inspections")))
