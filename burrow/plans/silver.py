@@ -120,6 +120,36 @@ def seeded_store(spark: SparkSession, data_dir: str, label: str) -> TableStore:
     return store
 
 
+def merge_by_month(store: TableStore, incoming: DataFrame, arrival_cols: tuple[str, ...] = ("file_path", "pos"),
+                   keep_cells: bool = False, known_only: bool = False) -> str:
+    """Merge ``incoming`` newer-wins into the stored table, month by month; returns the table's path.
+
+    With ``known_only``, records that aren't stored yet are left out.  The caller publishes the path.
+    """
+    spark = store.spark
+    path = f"{store.root}/{SILVER}/by_month"
+    by_month = store.path(SILVER) == path
+    table = months.read(spark, path) if by_month else months.with_month(store.read(SILVER, INSPECTIONS))
+    places, rows = months.find(table, incoming)
+    arrived = merge_arrivals(rows, incoming, greatest_id(table), arrival_cols=list(arrival_cols))
+    if known_only:
+        arrived = arrived.where("change is null or change = 'update'")
+    arrived = months.with_month(arrived).checkpoint()
+    left = months.outdated(places, arrived).checkpoint()
+    if keep_cells:
+        # kept until the cells are published, so that a run after a stop still knows them
+        changed = arrived.where("change is not null").select(months.MONTH).union(left.select(months.MONTH))
+        open_months = store.read(OPEN_MONTHS)
+        changed = changed if open_months is None else changed.union(open_months)
+        store.publish({OPEN_MONTHS: changed.distinct()})
+    if by_month:
+        months.apply(spark, path, arrived, left)
+    else:
+        others = table.join(arrived.select("socrata_id"), "socrata_id", "left_anti")
+        months.write(others.unionByName(arrived.select(*others.columns)), path, whole=True)
+    return path
+
+
 def run_load(store: TableStore, landed: DataFrame, run_id: int, run_ts: dt.datetime,
              publish_log: bool = True, arrival_cols: tuple[str, ...] = ("file_path", "pos"),
              keep_cells: bool = False) -> DataFrame:
@@ -145,25 +175,7 @@ def run_load(store: TableStore, landed: DataFrame, run_id: int, run_ts: dt.datet
     cleaned = accepted_records(annotated, keep=extra_cols)
     write_quarantine(rejects(annotated, waiting), f"{store.root}/quarantine/run={run_id}")
 
-    path = f"{store.root}/{SILVER}/by_month"
-    by_month = store.path(SILVER) == path
-    table = months.read(spark, path) if by_month else months.with_month(store.read(SILVER, INSPECTIONS))
-    places, rows = months.find(table, cleaned)
-    arrived = merge_arrivals(rows, cleaned, greatest_id(table), arrival_cols=list(arrival_cols))
-    arrived = months.with_month(arrived).checkpoint()
-    left = months.outdated(places, arrived).checkpoint()
-    if keep_cells:
-        # kept until the cells are published, so that a run after a stop still knows them
-        changed = arrived.where("change is not null").select(months.MONTH).union(left.select(months.MONTH))
-        open_months = store.read(OPEN_MONTHS)
-        changed = changed if open_months is None else changed.union(open_months)
-        store.publish({OPEN_MONTHS: changed.distinct()})
-    if by_month:
-        months.apply(spark, path, arrived, left)
-    else:
-        others = table.join(arrived.select("socrata_id"), "socrata_id", "left_anti")
-        months.write(others.unionByName(arrived.select(*others.columns)), path)
-
+    path = merge_by_month(store, cleaned, arrival_cols, keep_cells=keep_cells)
     tables = {"load_metrics": file_metrics(annotated, waiting)}
     if keep_cells:
         recount = months.months_in(store.read(OPEN_MONTHS))

@@ -11,13 +11,12 @@ from burrow.functions.numbers import clean_coordinate_text
 from burrow.functions.text import clean_zip_text, strip_ws
 from burrow.functions.times import parse_iso_text
 from burrow.operators.joins import rows_without_keys
-from burrow.operators.merge import merge_newer_wins
 from burrow.operators.validate import COORD_FIELDS, DATE_FIELDS, TEXT_FIELDS, parse_time, reject_reason
-from burrow.plans.silver import SILVER, annotated_elements, rejects, write_quarantine
-from burrow.schemas import INSPECTIONS, conform
+from burrow.plans.silver import (LOG, SILVER, annotated_elements, merge_by_month, rejects, seeded_store,
+                                 write_quarantine)
+from burrow.schemas import INSPECTIONS
 from burrow.session import work_dir
 from burrow.sources.landed import record_id, spread
-from burrow.sources.store import TableStore
 from burrow.sources.tables import read_table
 
 
@@ -42,17 +41,17 @@ def sync_source_edits(spark: SparkSession, data_dir: str) -> DataFrame:
     row that the feed serves is compared by its update time; the cursor isn't used or moved.
     Edits with an unreadable date are quarantined.  Rows not stored yet are left to the extract.
     """
-    store = TableStore(spark, work_dir(spark, "source-edits"))
-    stored = read_table(spark, data_dir, SILVER)
+    store = seeded_store(spark, data_dir, "source-edits")
+    stored = store.read(SILVER, INSPECTIONS)
     versions = feed_versions(read_table(spark, data_dir, "feed_rows"))
     # the merge breaks ties by arrival; a feed row has no file, only its id
     incoming = versions.where(F.size("error_fields") == 0).withColumns(
         {"file_path": F.col("socrata_id"), "pos": F.lit(0)})
-    merged = merge_newer_wins(stored, incoming).where("change is null or change = 'update'")
     refused = (versions.where(F.size("error_fields") > 0).join(stored.select("socrata_id"), "socrata_id", "left_semi")
                .select("socrata_id", "error_fields", reject_reason(F.col("error_fields")).alias("_error"), "raw"))
     refused.write.json(f"{store.root}/quarantine")
-    store.publish({SILVER: conform(merged.select(*INSPECTIONS.fieldNames()), INSPECTIONS)})
+    # the load log stays as it is and is named again, since the table is complete with it
+    store.commit({SILVER: merge_by_month(store, incoming, known_only=True), LOG: store.path(LOG)})
     return store.read(SILVER, INSPECTIONS)
 
 

@@ -58,10 +58,14 @@ def find(table: DataFrame, keys: DataFrame) -> tuple[DataFrame, DataFrame]:
     return places.select(KEY, MONTH), within(table, months_in(newest)).join(newest, [KEY, MONTH], "left_semi")
 
 
-def write(rows: DataFrame, path: str) -> None:
-    """Replace the months that occur in ``rows``; a very large month is written by several tasks."""
+def write(rows: DataFrame, path: str, whole: bool = False) -> None:
+    """Replace the months that occur in ``rows``, or the ``whole`` table.
+
+    A very large month is written by several tasks.
+    """
     (rows.select(*SCHEMA.fieldNames()).hint("rebalance", MONTH)
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(MONTH).parquet(path))
+     .write.mode("overwrite").option("partitionOverwriteMode", "static" if whole else "dynamic")
+     .partitionBy(MONTH).parquet(path))
 
 
 def outdated(places: DataFrame, arrived: DataFrame) -> DataFrame:
