@@ -143,6 +143,27 @@ def clean_expressions() -> dict[str, Column]:
     return cols
 
 
+#: Without these a record can't be placed among the versions of its inspection.
+ESSENTIAL = ["file", "element", "socrata_id", "created_at", "updated_at"]
+
+
+def repairable(error_fields: Column) -> Column:
+    """Whether a rejected record is usable once its failing fields are cleared."""
+    return (F.size(error_fields) > 0) & ~F.arrays_overlap(error_fields, F.array(*map(F.lit, ESSENTIAL)))
+
+
+def repaired_expressions() -> dict[str, Column]:
+    """:func:`clean_expressions` for rejected records too: a failing field is null.
+
+    Only a zip code that came as a whole number is saved: it becomes five digits.
+    """
+    cols = clean_expressions()
+    v = _v("zip_code")
+    number = F.when(jsonv.is_integral_kind(v), F.try_variant_get(v, "$", "long"))
+    cols["zip_code"] = F.when(number.between(1, 99999), F.lpad(number.cast("string"), 5, "0")).otherwise(cols["zip_code"])
+    return cols
+
+
 def clean(accepted: DataFrame, keep: list[str] = ()) -> DataFrame:
     """The thirteen typed, cleaned fields of annotated, accepted elements (plus file_path,
     pos and ``keep``)."""

@@ -62,6 +62,49 @@ def failing_episodes(visited: DataFrame) -> DataFrame:
                     F.date_diff("ended_on", "started_on").alias("days_open")))
 
 
+def treatment_lengths(inspections: DataFrame, lots: DataFrame) -> DataFrame:
+    """How long each treatment of a lot lasted: treatment, days, and whether the lot then failed.
+
+    A treatment lasts until the lot's next failed day.  Without one it counts up to the lot's last
+    inspection, and without any later inspection it isn't listed.  The same treatment on the same
+    day counts once.
+    """
+    known = lots.select("socrata_id", *LOT).dropna()
+    days = (inspections.where("inspection_date is not null")
+            .select("socrata_id", F.to_date("inspection_date").alias("day"), "result").join(known, "socrata_id")
+            .groupBy(*LOT, "day").agg(
+                F.max(is_class(F.col("result"), "failed")).alias("failed"),
+                F.collect_set(F.when(is_class(F.col("result"), "treated"), F.col("result"))).alias("treatments")))
+    # latest day first, so that each day looks back on those after it
+    later = Window.partitionBy(*LOT).orderBy(F.desc("day")).rowsBetween(Window.unboundedPreceding, -1)
+    failed_on = F.min(F.when(F.col("failed"), F.col("day"))).over(later)
+    return (days.withColumns({"failed_on": failed_on, "last_on": F.max("day").over(later)})
+            .where("last_on is not null")
+            .select(F.explode("treatments").alias("treatment"),
+                    F.date_diff(F.coalesce("failed_on", "last_on"), "day").alias("days"),
+                    F.col("failed_on").isNotNull().alias("failed")))
+
+
+def survival(lengths: DataFrame) -> DataFrame:
+    """The share of treatments still good after so many days, by the product-limit estimate.
+
+    Lengths are counted before they are put in order, so a window holds a row per length at most.
+    """
+    counts = lengths.groupBy("treatment", "days").agg(
+        F.count("*").alias("ended"), F.count_if("failed").alias("failed"))
+    by_kind = Window.partitionBy("treatment")
+    at_risk = F.sum("ended").over(by_kind.orderBy(F.desc("days")))
+    surviving = F.product(1 - F.col("failed") / F.col("at_risk")).over(by_kind.orderBy("days"))
+    return (counts.withColumn("at_risk", at_risk).where("failed > 0")
+            .select("treatment", "days", "at_risk", "failed", surviving.alias("surviving")))
+
+
+def treatment_durability(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each kind of treatment, the share of treated lots that hasn't failed again after so many days."""
+    return survival(treatment_lengths(read_table(spark, data_dir, "inspections"),
+                                      read_table(spark, data_dir, "inspection_lots")))
+
+
 def _visits(spark: SparkSession, data_dir: str) -> DataFrame:
     return visits(read_table(spark, data_dir, "inspections"), read_table(spark, data_dir, "inspection_lots"))
 

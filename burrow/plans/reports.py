@@ -8,6 +8,7 @@ from pyspark.sql.window import Window
 
 from burrow.functions.outcomes import BOROUGHS, percent_rate
 from burrow.operators import gold
+from burrow.operators.landed_schema import fields_by_day, schema_changes
 from burrow.operators.validate import annotate
 from burrow.schemas import INSPECTIONS
 from burrow.session import checkpoint_root
@@ -99,6 +100,12 @@ def landed_field_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
     return L.field_inventory(read_table(spark, data_dir, "landed_files"))
 
 
+def landed_schema_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fields of landed records that appeared, vanished or changed type since the landing day before."""
+    checkpoint_root(spark)
+    return schema_changes(fields_by_day(read_table(spark, data_dir, "landed_files")).checkpoint())
+
+
 def bronze_partition_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
     """Files, records, malformed files and off-day records per bronze date partition."""
     lf = read_table(spark, data_dir, "landed_files").select("file_path", "body")

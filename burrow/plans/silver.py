@@ -21,7 +21,8 @@ from burrow.functions.jsontext import WHOLE_BODY, element_texts
 from burrow.operators import gold
 from burrow.operators.joins import new_objects, rows_with_keys
 from burrow.operators.merge import greatest_id, merge_arrivals, merge_into_table, merge_newer_wins
-from burrow.operators.validate import CLEAN_COLUMNS, annotate, clean, clean_expressions, reject_reason
+from burrow.operators.validate import (CLEAN_COLUMNS, annotate, clean, clean_expressions, reject_reason,
+                                       repairable, repaired_expressions)
 from burrow.schemas import INSPECTIONS, PROCESSED_FILES, REJECTS, SILVER_FIELDS
 from burrow.session import checkpoint_root, work_dir
 from burrow.sources import months
@@ -44,20 +45,22 @@ def waiting_files(landed: DataFrame, log: DataFrame | None) -> DataFrame:
     return new_objects(landed, log)
 
 
-def annotated_elements(landed: DataFrame) -> DataFrame:
+def annotated_elements(landed: DataFrame, repair: bool = False) -> DataFrame:
     """Every element and malformed body of ``landed``, judged and cleaned, checkpointed once.
 
     Columns: any extra columns of ``landed``, ``file_path, pos, element_type, error_fields,
-    accepted`` and the thirteen cleaned fields (null unless accepted, but for the id).  The
+    accepted`` and the thirteen cleaned fields (null unless accepted, but for the id).  With
+    ``repair``, rejected records that can be repaired have their repaired fields too.  The
     VARIANT values themselves are not checkpointed.
     """
     extra = [c for c in landed.columns if c not in ("file_path", "body", "landed_at")]
     el = scan_elements(landed, keep_malformed=True)
     ann = annotate(el.where(F.col("pos").isNotNull()))
-    cleaned = clean_expressions()
+    cleaned = repaired_expressions() if repair else clean_expressions()
+    usable = F.col("accepted") | repairable(F.col("error_fields")) if repair else F.col("accepted")
     ok = ann.select(
         *extra, "file_path", "pos", "element_type", "error_fields", "accepted",
-        *[(cleaned[n] if n == "socrata_id" else F.when(F.col("accepted"), cleaned[n])).alias(n)
+        *[(cleaned[n] if n == "socrata_id" else F.when(usable, cleaned[n])).alias(n)
           for n in CLEAN_COLUMNS])
     bad = (el.where(F.col("pos").isNull())
            .select(*extra, "file_path", "pos", "element_type",

@@ -11,10 +11,12 @@ from burrow.functions.numbers import clean_coordinate_text
 from burrow.functions.text import clean_zip_text, strip_ws
 from burrow.functions.times import parse_iso_text
 from burrow.operators.joins import rows_without_keys
-from burrow.operators.validate import COORD_FIELDS, DATE_FIELDS, TEXT_FIELDS, parse_time, reject_reason
+from burrow.operators.merge import merge_newer_wins
+from burrow.operators.validate import (COORD_FIELDS, DATE_FIELDS, TEXT_FIELDS, parse_time, reject_reason,
+                                       repairable)
 from burrow.plans.silver import (LOG, SILVER, annotated_elements, merge_by_month, rejects, seeded_store,
                                  write_quarantine)
-from burrow.schemas import INSPECTIONS
+from burrow.schemas import INSPECTIONS, SILVER_FIELDS
 from burrow.session import work_dir
 from burrow.sources.landed import record_id, spread
 from burrow.sources.tables import read_table
@@ -74,6 +76,39 @@ def lost_inspections(spark: SparkSession, data_dir: str) -> DataFrame:
     return lost.withColumnRenamed("socrata_id", "record_id")
 
 
+def repaired_records(judged: DataFrame, stored: DataFrame) -> DataFrame:
+    """One repaired record for each id that is neither stored nor accepted in any landed file.
+
+    ``judged`` comes from ``annotated_elements(..., repair=True)``.  Of several records of one id,
+    the merge's rule chooses.  Columns: the cleaned fields, ``repaired`` (the cleared or mended
+    fields), ``from_file`` and ``from_pos``.
+    """
+    refused = judged.where(~F.col("accepted") & repairable(F.col("error_fields")))
+    lost = rows_without_keys(refused, judged.where("accepted").select("socrata_id"), "socrata_id")
+    lost = rows_without_keys(lost, stored.select("socrata_id"), "socrata_id")
+    fields = [*SILVER_FIELDS, "repaired"]
+    versions = lost.withColumnRenamed("error_fields", "repaired").select("file_path", "pos", *fields)
+    return merge_newer_wins(None, versions, fields).select(*fields, "from_file", "from_pos")
+
+
+def repair_lost_inspections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Insert the inspections that validation lost, with only their failing fields cleared.
+
+    Rows that are stored stay as they are.  All rejected records but the repairable ones of saved
+    inspections are quarantined with their reason.  A second run finds nothing left to repair.
+    """
+    store = seeded_store(spark, data_dir, "repair-lost")
+    landed = read_table(spark, data_dir, "landed_files").select("file_path", "body")
+    judged = annotated_elements(landed, repair=True)
+    repaired = repaired_records(judged, store.read(SILVER, INSPECTIONS)).checkpoint()
+    saved = judged.where(repairable(F.col("error_fields"))).join(repaired, "socrata_id", "left_semi")
+    open_rejects = judged.where(~F.col("accepted")).join(saved.select("file_path", "pos"), ["file_path", "pos"], "left_anti")
+    write_quarantine(rejects(open_rejects, landed), f"{store.root}/quarantine")
+    arriving = repaired.withColumnsRenamed({"from_file": "file_path", "from_pos": "pos"})
+    store.commit({SILVER: merge_by_month(store, arriving), LOG: store.path(LOG)})
+    return repaired
+
+
 def compact_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
     """All landed records as one table, partitioned by the day each was created on.
 

@@ -73,3 +73,25 @@ def test_lots_by_period_are_near_the_exact_number(spark, data_dir):
            for r in locations.lots_inspected_by_period(spark, data_dir).collect()}
     assert {k: r.inspections for k, r in got.items()} == n
     assert all(abs(r.lots - len(exact[k])) <= 0.05 * len(exact[k]) for k, r in got.items())
+
+
+def test_treatment_durability(spark, data_dir):
+    lengths = defaultdict(list)
+    for days in visits_by_lot(spark, data_dir).values():
+        for day, results in days.items():
+            later = sorted(d for d in days if d > day)
+            failed = [d for d in later if days[d] & FAILED]
+            for kind in results & {"Bait applied", "Stoppage done", "Cleanup done"}:
+                if later:
+                    lengths[kind].append((((failed or later[-1:])[0] - day).days, bool(failed)))
+    expected = {}
+    for kind, ends in lengths.items():
+        surviving = 1.0
+        for days in sorted({n for n, failed in ends if failed}):
+            at_risk, failed = sum(n >= days for n, _ in ends), sum(e == (days, True) for e in ends)
+            surviving *= 1 - failed / at_risk
+            expected[kind, days] = (at_risk, failed, surviving)
+    rows = locations.treatment_durability(spark, data_dir).collect()
+    got = {(r.treatment, r.days): (r.at_risk, r.failed, r.surviving) for r in rows}
+    assert len(rows) == len(got) > 0 and got.keys() == expected.keys()
+    assert all(got[k][:2] == v[:2] and abs(got[k][2] - v[2]) < 1e-9 for k, v in expected.items())

@@ -96,3 +96,36 @@ def test_compact_bronze(spark, data_dir):
     rows = upkeep.compact_bronze(spark, data_dir).collect()
     assert len(rows) == len(expected)
     assert {(r.file_path, r.pos): (r.created_on, r.record_id, json.loads(r.record)) for r in rows} == expected
+
+
+def test_repair_lost_inspections(spark, data_dir):
+    known = {r[0] for r in read_table(spark, data_dir, "inspections").select("socrata_id").collect()}
+    arrivals = []
+    for path, pos, element in landed_elements(spark, data_dir):
+        errors, cleaned = brute.check_element(element)
+        if cleaned:
+            known.add(cleaned["socrata_id"])
+        elif not set(errors) & {"element", "socrata_id", "created_at", "updated_at"}:
+            mended = brute.check_element({k: v for k, v in element.items() if k not in errors})[1]
+            number = element.get("zip_code")
+            if type(number) is int and 1 <= number <= 99999:
+                mended["zip_code"] = f"{number:05d}"
+            arrivals.append((mended["socrata_id"], mended["updated_at"], (mended, tuple(errors), path, pos)))
+    chosen = brute.fold(a for a in arrivals if a[0] not in known)
+    rows = upkeep.repair_lost_inspections(spark, data_dir).collect()
+    assert len(rows) == len(chosen) > 0
+    for r in rows:
+        mended, errors, path, pos = chosen[r.socrata_id][1]
+        assert (tuple(r.repaired), r.from_file, r.from_pos) == (errors, path, pos)
+        assert {n: norm(r[n]) for n in SILVER_FIELDS} == {n: norm(mended[n]) for n in SILVER_FIELDS}
+
+
+def test_a_second_repair_finds_nothing(spark):
+    # made-up record: its result is a number
+    body = '[{":id":"a",":created_at":"2026-01-02",":updated_at":"2026-01-02","zip_code":451,"result":7}]'
+    judged = silver.annotated_elements(
+        spark.createDataFrame([("f", body)], "file_path string, body string"), repair=True)
+    stored = spark.createDataFrame([("b",)], "socrata_id string")
+    saved = upkeep.repaired_records(judged, stored)
+    assert [(r.zip_code, r.result, r.repaired) for r in saved.collect()] == [("00451", None, ["result", "zip_code"])]
+    assert upkeep.repaired_records(judged, stored.union(saved.select("socrata_id"))).count() == 0
