@@ -114,15 +114,17 @@ def phrases_per_symbol(tables: list[np.ndarray], data: np.ndarray, offsets: np.n
 
 
 def labelled_sample(labelled: DataFrame) -> dict[str, list[str]]:
-    """Excerpts of about ``SAMPLE_DOCS`` documents of each language, drawn by a hash.
+    """Excerpts of about ``SAMPLE_DOCS`` different texts of each language, drawn by a hash.
+
+    Texts are counted once however often they repeat, so no language is missed.
 
     An excerpt starts at a place that the hash picks, so long texts are not judged by their
     openings.
     """
     draw = F.xxhash64("text")
     usable = labelled.where(F.col("lang").isNotNull() & F.col("text").rlike(_LETTER))
-    sizes = usable.groupBy("lang").agg(F.count("*").alias("docs"))
-    share = F.pmod(draw, F.lit(1 << 20)) * F.col("docs") < F.lit(SAMPLE_DOCS << 20)
+    sizes = usable.select("lang", draw.alias("draw")).distinct().groupBy("lang").agg(F.count("*").alias("texts"))
+    share = F.pmod(draw, F.lit(1 << 20)) * F.col("texts") < F.lit(SAMPLE_DOCS << 20)
     room = F.greatest(F.length("text") - EXCERPT_CHARS, F.lit(0)) + 1
     begin = (F.pmod(F.shiftright(draw, 20), room) + 1).cast("int")
     rows = (usable.join(F.broadcast(sizes), "lang").where(share)  # a row per language

@@ -17,8 +17,10 @@ from pyspark.sql import functions as F
 MARGINS = ("source", "lang", "topic")
 #: Default targets are the actual shares to this power: below 1 it evens them out.
 EVENNESS = 0.7
-#: Share of all tokens that the sample aims at.
+#: Share of all tokens that the sample keeps at most.
 KEEP = 0.8
+#: How far a share may end from its target; the sample is as large as this allows.
+TOLERANCE = 0.005
 ROUNDS = 200
 #: Combinations that are raked on the driver at most; more is an error.
 MAX_CELLS = 1_000_000
@@ -52,6 +54,33 @@ def rake(tokens: np.ndarray, codes: list[np.ndarray], shares: list[np.ndarray],
     return p
 
 
+def largest_mix(tokens: np.ndarray, codes: list[np.ndarray], shares: list[np.ndarray], keep: float
+                ) -> np.ndarray:
+    """:func:`rake` at the greatest kept share, up to ``keep``, that still meets the targets.
+
+    A rare category can't supply its share of a large sample.  Targets that no sample meets, such
+    as margins that contradict each other, are met as closely as a very small one would.
+    """
+    def attempt(kept: float) -> tuple[np.ndarray, float]:
+        p = rake(tokens, codes, shares, kept)
+        total = max((p * tokens).sum(), 1e-300)
+        return p, max(np.abs(np.bincount(c, p * tokens, len(s)) / total - s).max() for c, s in zip(codes, shares))
+
+    low, high = keep / (1 << 20), keep
+    best, least = attempt(low)
+    p, off = attempt(high)
+    if off <= least + TOLERANCE:
+        return p
+    while high / low > 1.01:
+        middle = (low * high) ** 0.5
+        p, off = attempt(middle)
+        if off <= least + TOLERANCE:
+            low, best = middle, p
+        else:
+            high = middle
+    return best
+
+
 def mixing_probabilities(cells: pa.Table, targets: Mapping[str, Mapping], keep: float) -> np.ndarray:
     tokens = cells["tokens"].to_numpy().astype(float)
     codes, shares = [], []
@@ -64,7 +93,7 @@ def mixing_probabilities(cells: pa.Table, targets: Mapping[str, Mapping], keep:
             share = np.bincount(code, tokens) ** EVENNESS
         codes.append(code)
         shares.append(share / max(share.sum(), 1e-300))
-    return rake(tokens, codes, shares, keep) if len(tokens) else tokens
+    return largest_mix(tokens, codes, shares, keep) if tokens.sum() else np.full(len(tokens), min(keep, 1.0))
 
 
 def mix_sources(docs: DataFrame, topic: Column | None = None,
@@ -75,7 +104,8 @@ def mix_sources(docs: DataFrame, topic: Column | None = None,
     ``docs`` has doc_id, text, source and lang; ``topic`` defaults to the text's form.
     ``targets`` gives weights for the values of "source", "lang" or "topic"; a value without a
     weight is left out, and a margin without weights gets its actual shares, evened out.
-    ``keep`` is the share of all tokens to aim at.  Tokens are blanks plus one.
+    ``keep`` is the share of all tokens to keep at most; less is kept where the targets need it.
+    Tokens are blanks plus one.
 
     A null source, language or topic is a value of its own.  Null texts have no tokens and
     follow their combination.  A document's draw depends on its id and ``seed`` alone, so
@@ -95,7 +125,9 @@ def mix_sources(docs: DataFrame, topic: Column | None = None,
     rates = docs.sparkSession.createDataFrame(pa.table(
         [*(cells[m].cast(pa.string()) for m in MARGINS), p], names=[*names, "probability"]),
         ", ".join(f"{n} string" for n in names) + ", probability double")
-    same = [F.col(m).cast("string").eqNullSafe(F.col(n)) for m, n in zip(MARGINS, names)]
+    marked = marked.drop("probability")
+    same = [marked[m].cast("string").eqNullSafe(rates[n]) for m, n in zip(MARGINS, names)]
     draw = F.pmod(F.xxhash64("doc_id", F.lit(seed)), F.lit(1 << 40)) / (1 << 40)
-    return (marked.drop("probability").join(F.broadcast(rates), same).where(draw < F.col("probability"))
-            .drop(*names))
+    # by table, since ``docs`` may have columns of the same names
+    return (marked.join(F.broadcast(rates), same).where(draw < rates["probability"])
+            .drop(*(rates[n] for n in names)))

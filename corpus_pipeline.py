@@ -2,6 +2,9 @@
 
 Each stage is written as Parquet and read again by the next, so a run can be resumed from the
 last stage that was written, and no stage computes an earlier one twice.
+
+Every stage takes null values in any column, and an empty table gives an empty one.  Rows that
+repeat a document are kept or dropped together by the first stage; the second leaves one of them.
 """
 
 from __future__ import annotations
@@ -14,7 +17,7 @@ from burrow.session import work_dir
 
 
 def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the documents that pass the quality rules."""
+    """Keep the documents that pass the quality rules; those without text don't."""
     kept = perplexity.judge_quality(docs).where("kept").select("doc_id").distinct()
     return docs.join(kept, "doc_id", "left_semi")
 
@@ -37,8 +40,12 @@ def source_mixing(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def shard_assignment(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give every document its shard and its place there."""
-    return sharding.assign_shards(docs)
+    """Give every document, with its text, its size, its shard and its place there.
+
+    A column of ``docs`` named like one of the new ones is replaced.
+    """
+    placed = sharding.assign_shards(docs).drop("text_crc32")
+    return docs.drop(*(c for c in placed.columns if c != "doc_id")).join(placed, "doc_id")
 
 
 STAGES = [

@@ -142,6 +142,36 @@ def test_mixing_meets_reachable_targets():
     assert kept[[0, 2]].sum() / kept.sum() == pytest.approx(0.7, abs=1e-6)
 
 
+def test_mixing_takes_no_more_than_a_rare_category_allows():
+    tokens, codes, even = np.array([9000.0, 1000]), [np.array([0, 1])], [np.array([0.5, 0.5])]
+    kept = mixing.largest_mix(tokens, codes, even, 0.8) * tokens
+    assert kept[1] == 1000 and 0.49 < kept[1] / kept.sum() < 0.5
+    # the two margins contradict each other
+    p = mixing.largest_mix(tokens, codes * 2, [np.array([0.5, 0.5]), np.array([0.9, 0.1])], 0.8)
+    assert 0 < p.min() and p.max() <= 1
+
+
+def test_mixing_expects_its_default_targets(spark, data_root):
+    docs = spark.read.parquet(f"{data_root}/sf0.1/documents.parquet")
+    cells = (docs.withColumn("topic", mixing.text_form(F.col("text"))).groupBy(*mixing.MARGINS)
+             .agg(F.sum(F.length("text")).alias("tokens")).fillna(0, ["tokens"]).toArrow())
+    table = cells.to_pandas()
+    table["kept"] = table.tokens * mixing.mixing_probabilities(cells.combine_chunks(), {}, mixing.KEEP)
+    for margin in mixing.MARGINS:
+        sums = table.groupby(margin, dropna=False)[["tokens", "kept"]].sum()
+        target = sums.tokens ** mixing.EVENNESS
+        assert abs(sums.kept / sums.kept.sum() - target / target.sum()).max() < 0.01
+    assert table.kept.sum() > 0.2 * table.tokens.sum()
+
+
+def test_mixing_keeps_clashing_columns(spark):
+    table = docs_table(spark, [" ".join(words(i, 40)) for i in range(300)]).withColumns(
+        {"cell_source": F.lit(1), "Cell_lang": F.lit(2), "probability": F.lit(3)})
+    mixed = mixing.mix_sources(table)
+    assert mixed.count() > 50 and mixed.columns.count("probability") == 1
+    assert {(r[0], r[1]) for r in mixed.select("cell_source", "Cell_lang").collect()} == {(1, 2)}
+
+
 def test_mixing_keeps_columns_and_odd_rows(spark):
     texts = ODD + [" ".join(words(i, 40)) for i in range(300)]
     table = docs_table(spark, texts)
@@ -343,6 +373,14 @@ def test_language_accuracy_on_held_out_documents(spark, data_root):
     assert [(r.lang_pred, r.score) for r in odd] == [("und", 0.0)] * 3
 
 
+def test_repeated_texts_do_not_cost_a_language(spark):
+    texts = {"fr": ["le chat dort sur la chaise", "il pleut sur la ville", "nous allons au marché"],
+             "en": [" ".join(words(i, 20)) for i in range(400)]}
+    rows = [(t, "en") for t in texts["en"]] + [(t, "fr") for t in texts["fr"]] * 1500
+    sample = language_id.labelled_sample(spark.createDataFrame(rows, "text string, lang string"))
+    assert set(sample["fr"]) == set(texts["fr"]) and 100 < len(sample["en"]) < 300
+
+
 def test_leaks_with_changed_numbers_and_names(spark):
     item = ("A train leaves the old station at 9 and meets Tom after 30 km while the other train, which "
             "left at 9 too, has gone 45 km along the river")
