@@ -17,7 +17,7 @@ from burrow.operators.validate import (COORD_FIELDS, DATE_FIELDS, TEXT_FIELDS, p
 from burrow.plans.silver import (LOG, SILVER, annotated_elements, merge_by_month, rejects, seeded_store,
                                  write_quarantine)
 from burrow.schemas import INSPECTIONS, SILVER_FIELDS
-from burrow.session import work_dir
+from burrow.session import small_batches, work_dir
 from burrow.sources.landed import record_id, spread
 from burrow.sources.tables import read_table
 
@@ -122,8 +122,9 @@ def compact_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
                .where(F.col("record").startswith("{"))
                .withColumn("element", F.try_parse_json("record")))
     created = F.coalesce(jsonv.field(F.col("element"), ":created_at"), jsonv.field(F.col("element"), "created_at"))
-    (records.select("file_path", "pos", F.to_date(parse_time(created)).alias("created_on"),
-                    record_id(F.col("element")).alias("record_id"), "record")
-     .hint("rebalance", "created_on").write.partitionBy("created_on").parquet(path))
+    with small_batches(spark):
+        (records.select("file_path", "pos", F.to_date(parse_time(created)).alias("created_on"),
+                        record_id(F.col("element")).alias("record_id"), "record")
+         .hint("rebalance", "created_on").write.partitionBy("created_on").parquet(path))
     return (spark.read.schema("file_path string, pos int, record_id string, record string, created_on date")
             .parquet(path).select("file_path", "pos", "created_on", "record_id", "record"))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from burrow.functions.jsontext import element_texts
 from burrow.plans import silver, upkeep
 from burrow.schemas import SILVER_FIELDS
-from burrow.session import work_dir
+from burrow.session import small_batches, work_dir
 from burrow.sources.tables import read_table
 from tests import brute
 from tests.compare import norm, rows_of_spark
@@ -35,6 +35,13 @@ def test_element_texts_are_exact(spark):
                     '{"a":1,"a":2}'], [], None, None, None, None, None, None, ["9" * 5000]]
 
 
+def test_large_texts_reach_python_in_small_batches(spark):
+    rows_in_batch = F.pandas_udf(lambda texts: texts.map(lambda _: len(texts)), "long")
+    texts = spark.range(40, numPartitions=1).select(F.repeat(F.lit("x"), F.lit(1_000_000)).alias("text"))
+    with small_batches(spark):
+        assert max(r[0] for r in texts.select(rows_in_batch("text")).collect()) <= 5
+
+
 def test_rejects_keep_their_text(spark):
     # made-up records: the first lacks its times, the second body is cut off
     first, cut = '{"z":1.50,  ":id":"a"}', '[{"a":'
