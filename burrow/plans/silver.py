@@ -24,7 +24,7 @@ from burrow.operators.merge import greatest_id, merge_arrivals, merge_into_table
 from burrow.operators.validate import (CLEAN_COLUMNS, annotate, clean, clean_expressions, reject_reason,
                                        repairable, repaired_expressions)
 from burrow.schemas import INSPECTIONS, PROCESSED_FILES, REJECTS, SILVER_FIELDS
-from burrow.session import checkpoint_root, work_dir
+from burrow.session import checkpoint_root, small_batches, work_dir
 from burrow.sources import months
 from burrow.sources.landed import scan_elements
 from burrow.sources.store import TableStore
@@ -112,8 +112,9 @@ def read_quarantine(spark: SparkSession, root: str) -> DataFrame:
 
 def write_quarantine(rej: DataFrame, root: str) -> None:
     """Rejects as JSON, one folder per source file; files without rejects get nothing."""
-    (rej.repartition("source_file").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .option("ignoreNullFields", "false").partitionBy("source_file").json(root))
+    with small_batches(rej.sparkSession):
+        (rej.repartition("source_file").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .option("ignoreNullFields", "false").partitionBy("source_file").json(root))
 
 
 def seeded_store(spark: SparkSession, data_dir: str, label: str) -> TableStore:
