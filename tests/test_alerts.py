@@ -1,5 +1,7 @@
 """Alerts for newly failed inspections, against a plain fold over the arriving records."""
 
+from pyspark.sql import functions as F
+
 from burrow.operators.validate import clean_records
 from burrow.session import work_dir
 from burrow.sources.tables import read_table
@@ -31,3 +33,16 @@ def test_alerts_survive_restarts(spark, small_dir):
         alerts.run_failure_alerts(jobs.landed_object_stream(spark, f"{root}/inbox"), stored, f"{root}/out", f"{root}/state")
     rows = spark.read.schema(alerts.ALERTS).parquet(f"{root}/out").collect()
     assert len(rows) == len(expected) > 0 and {tuple(r) for r in rows} == expected
+
+
+def test_state_is_kept_only_for_arriving_inspections(spark, small_dir):
+    stored, root = read_table(spark, small_dir, "inspections"), work_dir(spark, "test-alert-state")
+    # a made-up record
+    body = '[{":id": "new", ":created_at": "2026-01-01", ":updated_at": "2026-01-02", "result": "Failed for Rat Act"}]'
+    landed = read_table(spark, small_dir, "landed_files").limit(1).withColumns(
+        {"file_path": F.lit("a.json"), "body": F.lit(body)})
+    landed.write.parquet(f"{root}/inbox")
+    query = alerts.run_failure_alerts(
+        jobs.landed_object_stream(spark, f"{root}/inbox"), stored, f"{root}/out", f"{root}/state")
+    assert sum(p.stateOperators[0].numRowsUpdated for p in query.recentProgress) == 1 < stored.count()
+    assert [r.socrata_id for r in spark.read.schema(alerts.ALERTS).parquet(f"{root}/out").collect()] == ["new"]
