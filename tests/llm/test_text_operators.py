@@ -308,9 +308,9 @@ def test_kneser_ney_probabilities_sum_to_one():
     (_, data, offsets), = ta.slices(pa.array(["the cat sat on the mat", "the dog sat", "a cat, a dog"]))
     codes, _ = perplexity.ngram_codes(data, offsets)
     model = perplexity.fit(*np.unique(codes, return_counts=True))
-    histories = [int(codes[k]) >> 6 << 6 for k in (3, 7, 20)] + [(63 << 18) | (5 << 12) | (9 << 6)]
+    histories = [int(codes[k]) >> 8 << 8 for k in (3, 7, 20)] + [int.from_bytes(b"zq~9\0")]
     for history in histories:
-        every = np.arange(history, history + perplexity.SYMBOLS, dtype=np.uint32)
+        every = np.arange(history, history + perplexity.SYMBOLS, dtype=np.uint64)
         assert np.exp(perplexity.log_probabilities(model, every)).sum() == pytest.approx(1, abs=1e-3)
 
 
@@ -333,6 +333,24 @@ def test_quality_measures_equal_plain_python(spark):
     assert sum(r.kept for r in got.values()) >= 35
 
 
+def test_signs_stuck_to_words_are_rejected(spark):
+    """Made-up texts: the noisy ones differ only in the signs behind most of their words."""
+    r = random.Random(5)
+    plain = [words(i, 150) for i in range(120)]
+    noisy = [[w + r.choice(["&&&", "***", "$$$", "%%%", "###"]) if r.random() < 0.8 else w for w in words(500 + i, 150)]
+             for i in range(8)]
+    got = {x.doc_id: x for x in perplexity.judge_quality(docs_table(spark, [" ".join(t) for t in plain + noisy])).collect()}
+    assert not any(x.base_failed for x in got.values())
+    assert not any(got[i].kept for i in range(120, 128))
+    assert sum(got[i].kept for i in range(120)) >= 116
+
+
+def test_symbols_are_not_merged():
+    (_, data, offsets), = ta.slices(pa.array(["a#", "a*", "A#", "\u00e9#", "\u0109#"]))
+    codes, _ = perplexity.ngram_codes(data, offsets)
+    assert len(set(codes[offsets[1:] - 1].tolist())) == 5
+
+
 def test_copied_junk_does_not_widen_the_bands(spark):
     r = random.Random(3)
     normal = [" ".join(r.choice(["lo", "ran", "ti", "mes"]) + r.choice(["na", "der", "sol", "e", "ing"])
