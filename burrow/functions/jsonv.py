@@ -24,7 +24,11 @@ def field(v: Column, key: str) -> Column:
 
 def kind(v: Column) -> Column:
     """JSON kind of a variant: string, number, boolean, null, object or array; null if absent."""
-    t = F.schema_of_variant(v)
+    return kind_of(v, F.schema_of_variant(v))
+
+
+def kind_of(v: Column, t: Column) -> Column:
+    """:func:`kind` of a variant whose type ``t`` is known, as ``schema_of_variant`` names it."""
     return (
         F.when(v.isNull(), F.lit(None).cast("string"))
         .when(t == "STRING", "string")

@@ -78,12 +78,13 @@ def parse_coordinate(v: Column, k: Column | None = None) -> Column:
 def annotate(elements: DataFrame) -> DataFrame:
     """Add ``error_fields`` (sorted; empty when accepted), ``accepted`` and per-field helpers.
 
-    Evaluated in stages -- field extraction, JSON kinds, time parsing, verdict -- so each
+    Evaluated in stages -- field extraction, JSON types and kinds, time parsing, verdict -- so each
     variant lookup and each parse runs once per element.
     """
     el = F.col("element")
     staged = elements.withColumns({f"__v_{n}": c for n, c in _raw_fields(el).items()})
-    staged = staged.withColumns({f"__k_{n}": jsonv.kind(_v(n)) for n in ALL_FIELDS})
+    staged = staged.withColumns({f"__s_{n}": F.schema_of_variant(_v(n)) for n in ALL_FIELDS})
+    staged = staged.withColumns({f"__k_{n}": jsonv.kind_of(_v(n), F.col(f"__s_{n}")) for n in ALL_FIELDS})
     staged = staged.withColumns({f"__t_{n}": parse_time(_v(n), _k(n)) for n in TIME_FIELDS})
     checks = [("socrata_id", _k("socrata_id").isNull() | (_k("socrata_id") != "string"))]
     for n in ("created_at", "updated_at"):

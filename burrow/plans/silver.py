@@ -54,18 +54,15 @@ def annotated_elements(landed: DataFrame, repair: bool = False) -> DataFrame:
     VARIANT values themselves are not checkpointed.
     """
     extra = [c for c in landed.columns if c not in ("file_path", "body", "landed_at")]
-    el = scan_elements(landed, keep_malformed=True)
-    ann = annotate(el.where(F.col("pos").isNotNull()))
+    ann = annotate(scan_elements(landed, keep_malformed=True))
     cleaned = repaired_expressions() if repair else clean_expressions()
     usable = F.col("accepted") | repairable(F.col("error_fields")) if repair else F.col("accepted")
-    ok = ann.select(
-        *extra, "file_path", "pos", "element_type", "error_fields", "accepted",
+    # malformed bodies go the same way as records, so that no body is parsed twice
+    errors = F.when(F.col("pos").isNull(), F.array(F.lit("file"))).otherwise(F.col("error_fields"))
+    return ann.select(
+        *extra, "file_path", "pos", "element_type", errors.alias("error_fields"), "accepted",
         *[(cleaned[n] if n == "socrata_id" else F.when(usable, cleaned[n])).alias(n)
-          for n in CLEAN_COLUMNS])
-    bad = (el.where(F.col("pos").isNull())
-           .select(*extra, "file_path", "pos", "element_type",
-                   F.array(F.lit("file")).alias("error_fields"), F.lit(False).alias("accepted")))
-    return ok.unionByName(bad, allowMissingColumns=True).checkpoint(eager=True)
+          for n in CLEAN_COLUMNS]).checkpoint(eager=True)
 
 
 def accepted_records(annotated: DataFrame, keep: list[str] = ()) -> DataFrame:
@@ -111,9 +108,14 @@ def read_quarantine(spark: SparkSession, root: str) -> DataFrame:
 
 
 def write_quarantine(rej: DataFrame, root: str) -> None:
-    """Rejects as JSON, one folder per source file; files without rejects get nothing."""
+    """Rejects as JSON, one folder per source file; files without rejects get nothing.
+
+    Opening a folder takes far longer than filling it.  The number of tasks is given, so that Spark
+    doesn't join small partitions and leave all folders to one task.
+    """
+    tasks = 4 * rej.sparkSession.sparkContext.defaultParallelism
     with small_batches(rej.sparkSession):
-        (rej.repartition("source_file").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        (rej.repartition(tasks, "source_file").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .option("ignoreNullFields", "false").partitionBy("source_file").json(root))
 
 

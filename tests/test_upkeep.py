@@ -54,6 +54,30 @@ def test_rejects_keep_their_text(spark):
     assert rows[0]._error == "created_at: missing or not a valid time; updated_at: missing or not a valid time"
 
 
+def test_rejects_are_written_by_several_tasks(spark):
+    landed = spark.createDataFrame([(f"f{i}", "cut off") for i in range(40)], "file_path string, body string")
+    root = work_dir(spark, "test-reject-tasks")
+    silver.write_quarantine(silver.rejects(silver.annotated_elements(landed), landed), root)
+    files = [r[0].rsplit("/", 1)[1] for r in silver.read_quarantine(spark, root).select("_metadata.file_path").collect()]
+    assert len(files) == 40 and len({name.split("-")[1] for name in files}) > 1
+
+
+def test_each_body_is_parsed_once(spark):
+    read = spark.sparkContext.accumulator(0)
+
+    def count(bodies):
+        for batch in bodies:
+            read.add(batch.num_rows)
+            yield batch
+
+    # made-up bodies, half of them cut off
+    landed = spark.createDataFrame([(f"f{i}", "[{}]" if i % 2 else "[{") for i in range(10)], "file_path string, body string")
+    judged = silver.annotated_elements(landed.mapInArrow(count, landed.schema))
+    assert read.value == 10
+    assert sorted((r.pos, *r.error_fields) for r in judged.where("pos is null").collect()) == [(None, "file")] * 5
+    assert judged.where("not accepted").count() == 10
+
+
 def test_files_in_arrival_order_equal_the_load(spark, data_dir):
     load = silver.load_bronze_to_silver(spark, data_dir).select(*SILVER_FIELDS)
     fold = silver.apply_files_in_arrival_order(spark, data_dir)
