@@ -15,6 +15,9 @@ ISO_TIMESTAMP = (
     r"(?:[Tt ]([0-9]{2}:[0-9]{2}(?::[0-9]{2}(?:\.[0-9]+)?)?)([Zz]|[+-](?:[01][0-9]|2[0-3])(?::?[0-5][0-9])?)?)?\z"
 )
 
+#: The usual forms, which Spark's own cast reads once a ``Z`` is taken off.
+PLAIN_TIMESTAMP = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}(?:[T ][0-9]{2}:[0-9]{2}:[0-9]{2}(?:\.[0-9]{1,6})?[Zz]?)?\z"
+
 
 def _epoch() -> Column:
     return F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
@@ -33,7 +36,8 @@ def parse_iso_text(c: Column) -> Column:
     sign = F.when(F.substring(zone, 1, 1) == "-", F.lit(-1)).otherwise(F.lit(1))
     offset_s = F.when(zone.rlike("^[+-]"), sign * (hh * 3600 + mm * 60)).otherwise(F.lit(0))
     utc = F.timestamp_add("SECOND", -offset_s, local_ts)
-    return F.when(c.rlike(ISO_TIMESTAMP), utc)
+    plain = F.rtrim(c, F.lit("Zz")).try_cast("timestamp_ntz")
+    return F.when(c.rlike(PLAIN_TIMESTAMP), plain).when(c.rlike(ISO_TIMESTAMP), utc)
 
 
 def from_epoch_seconds(n: Column) -> Column:

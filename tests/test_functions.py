@@ -80,3 +80,13 @@ def test_iso_z_text_round_trips(spark):
     back = [r[0] for r in spark.createDataFrame([(t,) for t in text], "t string")
             .select(parse_iso_text(F.col("t"))).collect()]
     assert back == vals
+
+
+def test_usual_times_equal_their_other_forms(spark):
+    """The same moment written with an offset of zero takes the general way."""
+    usual = ["2026-03-05T01:02:03.123", "2026-03-05T01:02:03.5Z", "2026-03-05 23:59:59z", "2026-02-30T00:00:00Z", "0001-01-01T00:00:00",
+             "2026-03-05T24:00:00Z", "2026-03-05T12:61:00", "9999-12-31T23:59:59.999999"]
+    rows = spark.createDataFrame([(x, x.rstrip("Zz") + "+00:00") for x in usual], "a string, b string")
+    got = rows.select(parse_iso_text(F.col("a")).alias("a"), parse_iso_text(F.col("b")).alias("b")).collect()
+    assert [r.a for r in got] == [r.b for r in got]
+    assert [r.a is None for r in got] == [False, False, False, True, False, True, True, False]
