@@ -22,9 +22,22 @@ def field(v: Column, key: str) -> Column:
     return F.try_variant_get(v, key_path(key), "variant")
 
 
+def fields(v: Column, keys: list[str]) -> Column:
+    """A struct of the values under ``keys``, as :func:`field` gives them, found in one pass.
+
+    Null when the value isn't an object.
+    """
+    names = ", ".join(f"`{k}`: variant" for k in keys)
+    return F.try_variant_get(v, "$", f"struct<{names}>")
+
+
 def kind(v: Column) -> Column:
-    """JSON kind of a variant: string, number, boolean, null, object or array; null if absent."""
-    return kind_of(v, F.schema_of_variant(v))
+    """JSON kind of a variant: string, number, boolean, null, object or array; null if absent.
+
+    Objects are told by a cast, because naming the type of a record names those of all its fields.
+    """
+    return F.when(F.try_variant_get(v, "$", "struct<>").isNotNull(), "object").otherwise(
+        kind_of(v, F.schema_of_variant(v)))
 
 
 def kind_of(v: Column, t: Column) -> Column:

@@ -1,4 +1,4 @@
-"""Text cleaning as native regular expressions."""
+"""Text cleaning with Spark's own functions."""
 
 from __future__ import annotations
 
@@ -9,16 +9,13 @@ from pyspark.sql import functions as F
 # str.strip() removes (ASCII space, tab, newline, carriage return, vertical tab, form feed,
 # U+001C..U+001F, U+0085, U+00A0, U+1680, U+2000..U+200A, U+2028, U+2029, U+202F, U+205F,
 # U+3000).
-WHITESPACE_CLASS = (
-    r"[ \t\n\r\x{0B}\x{0C}\x{1C}-\x{1F}\x{85}\x{A0}\x{1680}\x{2000}-\x{200A}"
-    r"\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]"
-)
-_OUTER_WS = f"^{WHITESPACE_CLASS}+|{WHITESPACE_CLASS}+$"
+WHITESPACE = (" \t\n\r\x0b\x0c\x1c\x1d\x1e\x1f\x85\xa0\u1680" + "".join(map(chr, range(0x2000, 0x200B)))
+              + "\u2028\u2029\u202f\u205f\u3000")
 
 
 def strip_ws(c: Column) -> Column:
     """Remove leading and trailing white space, Unicode spaces included; null stays null."""
-    return F.regexp_replace(c, _OUTER_WS, "")
+    return F.btrim(c, F.lit(WHITESPACE))
 
 
 def clean_zip_text(c: Column) -> Column:

@@ -34,12 +34,11 @@ CLEAN_COLUMNS = [
 ]
 
 
-def _raw_fields(element: Column) -> dict[str, Column]:
+def _raw_fields(found: Column) -> dict[str, Column]:
     """Each silver field's raw variant; SQL NULL when absent, variant null when JSON null."""
-    out = {name: F.coalesce(jsonv.field(element, alias), jsonv.field(element, name))
-           for name, alias in SYSTEM_FIELDS.items()}
+    out = {name: F.coalesce(found[alias], found[name]) for name, alias in SYSTEM_FIELDS.items()}
     for name in TEXT_FIELDS + DATE_FIELDS + COORD_FIELDS:
-        out[name] = jsonv.field(element, name)
+        out[name] = found[name]
     return out
 
 
@@ -66,13 +65,11 @@ def _zip_zero(v: Column, k: Column) -> Column:
     return (k == "number") & jsonv.is_integral_kind(v) & (F.try_variant_get(v, "$", "long") == 0)
 
 
-def parse_coordinate(v: Column, k: Column | None = None) -> Column:
-    """A JSON number, ``true`` as 1.0, or decimal text; null when unreadable or near zero."""
-    k = jsonv.kind(v) if k is None else k
-    x = (F.when(k == "number", F.try_variant_get(v, "$", "double"))
-         .when(k == "boolean", F.try_variant_get(v, "$", "boolean").cast("double"))
-         .when(k == "string", parse_decimal_text(F.try_variant_get(v, "$", "string"))))
-    return drop_near_zero(x)
+def read_coordinate(v: Column, k: Column) -> Column:
+    """A JSON number, ``true`` as 1.0, or decimal text; null when unreadable."""
+    return (F.when(k == "number", F.try_variant_get(v, "$", "double"))
+            .when(k == "boolean", F.try_variant_get(v, "$", "boolean").cast("double"))
+            .when(k == "string", parse_decimal_text(F.try_variant_get(v, "$", "string"))))
 
 
 def annotate(elements: DataFrame) -> DataFrame:
@@ -81,11 +78,12 @@ def annotate(elements: DataFrame) -> DataFrame:
     Evaluated in stages -- field extraction, JSON types and kinds, time parsing, verdict -- so each
     variant lookup and each parse runs once per element.
     """
-    el = F.col("element")
-    staged = elements.withColumns({f"__v_{n}": c for n, c in _raw_fields(el).items()})
+    staged = elements.withColumn("__found", jsonv.fields(F.col("element"), [*SYSTEM_FIELDS.values(), *ALL_FIELDS]))
+    staged = staged.withColumns({f"__v_{n}": c for n, c in _raw_fields(F.col("__found")).items()}).drop("__found")
     staged = staged.withColumns({f"__s_{n}": F.schema_of_variant(_v(n)) for n in ALL_FIELDS})
     staged = staged.withColumns({f"__k_{n}": jsonv.kind_of(_v(n), F.col(f"__s_{n}")) for n in ALL_FIELDS})
-    staged = staged.withColumns({f"__t_{n}": parse_time(_v(n), _k(n)) for n in TIME_FIELDS})
+    staged = staged.withColumns({f"__t_{n}": parse_time(_v(n), _k(n)) for n in TIME_FIELDS}
+                                | {f"__x_{n}": read_coordinate(_v(n), _k(n)) for n in COORD_FIELDS})
     checks = [("socrata_id", _k("socrata_id").isNull() | (_k("socrata_id") != "string"))]
     for n in ("created_at", "updated_at"):
         checks.append((n, _k(n).isNull() | ((_k(n) != "null") & F.col(f"__t_{n}").isNull())))
@@ -96,9 +94,12 @@ def annotate(elements: DataFrame) -> DataFrame:
         if n == "zip_code":
             bad = bad & ~_zip_zero(_v(n), _k(n))
         checks.append((n, bad))
-    field_errors = F.array_compact(F.array(*[F.when(cond, F.lit(name)) for name, cond in checks]))
-    errors = F.when(F.col("element_type") != "object", F.array(F.lit("element"))).otherwise(
-        F.array_sort(field_errors))
+    # joined as text, because Spark compiles no code for the functions that filter or sort an array
+    failing = F.concat_ws(",", *[F.when(cond, F.lit(name)) for name, cond in sorted(checks, key=lambda c: c[0])])
+    staged = staged.withColumn("__failing", failing)
+    errors = (F.when(F.col("element_type") != "object", F.array(F.lit("element")))
+              .when(F.col("__failing") == "", F.array().cast("array<string>"))
+              .otherwise(F.split("__failing", ",")))
     # The verdict is produced by a generator: a later filter on it cannot be pushed below
     # the generator, so it never re-evaluates the staged field lookups inline.
     verdict = F.inline(F.array(F.struct(errors.alias("error_fields"))))
@@ -140,7 +141,7 @@ def clean_expressions() -> dict[str, Column]:
     for n in TIME_FIELDS:
         cols[n] = F.col(f"__t_{n}")
     for n in COORD_FIELDS:
-        cols[n] = parse_coordinate(_v(n), _k(n))
+        cols[n] = drop_near_zero(F.col(f"__x_{n}"))
     return cols
 
 

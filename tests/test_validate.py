@@ -4,7 +4,9 @@ import datetime as dt
 import json
 
 import pytest
+from pyspark.sql import functions as F
 
+from burrow.functions import jsonv
 from burrow.operators import validate
 from burrow.sources import landed as L
 from burrow.sources.tables import read_table
@@ -123,3 +125,19 @@ def test_matches_plain_python_rules_on_landed_files(spark, data_dir):
                 assert g != g, (k, f)
             else:
                 assert g == v, (k, f, g, v)
+
+
+def test_fields_are_found_as_single_lookups_find_them(spark):
+    texts = ['{"a": 1, "b": null, ":c": {"d": []}, "a": "last"}', "{}", "[1]", "null", '"a"', "7", None]
+    rows = spark.createDataFrame([(t,) for t in texts], "t string").select(F.try_parse_json("t").alias("v"))
+    v, keys = F.col("v"), ["a", "b", ":c", "absent"]
+    found = rows.select(jsonv.kind(v), *[F.to_json(jsonv.fields(v, keys)[k]) for k in keys]).collect()
+    single = rows.select(*[F.to_json(jsonv.field(v, k)) for k in keys]).collect()
+    assert [tuple(r)[1:] for r in found] == [tuple(r) for r in single]
+    assert [r[0] for r in found] == ["object", "object", "array", "null", "string", "number", None]
+
+
+def test_a_record_is_searched_once_for_all_fields(spark, capsys):
+    landed = spark.createDataFrame([("f", '[{":id": "a"}]')], "file_path string, body string")
+    validate.annotate(L.scan_elements(landed)).explain()
+    assert "$['" not in capsys.readouterr().out
