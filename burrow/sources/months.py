@@ -28,8 +28,10 @@ SCHEMA = StructType([*INSPECTIONS.fields, StructField(MONTH, StringType())])
 def with_month(rows: DataFrame) -> DataFrame:
     """``rows`` with the month of creation as text, such as 2026-03; 'none' without a creation time."""
     at = F.col("created_at")
-    return rows.withColumn(MONTH, F.when(at.isNull(), "none").otherwise(
-        F.format_string("%04d-%02d", F.year(at), F.month(at))))
+    year, month = F.year(at).cast("string"), F.month(at).cast("string")
+    # every row of the table passes here, and format_string takes longer than reading a row
+    text = F.concat(F.lpad(year, F.greatest(F.length(year), F.lit(4)), F.lit("0")), F.lit("-"), F.lpad(month, 2, "0"))
+    return rows.withColumn(MONTH, F.coalesce(text, F.lit("none")))
 
 
 def read(spark: SparkSession, path: str) -> DataFrame:

@@ -4,6 +4,8 @@ import datetime as dt
 import json
 import os
 
+from pyspark.sql import functions as F
+
 from burrow.plans import silver
 from burrow.operators import gold
 from burrow.schemas import INSPECTIONS
@@ -82,3 +84,11 @@ def test_a_stop_between_the_months_is_mended(spark):
     assert out.count() == 4 and rows(out) == ids | {"b": (ids["b"][0], 1, "Queens")}
     boroughs = gold.summaries_of(store.read(silver.CELLS))[0]
     assert {r.borough: r.total_inspections for r in boroughs.collect()} == {"Bronx": 3, "Queens": 1}
+
+
+def test_month_of_any_creation_time(spark):
+    times = ["2026-03-31 23:59:59", "0099-12-01 00:00:00", "+12345-01-01 00:00:00", None]
+    rows = spark.createDataFrame([(t,) for t in times], "t string").select(
+        F.col("t").cast("timestamp_ntz").alias("created_at"))
+    assert [r[months.MONTH] for r in months.with_month(rows).select(months.MONTH).collect()] == [
+        "2026-03", "0099-12", "12345-01", "none"]
